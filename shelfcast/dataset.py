@@ -4,20 +4,37 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.domain import SERIES
 from shelfcast.operators import calendar, cells, history, prices
-from shelfcast.sources.tables import read_spread, read_table
+from shelfcast.operators.weeks import thin_hot_series, weeks_of_lines
+from shelfcast.sources.tables import is_single_task, read_table
+from shelfcast.sources.warehouse import Warehouse
 
 
 class RetailData:
-    """Lazy views over a folder of input tables. Nothing is computed or cached here."""
+    """Views over a folder of NAME.parquet tables, or over a warehouse as it stands now.
+
+    The views are plans: no rows are cached here.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._published = Warehouse(spark, folder).published()
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table in self._published:
+            return self._published[table]
         return read_table(self.spark, self.folder, table)
 
+    def spread(self, table: str) -> DataFrame:
+        """A table that is about to get heavy work per series.
+
+        If one task would have to do all of that work, the rows are dealt out by series first,
+        which also stands in for the later shuffle by series. Anything larger is read as it lies.
+        """
+        return self[table].repartition(*SERIES) if self._is_single_task(table) else self[table]
+
     @cached_property
     def days(self) -> DataFrame:
         """The calendar with day numbers and flags."""
@@ -26,12 +43,12 @@ class RetailData:
     @cached_property
     def lines(self) -> DataFrame:
         """The raw sales, ready for work on their cells."""
-        return read_spread(self.spark, self.folder, "sales_raw")
+        return self.spread("sales_raw")
 
     @cached_property
     def submissions(self) -> DataFrame:
         """The submitted forecasts, resubmissions included."""
-        return read_spread(self.spark, self.folder, "submitted_forecasts")
+        return self.spread("submitted_forecasts")
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -40,8 +57,9 @@ class RetailData:
 
     @cached_property
     def weeks(self) -> DataFrame:
-        """One row per sound series and week, with the seven `units` that count."""
-        return history.week_units(history.settle(history.weeks_of_lines(self.lines)))
+        """The usable sales as line weeks, few enough per series for one task."""
+        weeks = weeks_of_lines(self.lines)
+        return weeks if self._is_single_task("sales_raw") else thin_hot_series(weeks, self.lines)
 
     @cached_property
     def histories(self) -> DataFrame:
@@ -51,8 +69,7 @@ class RetailData:
     @cached_property
     def prices(self) -> DataFrame:
         """One valid price per series and week."""
-        raw = read_spread(self.spark, self.folder, "sell_prices")
-        return prices.weekly_prices(raw, self["calendar"])
+        return prices.weekly_prices(self.spread("sell_prices"), self["calendar"])
 
     @cached_property
     def priced(self) -> DataFrame:
@@ -63,3 +80,6 @@ class RetailData:
     def series(self) -> DataFrame:
         """The priced histories with `open_units`, the days on which a sale was possible."""
         return history.with_open_units(history.with_closures(self.priced, self["store_closures"]))
+
+    def _is_single_task(self, table: str) -> bool:
+        return table not in self._published and is_single_task(self.spark, self.folder, table)

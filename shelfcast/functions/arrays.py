@@ -9,22 +9,54 @@ from shelfcast.functions.binding import using
 from shelfcast.functions.numbers import idiv, percentile_rank, ratio
 
 
-def collect_dense(offset: Column, values: Column) -> Column:
-    """Aggregate: one array with each row's `values` at its `offset` from 0, and nulls between.
+def dense(offsets: Column, pieces: Column) -> Column:
+    """One array with each of the equally long `pieces` at its offset from 0, and nulls between.
 
-    The rows of a group must not overlap, so the greatest offset bounds the size of the group.
+    The offsets rise, and pieces either share one or don't overlap. Where they share one, the last
+    non-null value counts.
     """
-    pieces = F.sort_array(F.collect_list(F.struct(offset.alias("offset"), values.alias("values"))))
 
-    def lay_out(ordered: Column) -> Column:
-        def with_gap(piece: Column, index: Column) -> Column:
-            previous = F.get(ordered, index - 1)
-            filled = F.coalesce(previous["offset"] + F.size(previous["values"]), F.lit(0))
-            return F.concat(F.array_repeat(F.lit(None), piece["offset"] - filled), piece["values"])
+    def overlay(below: Column, above: Column) -> Column:
+        return F.zip_with(above, below, lambda new, old: F.coalesce(new, old))
 
-        return F.flatten(F.transform(ordered, with_gap))
+    def lay_out(starts: Column, values: Column) -> Column:
+        def place(start: Column, index: Column) -> Column:
+            own = values[index]
+            stack = F.slice(values, index + 1, F.size(starts) - F.size(F.array_remove(starts, start)))
+            is_shared = F.get(starts, index + 1) == start
+            merged = F.when(is_shared, F.aggregate(stack, own, overlay)).otherwise(own)
+            gap = start - F.coalesce(F.get(starts, index - 1) + F.size(own), F.lit(0))
+            placed = F.when(gap == 0, merged).when(gap > 0, F.concat(_nulls(gap), merged))
+            return placed.otherwise(F.array())
 
-    return using(pieces, lay_out)
+        return F.flatten(F.transform(starts, place))
+
+    return using(offsets, lambda starts: using(pieces, lambda values: lay_out(starts, values)))
+
+
+def collect_dense(index: Column, value: Column) -> Column:
+    """Aggregate: each row's value at its own `index` from 0, which so bounds the group's size."""
+    entries = F.sort_array(F.collect_list(F.struct(index.alias("at"), F.array(value).alias("one"))))
+    return using(entries, lambda ordered: dense(ordered["at"], ordered["one"]))
+
+
+def blank(values: Column | str, first_day: Column, days: Column) -> Column:
+    """The values with null before `first_day` and on each of the distinct `days`.
+
+    The stretches between are copied whole, which is far cheaper than testing every day.
+    """
+    end = F.size(values) + 1
+    stops = F.sort_array(F.filter(days, lambda day: (day >= first_day) & (day < end)))
+
+    def stretches(ends: Column) -> Column:
+        def stretch(stop: Column, index: Column) -> Column:
+            start = F.coalesce(F.get(ends, index - 1) + 1, first_day)
+            blanks = F.when(index == 0, first_day - 1).otherwise(1)
+            return F.array(_nulls(blanks), F.slice(values, start, F.greatest(stop - start, F.lit(0))))
+
+        return F.flatten(F.flatten(F.transform(ends, stretch)))
+
+    return using(F.array_append(stops, end), stretches)
 
 
 def on_day(values: Column | str, day: Column) -> Column:
@@ -102,3 +134,7 @@ def fold_before(
         return F.array_append(states, F.aggregate(unread, F.element_at(states, -1), step))
 
     return F.slice(F.aggregate(days, F.array(start), advance), 2, F.size(days))
+
+
+def _nulls(count: Column) -> Column:
+    return F.array_repeat(F.lit(None), count)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.domain import LAST_WEEK, YEAR_DAYS
 from shelfcast.functions.numbers import ratio, sum_or_zero
 from shelfcast.operators.calendar import event_names, is_snap
-from shelfcast.operators.history import daily_rows
+from shelfcast.operators.history import daily_rows, week_total
 
 PRICE_DROP_PERCENT = 5
 
@@ -47,18 +47,14 @@ def price_drop_response(series: DataFrame, drop_percent: int = PRICE_DROP_PERCEN
 
     Both weeks must have a price and seven open days.
     """
-
-    def full_week(week: str) -> str:
-        return " + ".join(f"get(open_units, 7 * ({week}) + {day})" for day in range(7))
-
     weeks = series.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(LAST_WEEK))))
     price, previous_price = F.expr("get(prices, week)"), F.expr("get(prices, week - 1)")
     is_drop = 100 * price <= (100 - drop_percent) * previous_price
     compared = weeks.select(
         "cat_id",
         F.when(price == previous_price, "control").when(is_drop, "drop").alias("week_type"),
-        F.expr(full_week("week")).alias("units"),
-        F.expr(full_week("week - 1")).alias("previous_units"),
+        week_total("open_units", "week").alias("units"),
+        week_total("open_units", "week - 1").alias("previous_units"),
     )
     return (
         compared.dropna()

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.dataset import RetailData
 from shelfcast.insights import effects, profiles, totals
 from shelfcast.operators.calendar import fiscal_weeks
+from shelfcast.operators.history import daily_rows
 
 
 def series_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,25 +20,25 @@ def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_daily_units(spark: SparkSession, folder: str) -> DataFrame:
     """Units and reporting series per store and date."""
-    return totals.store_days(RetailData(spark, folder).weeks)
+    return totals.store_days(daily_rows(RetailData(spark, folder).histories))
 
 
 def hierarchy_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly units and revenue of the chain and of each state, store, category and department."""
     data = RetailData(spark, folder)
-    return totals.weekly_hierarchy(data.weeks, data.prices, fiscal_weeks(data["calendar"]))
+    return totals.weekly_hierarchy(data.priced, fiscal_weeks(data["calendar"]))
 
 
 def annual_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly growth and active series of the chain and each store, which exposes level shifts."""
     data = RetailData(spark, folder)
-    return totals.yearly_growth(data.weeks, data.days)
+    return totals.yearly_growth(data.histories, data.days)
 
 
 def approx_active_series(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of how many series sell in each month and year, per state and for the chain."""
     data = RetailData(spark, folder)
-    return totals.active_series(data.weeks, data.days)
+    return totals.active_series(data.histories, data.days)
 
 
 def snap_effect(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,12 @@
-"""Totals over the hierarchy and over time. They start from settled weeks and need no history."""
+"""Totals over the hierarchy and over time."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.domain import SERIES
-from shelfcast.functions.codes import parent_codes
+from shelfcast.domain import LAST_WEEK, SERIES
 from shelfcast.functions.days import date_of
 from shelfcast.functions.numbers import ratio, sum_or_zero
-from shelfcast.operators.history import days_of_weeks
+from shelfcast.operators.history import daily_rows, week_total
 
 ALL = "ALL"
 LEVELS = {"state": "state_id", "store": "store_id", "category": "cat_id", "department": "dept_id"}
@@ -16,29 +15,27 @@ LEVELS = {"state": "state_id", "store": "store_id", "category": "cat_id", "depar
 SKETCH_BITS = 14
 
 
-def store_days(weeks: DataFrame) -> DataFrame:
+def store_days(daily: DataFrame) -> DataFrame:
     """Per store and date, the `units` sold and the `n_series` that reported."""
     return (
-        days_of_weeks(weeks)
-        .groupBy("store_id", "d_num")
+        daily.groupBy("store_id", "d_num")
         .agg(F.sum("units").alias("units"), F.count("*").alias("n_series"))
         .select("store_id", date_of(F.col("d_num")).alias("date"), "units", "n_series")
     )
 
 
-def weekly_hierarchy(weeks: DataFrame, prices: DataFrame, fiscal_weeks: DataFrame) -> DataFrame:
+def weekly_hierarchy(series: DataFrame, fiscal_weeks: DataFrame) -> DataFrame:
     """Units, revenue and selling series per fiscal week, for the chain and every level's members."""
     measures = ("units", "revenue", "selling_series")
-    week_total = F.expr(" + ".join(f"coalesce(units[{day}], 0)" for day in range(7)))
     # Every level follows from store and department, so the levels fan out from that small table.
     shelves = (
-        weeks.withColumn("units", week_total)
-        .join(prices.drop("wm_yr_wk"), [*SERIES, "week"], "left")
-        .withColumns(parent_codes())
+        series.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(LAST_WEEK))))
+        .withColumn("units", week_total("units", "week", missing_as_zero=True))
+        .where("units is not null")
         .groupBy("week", *LEVELS.values())
         .agg(
             F.sum("units").alias("units"),
-            sum_or_zero(F.col("units") * F.col("sell_price")).alias("revenue"),
+            sum_or_zero(F.col("units") * F.get("prices", "week")).alias("revenue"),
             F.count_if(F.col("units") > 0).alias("selling_series"),
         )
     )
@@ -57,11 +54,11 @@ def weekly_hierarchy(weeks: DataFrame, prices: DataFrame, fiscal_weeks: DataFram
     )
 
 
-def yearly_growth(weeks: DataFrame, days: DataFrame) -> DataFrame:
+def yearly_growth(series: DataFrame, days: DataFrame) -> DataFrame:
     """Per store and for ALL, each year's mean daily units against the year before."""
     # One pass gives a row per store and date, and a row per series and year.
     parts = (
-        days_of_weeks(weeks)
+        daily_rows(series)
         .join(F.broadcast(days.select("d_num", "year")), "d_num")
         .groupingSets(
             [["store_id", "year", "d_num"], ["store_id", "year", "item_id"]],
@@ -84,14 +81,14 @@ def yearly_growth(weeks: DataFrame, days: DataFrame) -> DataFrame:
     return years.withColumn("growth_factor", growth)
 
 
-def active_series(weeks: DataFrame, days: DataFrame) -> DataFrame:
+def active_series(series: DataFrame, days: DataFrame) -> DataFrame:
     """About how many series sold in each month and year, per state and for ALL.
 
     One sketch per month and state is built from the data; years and the chain merge those.
     """
     months = days.select("d_num", F.date_format("date", "yyyy-MM").alias("month"))
     sketches = (
-        days_of_weeks(weeks.withColumn("state_id", parent_codes()["state_id"]), "state_id")
+        daily_rows(series, "state_id")
         .where("units > 0")
         .join(F.broadcast(months), "d_num")
         .groupBy("month", "state_id")

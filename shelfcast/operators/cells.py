@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.domain import CODES
 from shelfcast.functions.codes import is_sound
-from shelfcast.functions.days import is_day_name, is_observed_day
+from shelfcast.functions.days import is_day_name, observed_day, observed_day_sql
 
 LINEAGE = ("week_idx", "_source_file", "_source_row", "_batch_id", "_loaded_at")
 
@@ -15,16 +15,6 @@ def is_day_cell(cell: Column) -> Column:
     return cell["units"].isNotNull() & is_day_name(cell["name"])
 
 
-def is_usable(name: Column, units: Column) -> Column:
-    """Whether a cell can be a day's sales: it belongs to an observed day and isn't negative."""
-    return (units >= 0) & is_observed_day(name)
-
-
-def count_day_cells() -> Column:
-    """How many day cells a line has."""
-    return F.size(F.filter("cells", is_day_cell))
-
-
 def day_cells(lines: DataFrame, *keep: str) -> DataFrame:
     """Wide to long: one row per day cell. Repeats, negative units and bad codes all stay."""
     cell = F.col("cell")
@@ -41,9 +31,9 @@ def lines_with_days(lines: DataFrame) -> DataFrame:
 
 
 def usable_lines(lines: DataFrame) -> DataFrame:
-    """The sound lines with a usable cell. Their series are those that have daily sales."""
-    usable = F.exists("cells", lambda cell: is_usable(cell["name"], cell["units"]))
-    return lines.where(is_sound() & usable)
+    """The sound lines with a cell that has no defect. Their series are those with daily sales."""
+    usable = f"cell.units >= 0 and {observed_day_sql('cell.name')} is not null"
+    return lines.where(is_sound() & F.expr(f"exists(cells, cell -> {usable})"))
 
 
 def judged_cells(lines: DataFrame) -> DataFrame:
@@ -51,7 +41,7 @@ def judged_cells(lines: DataFrame) -> DataFrame:
     cells = day_cells(lines.withColumn("is_sound", is_sound()), "is_sound")
     defect = (
         F.when(~F.col("is_sound"), "bad_codes")
-        .when(~is_observed_day(F.col("d")), "unknown_day")
+        .when(observed_day("d").isNull(), "unknown_day")
         .when(F.col("units") < 0, "negative")
     )
     return cells.withColumn("defect", defect).drop("is_sound")

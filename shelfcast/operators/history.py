@@ -1,89 +1,40 @@
-"""From delivered lines to one row per series, in two shuffles that never move single days.
+"""One row per series, with its sales as a day array. Most jobs start from here.
 
-1. `settle` keeps the last loaded cell of each series and day. It works on whole weeks and combines
-   rows before the shuffle, so any number of copies leaves a task as one row.
-2. `histories` gathers a series' weeks into a day array. The calendar bounds that group.
-
-Prices and closures then join once per series, and `daily_rows` unfolds days only where they are
-needed. They stay partitioned by series, so windows over them shuffle nothing.
+Getting there takes one shuffle, of whole weeks rather than single days. Prices and closures then
+join once per series, and `daily_rows` unfolds days only where they are needed. The days stay
+partitioned by series, so windows and groupings over them shuffle nothing.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.domain import LAST_DAY, LOAD_ORDER, SERIES
-from shelfcast.functions.arrays import collect_dense
+from shelfcast.domain import CHRISTMAS_DAYS, LAST_DAY, SERIES
+from shelfcast.functions.arrays import blank, dense
 from shelfcast.functions.binding import once
-from shelfcast.functions.codes import is_sound, parent_codes
-from shelfcast.functions.days import day_number, day_of, is_christmas, week_of
-from shelfcast.operators.cells import is_usable
-
-# One column per day of a week. Each holds a cell: its line's load order and week, then its units.
-WEEKDAYS = ("sat", "sun", "mon", "tue", "wed", "thu", "fri")
-_LINE = (*LOAD_ORDER, "week_idx")
-
-
-def weeks_of_lines(lines: DataFrame) -> DataFrame:
-    """The usable cells of the sound wide lines, as one row per line and week that they fall in.
-
-    That is one row per line, unless it also brings days of another week.
-    """
-
-    def usable_day(cell: Column) -> Column:
-        return F.when(is_usable(cell["name"], cell["units"]), day_number(cell["name"]))
-
-    numbered = lines.where(is_sound()).select(
-        *SERIES, *_LINE, "cells.units", F.transform("cells", usable_day).alias("days")
-    )
-    weeks = numbered.withColumn("week", F.explode(F.array_distinct(F.transform("days", week_of))))
-    units = [f"get(units, int(array_position(days, 7 * week + {n})) - 1)" for n in range(1, 8)]
-    return _as_cells(weeks.where("week is not null"), units)
-
-
-def weeks_of_cells(cells: DataFrame) -> DataFrame:
-    """The same rows as `weeks_of_lines`, from judged cells that are stored in long form."""
-    weeks = (
-        cells.where("defect is null")
-        .withColumn("day", day_number(F.col("d")))
-        .groupBy(*SERIES, week_of(F.col("day")).alias("week"), *_LINE)
-        .agg(
-            *(
-                F.expr(f"max(if((day - 1) % 7 = {index}, units, null))").alias(weekday)
-                for index, weekday in enumerate(WEEKDAYS)
-            )
-        )
-    )
-    return _as_cells(weeks, list(WEEKDAYS))
+from shelfcast.functions.codes import parent_codes
+from shelfcast.functions.days import day_of
 
 
-def settle(line_weeks: DataFrame, *also: Column) -> DataFrame:
-    """One row per series and week, with the last loaded cell of each day.
+def histories(weeks: DataFrame, *trace: str) -> DataFrame:
+    """Per series, its parent codes and the day array `units`, in which the last loaded line wins.
 
-    The result has the shape of the input, so settled weeks can be settled again with new lines.
-    `also` adds aggregates over the lines of each week.
+    The line weeks must be bounded per series, by `thin` or `thin_hot_series`. Each field of `line`
+    named in `trace` becomes a day array too, telling where the day's units came from.
     """
-    winners = [F.expr(f"max({weekday}) as {weekday}") for weekday in WEEKDAYS]
-    return line_weeks.groupBy(*SERIES, "week").agg(*winners, *also)
-
-
-def week_units(settled: DataFrame, *lineage: str) -> DataFrame:
-    """Settled weeks as an array of seven `units`, and a like array for each `lineage` field."""
-    arrays = [
-        f"array({', '.join(f'{weekday}.{field}' for weekday in WEEKDAYS)}) as {field}"
-        for field in ("units", *lineage)
-    ]
-    return settled.selectExpr(*SERIES, "week", *arrays)
 
+    def traced(field: str) -> Column:
+        filled = f"transform(week.units, units -> if(units is null, null, week.line.{field}))"
+        return F.expr(f"transform(weeks, week -> {filled})")
 
-def histories(weeks: DataFrame) -> DataFrame:
-    """One row per series, with its parent codes and each weekly array joined into a day array."""
-    fields = [column for column in weeks.columns if column not in (*SERIES, "week")]
-    series = weeks.groupBy(*SERIES).agg(
-        *(collect_dense(F.col("week") * 7, F.col(field)).alias(field) for field in fields)
+    # Lines lie by week, so gathering a series before the shuffle would find nothing to combine.
+    series = (
+        weeks.repartition(*SERIES)
+        .groupBy(*SERIES)
+        .agg(F.expr("sort_array(collect_list(struct(7 * week as offset, line, units))) as weeks"))
     )
-    for field in fields:
-        series = series.withColumn(field, once(F.col(field)))
-    return series.withColumns(parent_codes())
+    for field, values in ({"units": F.col("weeks.units")} | {f: traced(f) for f in trace}).items():
+        series = series.withColumn(field, once(dense(F.col("weeks.offset"), values)))
+    return series.drop("weeks").withColumns(parent_codes())
 
 
 def with_closures(series: DataFrame, closures: DataFrame) -> DataFrame:
@@ -113,12 +64,9 @@ def with_open_units(series: DataFrame) -> DataFrame:
 
     Those are the days before launch, 25 December and listed closures.
     """
-
-    def if_open(units: Column, index: Column) -> Column:
-        day = index + 1
-        return F.when(~(is_pre_launch(day) | is_christmas(day) | is_store_closed(day)), units)
-
-    return series.withColumn("open_units", once(F.transform("units", if_open)))
+    first_day = F.coalesce(7 * F.col("launch_week"), F.size("units")) + 1
+    shut_days = F.array_union("closed_days", F.lit(list(CHRISTMAS_DAYS)))
+    return series.withColumn("open_units", once(blank("units", first_day, shut_days)))
 
 
 def daily_rows(series: DataFrame, *keep: str, of: str = "units") -> DataFrame:
@@ -128,16 +76,13 @@ def daily_rows(series: DataFrame, *keep: str, of: str = "units") -> DataFrame:
     return known.selectExpr(*SERIES, *keep, "index + 1 as d_num", "value as units")
 
 
-def days_of_weeks(weeks: DataFrame, *keep: str) -> DataFrame:
-    """`daily_rows` straight from settled weeks, which saves a shuffle if no history is needed."""
-    days = daily_rows(weeks, "week", *keep)
-    return days.withColumn("d_num", F.expr("7 * week + d_num")).drop("week")
+def week_total(values: str, week: str, missing_as_zero: bool = False) -> Column:
+    """The sum of a day array over the week that the SQL expression `week` gives.
 
-
-def _as_cells(weeks: DataFrame, units: list[str]) -> DataFrame:
-    line = ", ".join(_LINE)
-    cells = [
-        f"if({value} is null, null, struct({line}, {value} as units)) as {weekday}"
-        for weekday, value in zip(WEEKDAYS, units, strict=True)
-    ]
-    return weeks.selectExpr(*SERIES, "week", *cells)
+    It is null if any day is unknown; with `missing_as_zero`, only if all are.
+    """
+    days = [f"get({values}, 7 * ({week}) + {day})" for day in range(7)]
+    if not missing_as_zero:
+        return F.expr(" + ".join(days))
+    total = " + ".join(f"coalesce({day}, 0)" for day in days)
+    return F.expr(f"if(coalesce({', '.join(days)}) is null, null, {total})")

@@ -6,17 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.dataset import RetailData
 from shelfcast.domain import SERIES
 from shelfcast.functions.days import date_of
-from shelfcast.operators import (
-    calendar,
-    cells,
-    daily,
-    dispersion,
-    history,
-    prices,
-    spikes,
-    star,
-    stockouts,
-)
+from shelfcast.operators import calendar, cells, daily, dispersion, prices, spikes, star, stockouts
 
 
 def sales_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,8 +18,7 @@ def sales_long(spark: SparkSession, folder: str) -> DataFrame:
 def sales_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales with date, price, revenue, SNAP, events and quality flags."""
     data = RetailData(spark, folder)
-    settled = history.settle(history.weeks_of_lines(data.lines))
-    series = daily.traced_series(settled, data.prices, data["store_closures"])
+    series = daily.traced_series(data.weeks, data.prices, data["store_closures"])
     return daily.daily_sales(series, data.days)
 
 

@@ -39,6 +39,8 @@ FLAGS = tuple(RULES.values())
 
 def active_days(series: DataFrame) -> DataFrame:
     """The open days from each series' first sale on. Other days neither count nor break a run."""
+    # Free if the series are partitioned so already; otherwise arrays move instead of their days.
+    series = series.select(*SERIES, "open_units").repartition(*SERIES)
     started = series.withColumn("first_sale", once(first_sale_day("open_units")))
     days = daily_rows(started, "first_sale", of="open_units")
     return days.where("d_num >= first_sale").drop("first_sale")
@@ -126,7 +128,7 @@ def stockout_days(series: DataFrame) -> DataFrame:
 
 def with_stockouts(series: DataFrame, flagged: DataFrame) -> DataFrame:
     """Add the day array `stockouts`: both flags and the local rate on flagged days, else null."""
-    mark = F.array(F.struct(*FLAGS, "local_rate"))
+    mark = F.struct(*FLAGS, "local_rate")
     marks = flagged.groupBy(*SERIES).agg(
         collect_dense(day_of(F.col("date")) - 1, mark).alias("stockouts")
     )

@@ -2,13 +2,13 @@
 
 import uuid
 from collections.abc import Mapping
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.days import moment
+from shelfcast.functions.days import moment, utc_now
 from shelfcast.sources import load_log
 from shelfcast.sources.tables import SCHEMAS, small_table
 from shelfcast.sources.typed_csv import read_typed
@@ -28,7 +28,7 @@ def refresh_tables(warehouse: Warehouse, files: Mapping[str, str], multi_line: b
     and stays as it was; the others are still loaded before `LoadFailure` is raised.
     """
     batch_id = uuid.uuid4().hex
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    now = utc_now()
 
     def entry(table: str, rows: int, status: str, error: str | None = None) -> DataFrame:
         row = (batch_id, FLOW, None, rows, status, table.upper(), error, now, files[table])

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.dataset import RetailData
 from shelfcast.operators.cells import lines_with_days
-from shelfcast.operators.history import days_of_weeks
+from shelfcast.operators.history import daily_rows
 from shelfcast.quality import anomalies, audits, checks, loads, reports, suites, uncleaned
-from shelfcast.sources.tables import read_spread
 
 # The Saturday after the last delivery was due, and the Monday after that.
 FRESHNESS_CHECK_TIMES = (datetime(2026, 10, 10), datetime(2026, 10, 12))
@@ -92,19 +91,19 @@ def rejected_sales_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The cells in which the earlier release differs from the current sales."""
-    earlier = read_spread(spark, folder, "earlier_release")
-    return audits.release_differences(earlier, RetailData(spark, folder).weeks)
+    data = RetailData(spark, folder)
+    return audits.release_differences(data.spread("earlier_release"), data.histories)
 
 
 def chain_day_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's chain-wide sales beside their 29-day median, to find days when all were shut."""
-    return anomalies.chain_anomalies(days_of_weeks(RetailData(spark, folder).weeks))
+    return anomalies.chain_anomalies(daily_rows(RetailData(spark, folder).histories))
 
 
 def store_closure_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Store-days far below their 29-day median, and whether they are listed as closures."""
     data = RetailData(spark, folder)
-    return anomalies.closure_candidates(days_of_weeks(data.weeks), data["store_closures"])
+    return anomalies.closure_candidates(daily_rows(data.histories), data["store_closures"])
 
 
 def delivery_header_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.domain import CODES, SERIES, WINDOW_DAYS
+from shelfcast.domain import CODES, WINDOW_DAYS
 from shelfcast.sources.files import file_size
 
 # Spark doesn't split a file below this size among tasks.
@@ -53,16 +53,10 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 
 
-def read_spread(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """An input table that is about to get heavy work per series.
-
-    A single small file would leave all of that work to one task, so it is dealt out by series
-    first, which also spares it every later shuffle. Anything larger is read as it lies and is
-    pre-aggregated before its first shuffle, which is what keeps a hot series harmless.
-    """
-    rows = read_table(spark, folder, table)
+def is_single_task(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether a table is one file so small that Spark reads all of it in one task."""
     size = file_size(spark, table_path(folder, table))
-    return rows.repartition(*SERIES) if size is not None and size < SINGLE_TASK_BYTES else rows
+    return size is not None and size < SINGLE_TASK_BYTES
 
 
 def stream_table(

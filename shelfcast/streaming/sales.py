@@ -1,7 +1,7 @@
 """Tables that follow the raw sales while weeks, late rows and corrections stream in.
 
 A correction may come years late, so no state could ever leave a state store. The state is instead
-a stored table of settled weeks, of which a micro-batch rewrites only the weeks that it touches.
+a stored table of thinned line weeks, of which a micro-batch rewrites only the weeks that it touches.
 The last loaded cell wins whenever it arrives, so neither order nor replays matter.
 """
 
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.domain import SERIES
-from shelfcast.functions.days import day_number, day_of, is_observed_day, week_of
+from shelfcast.functions.days import day_of, observed_day, week_of
 from shelfcast.insights.totals import store_days
 from shelfcast.operators import history
 from shelfcast.operators.prices import with_prices
 from shelfcast.operators.stockouts import current_runs
+from shelfcast.operators.weeks import thin, weeks_of_lines
+from shelfcast.session import materialize
 from shelfcast.sources.warehouse import Tables, Warehouse
 from shelfcast.streaming.sink import into_warehouse
 
@@ -33,7 +35,11 @@ def follow_store_units(lines: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     def update(tables: Tables, batch: DataFrame) -> None:
         state = f"{STORE_UNITS}_state"
         if weeks := _absorb(tables, state, batch):
-            totals = store_days(_week_units(tables[state].where(F.col("week_idx").isin(weeks))))
+            # Histories start at the first touched week here, instead of at years of nulls.
+            touched = _stored_weeks(tables, state).where(F.col("week").isin(weeks))
+            recent = history.histories(touched.withColumn("week", F.col("week") - min(weeks)))
+            days = history.daily_rows(recent).withColumn("d_num", F.col("d_num") + 7 * min(weeks))
+            totals = store_days(days)
             dated = totals.withColumn("week_idx", week_of(day_of(F.col("date"))))
             tables.replace_weeks(STORE_UNITS, dated, weeks)
 
@@ -51,7 +57,7 @@ def follow_open_runs(
         state = f"{OPEN_RUNS}_state"
         if _absorb(tables, state, batch):
             touched = batch.select(*SERIES).distinct()
-            weeks = _week_units(tables[state]).join(touched, list(SERIES), "left_semi")
+            weeks = _stored_weeks(tables, state).join(touched, list(SERIES), "left_semi")
             series = history.with_closures(with_prices(history.histories(weeks), prices), closures)
             untouched = tables[OPEN_RUNS].join(touched, list(SERIES), "left_anti")
             runs = current_runs(history.with_open_units(series))
@@ -63,21 +69,16 @@ def follow_open_runs(
 
 
 def _absorb(tables: Tables, state: str, batch: DataFrame) -> list[int]:
-    """Settle a micro-batch into the stored weeks, and return the weeks that it touches."""
-    name = F.col("name")
-    names = batch.select("cells.name").distinct().select(F.explode(name).alias("name"))
-    touched = names.where(is_observed_day(name)).select(week_of(day_number(name))).distinct()
-    weeks = [week for (week,) in touched.collect()]
+    """Merge a micro-batch into the stored line weeks, and return the weeks that it touches."""
+    # A micro-batch is often one file, which one task would otherwise have to sort alone.
+    rows = materialize(weeks_of_lines(batch).hint("rebalance", *SERIES))
+    weeks = [week for (week,) in rows.select("week").distinct().collect()]
     if weeks:
-        # A micro-batch is often a single file, which one task would otherwise parse alone.
-        rows = history.weeks_of_lines(batch.hint("rebalance"))
         if state in tables:
-            stored = tables[state].where(F.col("week_idx").isin(weeks))
-            rows = rows.unionByName(stored.withColumnRenamed("week_idx", "week"))
-        settled = history.settle(rows).withColumnRenamed("week", "week_idx")
-        tables.replace_weeks(state, settled.sortWithinPartitions("week_idx"), weeks)
+            rows = rows.unionByName(_stored_weeks(tables, state).where(F.col("week").isin(weeks)))
+        tables.replace_weeks(state, thin(rows).withColumnRenamed("week", "week_idx"), weeks)
     return weeks
 
 
-def _week_units(stored: DataFrame) -> DataFrame:
-    return history.week_units(stored.withColumnRenamed("week_idx", "week"))
+def _stored_weeks(tables: Tables, state: str) -> DataFrame:
+    return tables[state].withColumnRenamed("week_idx", "week")
