@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.domain import SERIES
 from shelfcast.operators import calendar, cells, history, prices
 from shelfcast.operators.weeks import thin_hot_series, weeks_of_lines
-from shelfcast.sources.tables import is_single_task, read_table
+from shelfcast.sources.tables import is_small_file, read_table
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -30,10 +30,10 @@ class RetailData:
     def spread(self, table: str) -> DataFrame:
         """A table that is about to get heavy work per series.
 
-        If one task would have to do all of that work, the rows are dealt out by series first,
+        A single small file would leave most cores idle, so its rows are dealt out by series first,
         which also stands in for the later shuffle by series. Anything larger is read as it lies.
         """
-        return self[table].repartition(*SERIES) if self._is_single_task(table) else self[table]
+        return self[table].repartition(*SERIES) if self._is_small_file(table) else self[table]
 
     @cached_property
     def days(self) -> DataFrame:
@@ -59,7 +59,7 @@ class RetailData:
     def weeks(self) -> DataFrame:
         """The usable sales as line weeks, few enough per series for one task."""
         weeks = weeks_of_lines(self.lines)
-        return weeks if self._is_single_task("sales_raw") else thin_hot_series(weeks, self.lines)
+        return weeks if self._is_small_file("sales_raw") else thin_hot_series(weeks, self.lines)
 
     @cached_property
     def histories(self) -> DataFrame:
@@ -81,5 +81,5 @@ class RetailData:
         """The priced histories with `open_units`, the days on which a sale was possible."""
         return history.with_open_units(history.with_closures(self.priced, self["store_closures"]))
 
-    def _is_single_task(self, table: str) -> bool:
-        return table not in self._published and is_single_task(self.spark, self.folder, table)
+    def _is_small_file(self, table: str) -> bool:
+        return table not in self._published and is_small_file(self.spark, self.folder, table)

@@ -5,58 +5,45 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast.functions.binding import using
+from shelfcast.functions.binding import using, using_sql
 from shelfcast.functions.numbers import idiv, percentile_rank, ratio
 
 
-def dense(offsets: Column, pieces: Column) -> Column:
-    """One array with each of the equally long `pieces` at its offset from 0, and nulls between.
+def dense(pieces: str) -> Column:
+    """One array with each piece's `values` at its `offset` from 0, and nulls in between.
 
-    The offsets rise, and pieces either share one or don't overlap. Where they share one, the last
-    non-null value counts.
+    `pieces` is SQL for an array of such structs, by rising offset and all equally long. Pieces
+    either don't overlap or share their offset, and then the last non-null value counts.
     """
+    gap = "piece.offset - coalesce(get(pieces, index - 1).offset + size(piece.values), 0)"
+    merged = """
+        if(get(pieces, index + 1).offset = piece.offset,
+           aggregate(filter(pieces, other -> other.offset = piece.offset), piece.values,
+                     (below, above) -> zip_with(above.values, below, (a, b) -> coalesce(a, b))),
+           piece.values)"""
+    # Of the pieces that share an offset, all but the first have a negative gap.
+    placed = f"if({gap} < 0, array(), array(array_repeat(null, {gap}), {merged}))"
+    laid_out = f"flatten(flatten(transform(pieces, (piece, index) -> {placed})))"
+    return F.expr(using_sql("pieces", pieces, laid_out))
 
-    def overlay(below: Column, above: Column) -> Column:
-        return F.zip_with(above, below, lambda new, old: F.coalesce(new, old))
 
-    def lay_out(starts: Column, values: Column) -> Column:
-        def place(start: Column, index: Column) -> Column:
-            own = values[index]
-            stack = F.slice(values, index + 1, F.size(starts) - F.size(F.array_remove(starts, start)))
-            is_shared = F.get(starts, index + 1) == start
-            merged = F.when(is_shared, F.aggregate(stack, own, overlay)).otherwise(own)
-            gap = start - F.coalesce(F.get(starts, index - 1) + F.size(own), F.lit(0))
-            placed = F.when(gap == 0, merged).when(gap > 0, F.concat(_nulls(gap), merged))
-            return placed.otherwise(F.array())
+def collect_dense(index: str, value: str) -> Column:
+    """Aggregate: each row's `value` at its own `index` from 0, which so bounds the group's size."""
+    return dense(f"sort_array(collect_list(struct({index} as offset, array({value}) as values)))")
 
-        return F.flatten(F.transform(starts, place))
 
-    return using(offsets, lambda starts: using(pieces, lambda values: lay_out(starts, values)))
+def blank(values: str, first_day: str, days: str) -> Column:
+    """The `values` with null before `first_day` and on each of the distinct `days`, all in SQL.
 
-
-def collect_dense(index: Column, value: Column) -> Column:
-    """Aggregate: each row's value at its own `index` from 0, which so bounds the group's size."""
-    entries = F.sort_array(F.collect_list(F.struct(index.alias("at"), F.array(value).alias("one"))))
-    return using(entries, lambda ordered: dense(ordered["at"], ordered["one"]))
-
-
-def blank(values: Column | str, first_day: Column, days: Column) -> Column:
-    """The values with null before `first_day` and on each of the distinct `days`.
-
-    The stretches between are copied whole, which is far cheaper than testing every day.
+    The stretches in between are copied whole, which is far cheaper than testing every day.
     """
-    end = F.size(values) + 1
-    stops = F.sort_array(F.filter(days, lambda day: (day >= first_day) & (day < end)))
-
-    def stretches(ends: Column) -> Column:
-        def stretch(stop: Column, index: Column) -> Column:
-            start = F.coalesce(F.get(ends, index - 1) + 1, first_day)
-            blanks = F.when(index == 0, first_day - 1).otherwise(1)
-            return F.array(_nulls(blanks), F.slice(values, start, F.greatest(stop - start, F.lit(0))))
-
-        return F.flatten(F.flatten(F.transform(ends, stretch)))
-
-    return using(F.array_append(stops, end), stretches)
+    inside = f"filter({days}, day -> day between {first_day} and size({values}))"
+    stops = f"array_append(sort_array({inside}), size({values}) + 1)"
+    start = f"coalesce(get(stops, index - 1) + 1, {first_day})"
+    nulls = f"array_repeat(null, if(index = 0, {first_day} - 1, 1))"
+    stretch = f"array({nulls}, slice({values}, {start}, greatest(stop - {start}, 0)))"
+    joined = f"flatten(flatten(transform(stops, (stop, index) -> {stretch})))"
+    return F.expr(using_sql("stops", stops, joined))
 
 
 def on_day(values: Column | str, day: Column) -> Column:
@@ -134,7 +121,3 @@ def fold_before(
         return F.array_append(states, F.aggregate(unread, F.element_at(states, -1), step))
 
     return F.slice(F.aggregate(days, F.array(start), advance), 2, F.size(days))
-
-
-def _nulls(count: Column) -> Column:
-    return F.array_repeat(F.lit(None), count)

@@ -1,4 +1,4 @@
-"""Two ways to have an expensive expression evaluated exactly once.
+"""Ways to have an expensive expression evaluated exactly once.
 
 The optimizer inlines a column's definition into the filters and lambdas that use it. For an array
 of two thousand days that means building the array again for every one of its elements.
@@ -18,3 +18,8 @@ def once(value: Column) -> Column:
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often `body` mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def using_sql(name: str, value: str, body: str) -> str:
+    """`using` for SQL text, in which `body` mentions the value as `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"

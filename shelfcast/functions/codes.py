@@ -17,13 +17,13 @@ _SOUND_PATH = rf"^{_CATEGORY}/(\1_[0-9]+)/\2_[0-9]{{3}}/{_STATE}/\3_[0-9]+\z"
 
 def is_sound() -> Column:
     """Whether a line's five hierarchy codes are well formed and agree with each other."""
-    path = F.expr("concat(cat_id, '/', dept_id, '/', item_id, '/', state_id, '/', store_id)")
-    return has_series() & F.coalesce(path.rlike(_SOUND_PATH), F.lit(False))
+    path = "concat(cat_id, '/', dept_id, '/', item_id, '/', state_id, '/', store_id)"
+    return F.expr(f"({path} rlike r'{_SOUND_PATH}') is true")
 
 
 def has_series() -> Column:
     """Whether both the item and the store are filled."""
-    return F.col("item_id").isNotNull() & F.col("store_id").isNotNull()
+    return F.expr("item_id is not null and store_id is not null")
 
 
 def parent_codes() -> dict[str, Column]:

@@ -21,21 +21,15 @@ def day_number(name: Column) -> Column:
     return F.substr(name, F.lit(3)).try_cast("int")
 
 
-def observed_day_sql(name: str) -> str:
-    """SQL for the number of the observed day that `name` is exactly the name of, in either case.
+def named_day_sql(name: str) -> str:
+    """SQL for N if `name` is written exactly like a calendar day d_N, in either case; else null."""
+    is_exact = rf"{name} rlike r'^[dD]_[1-9][0-9]?[0-9]?[0-9]?\z'"
+    return f"if({is_exact}, try_cast(substr({name}, 3) as int), null)"
 
-    Comparisons stand in for a regular expression, at half its cost. They leave the cast only text
-    that starts with 1 to 9 and ends in a digit, and of that it accepts nothing but digits.
-    """
-    number = f"try_cast(substr({name}, 3) as int)"
-    starts_well = f"({name} between 'D_1' and 'D_9999' or {name} between 'd_1' and 'd_9999')"
-    ends_well = f"substr({name}, -1) between '0' and '9'"
-    return f"if({starts_well} and {ends_well}, if({number} <= {LAST_DAY}, {number}, null), null)"
 
-
-def observed_day(column: str) -> Column:
-    """The number of the observed day that a column names; null for any other text."""
-    return F.expr(observed_day_sql(column))
+def is_observed_day_sql(name: str) -> str:
+    """SQL for whether `name` is exactly that of an observed day. Never null."""
+    return f"({named_day_sql(name)} <= {LAST_DAY}) is true"
 
 
 def week_of(day: Column) -> Column:

@@ -1,5 +1,7 @@
 """Arithmetic that gives the same answer with and without ANSI mode."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,14 @@ def square(value: Column | str) -> Column:
     return value * value
 
 
+def count_repeated(value: str, possible: Iterable[int]) -> Column:
+    """Aggregate: how many of the few `possible` results of the SQL `value` occur more than once.
+
+    With the day of the week as `value`, repeated days are found by shuffling weeks and not days.
+    """
+    return F.expr(" + ".join(f"bigint(count_if({value} = {one}) > 1)" for one in possible))
+
+
 def percentile_rank(count: Column, percent: Column) -> Column:
     """The position, from 1, of a percentile among `count` sorted values: ceil(count * percent)."""
     return F.call_function("div", count.cast("long") * percent + 99, F.lit(100))

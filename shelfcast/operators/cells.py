@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.domain import CODES
+from shelfcast.domain import CODES, SERIES
 from shelfcast.functions.codes import is_sound
-from shelfcast.functions.days import is_day_name, observed_day, observed_day_sql
+from shelfcast.functions.days import is_day_name, is_observed_day_sql
+from shelfcast.functions.numbers import count_repeated
 
 LINEAGE = ("week_idx", "_source_file", "_source_row", "_batch_id", "_loaded_at")
 
@@ -32,16 +33,32 @@ def lines_with_days(lines: DataFrame) -> DataFrame:
 
 def usable_lines(lines: DataFrame) -> DataFrame:
     """The sound lines with a cell that has no defect. Their series are those with daily sales."""
-    usable = f"cell.units >= 0 and {observed_day_sql('cell.name')} is not null"
+    usable = f"cell.units >= 0 and {is_observed_day_sql('cell.name')}"
     return lines.where(is_sound() & F.expr(f"exists(cells, cell -> {usable})"))
 
 
+def day_stem() -> Column:
+    """A cell's day name without its last digit, which ten days share."""
+    return F.expr("left(d, length(d) - 1)")
+
+
+def repeats(cells: DataFrame) -> DataFrame:
+    """Each series and `stem` with repeated day cells, and `n_repeated`, the days concerned."""
+    last_digit = "ascii(substr(d, -1)) - ascii('0')"
+    return (
+        cells.withColumns({"stem": day_stem(), "digit": F.expr(last_digit)})
+        .groupBy(*SERIES, "stem")
+        .agg(count_repeated("digit", range(10)).alias("n_repeated"))
+        .where("n_repeated > 0")
+    )
+
+
 def judged_cells(lines: DataFrame) -> DataFrame:
     """The day cells with their `defect`: why a cell can't count whatever else arrives, or null."""
     cells = day_cells(lines.withColumn("is_sound", is_sound()), "is_sound")
     defect = (
         F.when(~F.col("is_sound"), "bad_codes")
-        .when(observed_day("d").isNull(), "unknown_day")
+        .when(~F.expr(is_observed_day_sql("d")), "unknown_day")
         .when(F.col("units") < 0, "negative")
     )
     return cells.withColumn("defect", defect).drop("is_sound")

@@ -21,19 +21,18 @@ def histories(weeks: DataFrame, *trace: str) -> DataFrame:
     The line weeks must be bounded per series, by `thin` or `thin_hot_series`. Each field of `line`
     named in `trace` becomes a day array too, telling where the day's units came from.
     """
-
-    def traced(field: str) -> Column:
-        filled = f"transform(week.units, units -> if(units is null, null, week.line.{field}))"
-        return F.expr(f"transform(weeks, week -> {filled})")
-
     # Lines lie by week, so gathering a series before the shuffle would find nothing to combine.
+    piece = "struct(7 * week as offset, line, units as values)"
     series = (
         weeks.repartition(*SERIES)
         .groupBy(*SERIES)
-        .agg(F.expr("sort_array(collect_list(struct(7 * week as offset, line, units))) as weeks"))
+        .agg(F.expr(f"sort_array(collect_list({piece})) as weeks"))
+        .withColumn("units", once(dense("weeks")))
     )
-    for field, values in ({"units": F.col("weeks.units")} | {f: traced(f) for f in trace}).items():
-        series = series.withColumn(field, once(dense(F.col("weeks.offset"), values)))
+    for field in trace:
+        filled = f"transform(week.values, units -> if(units is null, null, week.line.{field}))"
+        pieces = f"transform(weeks, week -> struct(week.offset as offset, {filled} as values))"
+        series = series.withColumn(field, once(dense(pieces)))
     return series.drop("weeks").withColumns(parent_codes())
 
 
@@ -64,8 +63,8 @@ def with_open_units(series: DataFrame) -> DataFrame:
 
     Those are the days before launch, 25 December and listed closures.
     """
-    first_day = F.coalesce(7 * F.col("launch_week"), F.size("units")) + 1
-    shut_days = F.array_union("closed_days", F.lit(list(CHRISTMAS_DAYS)))
+    first_day = "(coalesce(7 * launch_week, size(units)) + 1)"
+    shut_days = f"array_union(closed_days, array{CHRISTMAS_DAYS})"
     return series.withColumn("open_units", once(blank("units", first_day, shut_days)))
 
 

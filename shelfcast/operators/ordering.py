@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.session import materialize
+from shelfcast.sources.tables import small_table
 
 
 def with_running_totals(
@@ -18,19 +20,17 @@ def with_running_totals(
     them twice: materialize them first if they are expensive.
     """
     # The range bounds are sampled, so a recomputation after a lost executor could move rows.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
 
-    # One row per partition, which bounds both this window and the broadcast.
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("_range")
-        .agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
-        .select("_range", *(F.sum(name).over(before).alias(name) for name in measures))
-    )
+    # One row per partition, which bounds both what is collected and what is broadcast.
+    sums = ranged.groupBy("_range").agg(*(sum_or_zero(v).alias(k) for k, v in measures.items()))
+    starts, reached = [], [0] * len(measures)
+    for number, *amounts in sorted(sums.collect()):
+        starts.append((number, *reached))
+        reached = [before + amount for before, amount in zip(reached, amounts, strict=True)]
+    offsets = small_table(rows.sparkSession, starts, sums.schema)
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: F.coalesce(name, F.lit(0)) + F.sum(measure).over(so_far)
-        for name, measure in measures.items()
-    }
+    totals = {name: F.col(name) + F.sum(value).over(so_far) for name, value in measures.items()}
     return ranged.join(F.broadcast(offsets), "_range").withColumns(totals).drop("_range")

@@ -31,7 +31,7 @@ def with_prices(series: DataFrame, prices: DataFrame) -> DataFrame:
     """Add `launch_week` and the array `prices`, by week, to each series; null if never priced."""
     per_series = prices.groupBy(*SERIES).agg(
         F.min("week").alias("launch_week"),
-        collect_dense(F.col("week"), F.col("sell_price")).alias("prices"),
+        collect_dense("week", "sell_price").alias("prices"),
     )
     # Both sides grow with the data and are partitioned by series already.
     return series.join(per_series.hint("merge"), list(SERIES), "left")

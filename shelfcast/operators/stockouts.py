@@ -128,9 +128,11 @@ def stockout_days(series: DataFrame) -> DataFrame:
 
 def with_stockouts(series: DataFrame, flagged: DataFrame) -> DataFrame:
     """Add the day array `stockouts`: both flags and the local rate on flagged days, else null."""
-    mark = F.struct(*FLAGS, "local_rate")
-    marks = flagged.groupBy(*SERIES).agg(
-        collect_dense(day_of(F.col("date")) - 1, mark).alias("stockouts")
+    mark = f"struct({', '.join(FLAGS)}, local_rate)"
+    marks = (
+        flagged.withColumn("d_num", day_of(F.col("date")))
+        .groupBy(*SERIES)
+        .agg(collect_dense("d_num - 1", mark).alias("stockouts"))
     )
     return series.join(marks.hint("merge"), list(SERIES), "left")
 

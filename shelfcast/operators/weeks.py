@@ -7,9 +7,9 @@ with null where the line has no usable cell. Several may cover the same day; the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.domain import LOAD_ORDER, SERIES
+from shelfcast.domain import LAST_DAY, LOAD_ORDER, SERIES
 from shelfcast.functions.codes import has_series, is_sound
-from shelfcast.functions.days import day_number, observed_day_sql, week_of
+from shelfcast.functions.days import day_number, named_day_sql, week_of
 
 # A series has one line per week. With more lines than this it is hot, and is thinned first.
 HOT_SERIES_LINES = 20_000
@@ -22,31 +22,25 @@ def weeks_of_lines(lines: DataFrame) -> DataFrame:
     """The sound wide lines as line weeks: usually one each, more if they bring other weeks' days.
 
     Cells are read seven at a time by unrolled expressions. Those are compiled, whereas a lambda
-    over the array is interpreted and would triple the cost of the largest scan in the library.
+    over the array is interpreted and would triple the cost of the largest scan in the library. The
+    JVM compiles no method over 8,000 bytes, so keep them short; a test watches their size.
     """
-    sevens = lines.where(is_sound() & (F.size("cells") > 0)).selectExpr(
-        *SERIES,
-        f"struct({', '.join(_LINE)}) as line",
-        "cells",
-        "explode(sequence(0, size(cells) - 1, 7)) as first",
-    )
-    cells = sevens.selectExpr(
-        *SERIES,
-        "line",
-        f"{_seven('get(cells, first + {}).units')} as units",
-        *(f"get(cells, first + {index}).name as name_{index}" for index in range(7)),
-    )
-    day = f"if(units[{{0}}] >= 0, {observed_day_sql('name_{0}')}, null)"
+    line = f"struct({', '.join(_LINE)}) as line"
+    firsts = F.when(is_sound(), F.expr("sequence(0, greatest(size(names) - 1, 0), 7)"))
+    number = f"if(get(units, first + {{i}}) >= 0, {named_day_sql('name_{i}')}, null) as number_{{i}}"
+    day = f"if(number_{{i}} <= {LAST_DAY}, number_{{i}} - 1, null)"
+    weeks = _seven("int(days[{i}] div 7)")
+    units = _seven("get(units, int(array_position(days, 7 * week + {i})) - 1)")
     return (
-        cells.selectExpr(*SERIES, "line", "units", f"{_seven(day)} as days")
-        .selectExpr("*", f"explode(array_distinct({_seven('int((days[{}] - 1) div 7)')})) as week")
+        lines.where(has_series())
+        .selectExpr("*", line, "cells.name as names", "cells.units")
+        .withColumn("first", F.explode(firsts))
+        .selectExpr("*", *(f"get(names, first + {i}) as name_{i}" for i in range(7)))
+        .selectExpr("*", *(number.format(i=i) for i in range(7)))
+        .selectExpr(*SERIES, "line", "slice(units, first + 1, 7) as units", f"{_seven(day)} as days")
+        .selectExpr("*", f"explode(array_distinct({weeks})) as week")
         .where("week is not null")
-        .selectExpr(
-            *SERIES,
-            "week",
-            "line",
-            f"{_seven('get(units, int(array_position(days, 7 * week + {} + 1)) - 1)')} as units",
-        )
+        .selectExpr(*SERIES, "week", "line", f"{units} as units")
     )
 
 
@@ -56,7 +50,7 @@ def weeks_of_cells(cells: DataFrame) -> DataFrame:
         cells.where("defect is null")
         .withColumn("day", day_number(F.col("d")))
         .groupBy(*SERIES, week_of(F.col("day")).alias("week"), *_LINE)
-        .agg(F.expr(_seven("max(if((day - 1) % 7 = {}, units, null))")).alias("units"))
+        .agg(F.expr(_seven("max(if((day - 1) % 7 = {i}, units, null))")).alias("units"))
         .select(*SERIES, "week", F.struct(*_LINE).alias("line"), "units")
     )
 
@@ -90,4 +84,4 @@ def thin_hot_series(weeks: DataFrame, lines: DataFrame, limit: int = HOT_SERIES_
 
 
 def _seven(template: str) -> str:
-    return f"array({', '.join(template.format(index) for index in range(7))})"
+    return f"array({', '.join(template.format(i=i) for i in range(7))})"

@@ -1,9 +1,9 @@
 """Days that sold far less than the days around them, which is how closures show in the data."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import median
+from shelfcast.functions.arrays import collect_dense, median
 from shelfcast.functions.binding import once
 from shelfcast.functions.days import date_of, is_christmas
 
@@ -17,11 +17,21 @@ WEAK_FACTOR = 2
 def with_rolling_median(totals: DataFrame, *per: str) -> DataFrame:
     """Add the median of `units` over the 29 days centred on each day, within `per`.
 
-    The input has one row per day and `per`, so the calendar bounds every partition.
+    The input has one row per day and `per`, so the calendar bounds each group. A window would
+    gather its frame anew for every row; slices of one day array are several times cheaper.
     """
-    around = Window.partitionBy(*per).orderBy("d_num").rangeBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS)
-    neighbours = totals.withColumn("rolling_median", F.collect_list("units").over(around))
-    return neighbours.withColumn("rolling_median", once(median("rolling_median")))
+    first = f"greatest(d_num - {NEIGHBOUR_DAYS}, 1)"
+    around = f"slice(days, {first}, d_num + {NEIGHBOUR_DAYS} + 1 - {first})"
+    middle = median(F.array_compact("around"))
+    return (
+        totals.groupBy(*per)
+        .agg(collect_dense("d_num - 1", "units").alias("days"))
+        .select(*per, F.posexplode_outer("days").alias("index", "units"), "days")
+        .where("units is not null")
+        .withColumn("d_num", F.col("index") + 1)
+        .select(*per, "d_num", "units", once(F.expr(around)).alias("around"))
+        .select(*per, "d_num", "units", once(middle).alias("rolling_median"))
+    )
 
 
 def is_low(factor: int) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from shelfcast.domain import CODES, WINDOW_DAYS
 from shelfcast.sources.files import file_size
 
-# Spark doesn't split a file below this size among tasks.
-SINGLE_TASK_BYTES = 4 * 1024 * 1024
+# A file below this size holds no more rows than a single task would get anyway.
+SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 FORECAST_COLUMNS = tuple(f"f{step}" for step in range(1, WINDOW_DAYS + 1))
 
@@ -53,10 +53,10 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 
 
-def is_single_task(spark: SparkSession, folder: str, table: str) -> bool:
-    """Whether a table is one file so small that Spark reads all of it in one task."""
+def is_small_file(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether a table is one file that is too small to give every core a part."""
     size = file_size(spark, table_path(folder, table))
-    return size is not None and size < SINGLE_TASK_BYTES
+    return size is not None and size < SMALL_FILE_BYTES
 
 
 def stream_table(

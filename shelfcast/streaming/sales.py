@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.domain import SERIES
-from shelfcast.functions.days import day_of, observed_day, week_of
+from shelfcast.functions.days import day_of, week_of
 from shelfcast.insights.totals import store_days
 from shelfcast.operators import history
 from shelfcast.operators.prices import with_prices

@@ -47,8 +47,8 @@ def test_dense_fills_gaps_and_lets_the_last_value_win(evaluate, dice):
                 laid_out[index] = laid_out[index] if value is None else value
         cases.append((offsets, pieces))
         expected.append(laid_out)
-    dense = arrays.dense(F.col("offsets"), F.col("pieces"))
-    assert evaluate(dense, "offsets array<int>, pieces array<array<bigint>>", cases) == expected
+    dense = arrays.dense("arrays_zip(offset, values)")
+    assert evaluate(dense, "offset array<int>, values array<array<bigint>>", cases) == expected
 
 
 def test_blank_hides_early_and_listed_days_and_moves_none(evaluate, dice):
@@ -56,7 +56,7 @@ def test_blank_hides_early_and_listed_days_and_moves_none(evaluate, dice):
         (some_units(dice, dice.randrange(12)), dice.randint(1, 14), dice.sample(range(-1, 15), 4))
         for _ in range(200)
     ]
-    blanked = arrays.span(arrays.blank("units", F.col("first"), F.col("shut")), F.lit(1), 15)
+    blanked = arrays.span(arrays.blank("units", "first", "shut"), F.lit(1), 15)
     expected = [
         [units[d - 1] if first <= d <= len(units) and d not in shut else None for d in range(1, 16)]
         for units, first, shut in cases
@@ -89,9 +89,10 @@ def test_percentile_rank_is_exact_where_floating_point_is_not(evaluate, percent)
 
 def test_only_the_exact_names_are_observed_days(evaluate):
     names = [f"{letter}_{n}" for letter in "dDe" for n in range(2100)] + ODD_NAMES + ["d_5\x7f"]
-    known = {f"{letter}_{n}": n for letter in "dD" for n in range(1, LAST_DAY + 1)}
-    found = evaluate(days.observed_day("name"), "name string", [(name,) for name in names])
-    assert found == [known.get(name) for name in names]
+    known = {f"{letter}_{n}" for letter in "dD" for n in range(1, LAST_DAY + 1)}
+    is_observed = F.expr(days.is_observed_day_sql("name"))
+    found = evaluate(is_observed, "name string", [(name,) for name in names])
+    assert found == [name in known for name in names]
 
 
 def test_christmas_days_are_those_of_the_calendar():

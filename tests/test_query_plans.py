@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from shelfcast import RetailData
 from shelfcast.catalog import all_queries
+from shelfcast.operators.weeks import weeks_of_lines
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas", "InArrow")
 
@@ -58,3 +60,9 @@ def test_scans_read_only_what_they_need(plan_of):
 def test_no_plan_pairs_all_rows_or_leaves_the_jvm(plan_of, query):
     plan = plan_of(query)
     assert [operator for operator in FORBIDDEN if operator in plan] == []
+
+
+def test_the_code_that_reads_the_cells_is_short_enough_to_be_compiled(spark, odd_folder, capsys):
+    weeks_of_lines(RetailData(spark, odd_folder).lines).explain("codegen")
+    (size,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert int(size) < 6000
