@@ -256,7 +256,7 @@ def recommend(windows: DataFrame, segment: str, lead_days: int = 7) -> DataFrame
     The model with the greatest skill is recommended, but only if it beats the baseline.
     """
     # Decimal sums don't depend on the order of rows, so equal models tie exactly.
-    baseline_error = F.abs(F.col("actual") - lead_days * F.col("baseline")[0]).cast("decimal(28,10)")
+    baseline_error = F.expr(f"cast(abs(actual - {lead_days} * baseline[0]) as decimal(28, 10))")
     actual = F.sum("actual")
     scores = (
         blocks(windows, [lead_days])

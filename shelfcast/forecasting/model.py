@@ -47,6 +47,9 @@ REGIMES = ("new", "silent", "steady")
 PRICE_STEP = 0.05
 CUT, USUAL, RISE = range(3)
 
+# On a log scale. A price that halves or doubles is far more often a data error than a decision.
+MAX_PRICE_CHANGE = 0.6
+
 # Each day factor is drawn towards 1 with the weight of this many units sold.
 FACTOR_PRIOR_UNITS = 200.0
 FACTOR_SWEEPS = 8
@@ -122,12 +125,12 @@ def feature_windows(series: DataFrame, last_origin: int, *keep: str) -> DataFram
             "price_change": F.ln(ratio("usual_price", F.lag("usual_price").over(in_order))),
         }
     )
+    real_change = F.expr(f"if(abs(price_change) < {MAX_PRICE_CHANGE}, price_change, 0)")
     completed = known.where("days_known > 0").withColumns(
         {
             "last_week": F.coalesce("last_week", "last_window"),
             "year_ago": F.coalesce("year_ago", "last_year"),
-            # A price that halves or doubles is far more often a data error than a decision.
-            "price_response": F.expr("if(abs(price_change) < 0.6, price_change, 0) * last_4_windows"),
+            "price_response": F.col("last_4_windows") * real_change,
         }
     )
     regime = (

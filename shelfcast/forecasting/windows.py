@@ -94,31 +94,38 @@ def pairs(windows: DataFrame, *also: str) -> DataFrame:
 def with_blocks(windows: DataFrame, leads: Sequence[int]) -> DataFrame:
     """One row per window and `lead_days`, with the window cut into stretches of that length.
 
-    `blocks` has the `actual` total and the `error`, actual minus forecast, of each stretch whose
-    days are all pairs. `lead_demand` is the forecast total of the first stretch.
+    A stretch is a block if all its days are pairs. The arrays `actuals` and `errors`, actual minus
+    forecast, have each stretch's total; the error is null unless it is a block. `lead_demand` is
+    the forecast total of the first stretch.
     """
     kind = windows.schema["forecast"].dataType.elementType.simpleString()
 
-    def total(values: str, start: str, of_type: str) -> str:
-        add = f"(subtotal, value) -> cast(subtotal + value as {of_type})"
-        return f"aggregate(slice({values}, {start}, lead_days), cast(0 as {of_type}), {add})"
-
-    starts = f"sequence(1, {WINDOW_DAYS + 1} - lead_days, lead_days)"
-    actuals = f"transform({starts}, start -> {total('actual', 'start', 'bigint')})"
-    error = f"cast(units - {total('forecast', 'start', kind)} as {kind})"
-    block = f"(start, units) -> struct(units as actual, {error} as error)"
-    return windows.withColumn("lead_days", F.explode(F.lit(list(leads)))).selectExpr(
-        "*",
-        f"filter(zip_with({starts}, {actuals}, {block}), b -> b.error is not null) as blocks",
-        f"{total('forecast', '1', kind)} as lead_demand",
+    def totals(values: str, of_type: str, days: int = WINDOW_DAYS) -> str:
+        def of_length(lead: int) -> str:
+            total = " + ".join(f"{values}[start + {step}]" for step in range(lead))
+            starts = f"sequence(0, {max(days - lead, 0)}, {lead})"
+            return f"when {lead} then transform({starts}, start -> cast({total} as {of_type}))"
+
+        return f"case lead_days {' '.join(map(of_length, leads))} end"
+
+    misses = F.expr(f"zip_with(actual, forecast, (sold, said) -> cast(sold - said as {kind}))")
+    return (
+        windows.withColumn("misses", once(misses))
+        .withColumn("lead_days", F.explode(F.lit(list(leads))))
+        .selectExpr(
+            "*",
+            f"{totals('actual', 'bigint')} as actuals",
+            f"{totals('misses', kind)} as errors",
+            f"({totals('forecast', kind, days=1)})[0] as lead_demand",
+        )
+        .drop("actual", "forecast", "misses")
     )
 
 
 def blocks(windows: DataFrame, leads: Sequence[int]) -> DataFrame:
-    """One row per block of `with_blocks`, with its `actual` total and `error`."""
-    return with_blocks(windows, leads).drop("actual").select("*", F.inline_outer("blocks")).where(
-        "error is not null"
-    )
+    """One row per block of `with_blocks`, with its `actual` total and its `error`."""
+    both = F.arrays_zip(F.col("actuals").alias("actual"), F.col("errors").alias("error"))
+    return with_blocks(windows, leads).select("*", F.inline(both)).where("error is not null")
 
 
 def rolling_origins(series: DataFrame, days: DataFrame) -> DataFrame:

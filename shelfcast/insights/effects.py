@@ -69,7 +69,7 @@ def price_drop_response(series: DataFrame, drop_percent: int = PRICE_DROP_PERCEN
 
 
 def event_alignment(days: DataFrame) -> DataFrame:
-    """Per event, how often the day 364 days earlier had the same event, as year-ago lookups hope."""
+    """Per event, how often a lookup 364 days back lands on the same event."""
     events = (
         days.withColumn("event_name", F.explode(event_names()))
         .groupBy("event_name")

@@ -34,7 +34,7 @@ def series_profiles(series: DataFrame) -> DataFrame:
 
 
 def coverage(series: DataFrame) -> DataFrame:
-    """Per department, the priced histories with a year of sales, and those priced before selling."""
+    """Per department, the series with a year of sales, and those priced before they sold."""
     first_sale = F.col("first_sale")
     has_a_year = F.count_if(LAST_DAY - first_sale + 1 >= 365)
     return (

@@ -14,7 +14,7 @@ def series_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Per department, the series with a year of history and those priced before their first sale."""
+    """Per department, the series with a year of history and those priced before they sold."""
     return profiles.coverage(RetailData(spark, folder).priced)
 
 

@@ -25,7 +25,7 @@ def store_days(daily: DataFrame) -> DataFrame:
 
 
 def weekly_hierarchy(series: DataFrame, fiscal_weeks: DataFrame) -> DataFrame:
-    """Units, revenue and selling series per fiscal week, for the chain and every level's members."""
+    """Units, revenue and selling series per fiscal week, for the chain and at every level."""
     measures = ("units", "revenue", "selling_series")
     # Every level follows from store and department, so the levels fan out from that small table.
     shelves = (

@@ -73,7 +73,7 @@ def pooled_stock(windows: DataFrame, *segment: str) -> DataFrame:
     per_series = (
         with_blocks(windows, [BASE_LEAD_DAYS])
         .groupBy(*group, *SERIES)
-        .agg(F.flatten(F.collect_list("blocks.error")).alias("errors"))
+        .agg(_sorted_errors(F.lit(True)).alias("errors"))
     )
     histogram = (
         per_series.select(*group, F.posexplode("errors").alias("index", "error"))
@@ -128,7 +128,7 @@ def rolling_service(windows: DataFrame) -> DataFrame:
     )
     tested = (
         with_blocks(windows, LEAD_DAYS)
-        .select(*SERIES, "model", "lead_days", "first_day", F.col("blocks.error").alias("errors"))
+        .withColumn("errors", F.array_compact("errors"))
         .withColumn("earlier", F.collect_list("errors").over(ended))
         .withColumn("earlier", once(F.sort_array(F.flatten("earlier"))))
         .where("size(errors) > 0 and size(earlier) > 0")
@@ -176,7 +176,8 @@ def service_curve(stocks: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _sorted_errors(counts: Column) -> Column:
     """Aggregate over one model's windows of one series, of which the calendar allows only few."""
-    return F.sort_array(F.flatten(F.collect_list(F.when(counts, F.col("blocks.error")))))
+    errors = F.flatten(F.collect_list(F.when(counts, F.col("errors"))))
+    return F.sort_array(F.array_compact(errors))
 
 
 def _in_window(first_day: int, column: str) -> Column:

@@ -1,6 +1,6 @@
 WITH tested AS (
-    SELECT model, b.first_day, lead_days, b.error, list(earlier.error ORDER BY earlier.error) AS sorted,
-           unnest([90, 95, 98]) AS service_pct
+    SELECT model, b.first_day, lead_days, b.error,
+           list(earlier.error ORDER BY earlier.error) AS sorted, unnest([90, 95, 98]) AS service_pct
     FROM blocks b JOIN blocks earlier USING (model, item_id, store_id, lead_days)
     WHERE earlier.first_day <= b.first_day - 28
     GROUP BY model, item_id, store_id, lead_days, b.first_day, b.block_no, b.error

@@ -84,7 +84,7 @@ def causal_history(spark: SparkSession, folder: str) -> DataFrame:
 def zero_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every run of days without sales, with the demand rate and dispersion before it."""
     runs = stockouts.zero_runs(RetailData(spark, folder).series)
-    return runs.drop("days_before", "days", *stockouts.FLAGS)
+    return runs.drop(*stockouts.RUN_CONTEXT, *stockouts.FLAGS)
 
 
 def stockout_flags(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,13 +36,13 @@ FILL_MIN_RATE = 0.999999
 RULES = {"conservative": "is_suspected_stockout_conservative", "nb": "is_suspected_stockout_nb"}
 FLAGS = tuple(RULES.values())
 
+# Where a run lies in its series: the active days before it and in all, and the days that aren't.
+RUN_CONTEXT = ("days_before", "active_days", "skipped")
+
 
 def active_days(series: DataFrame) -> DataFrame:
     """The open days from each series' first sale on. Other days neither count nor break a run."""
-    # Free if the series are partitioned so already; otherwise arrays move instead of their days.
-    series = series.select(*SERIES, "open_units").repartition(*SERIES)
-    started = series.withColumn("first_sale", once(first_sale_day("open_units")))
-    days = daily_rows(started, "first_sale", of="open_units")
+    days = daily_rows(_with_first_sale(series), "first_sale", of="open_units")
     return days.where("d_num >= first_sale").drop("first_sale")
 
 
@@ -61,7 +61,6 @@ def with_history(active: DataFrame) -> DataFrame:
             "days_hist": F.count("*").over(earlier),
             "units_hist": F.sum("units").over(earlier),
             "units_sq_hist": F.sum(F.col("units") * F.col("units")).over(earlier),
-            "squares_hist": F.sum(square("units")).over(earlier),
         }
     )
     # A sliding frame is summed anew for every row; two running sums give it in constant time.
@@ -75,26 +74,8 @@ def with_history(active: DataFrame) -> DataFrame:
 
 
 def zero_runs(series: DataFrame) -> DataFrame:
-    """One row per run of active days without sales, with the demand before it and both flags.
-
-    The units sold so far stand still during a run and rise between runs, so they identify it.
-    """
-    zeros = with_history(active_days(series)).where("units = 0")
-    moments = F.min("days_hist"), F.col("units_hist"), F.min("squares_hist")
-    rate_days = F.min("days_56")
-    runs = zeros.groupBy(*SERIES, "units_hist").agg(
-        date_of(F.min("d_num")).alias("run_start_date"),
-        date_of(F.max("d_num")).alias("run_end_date"),
-        F.count("*").alias("run_length"),
-        F.when(rate_days >= MIN_RATE_DAYS, ratio(F.max("units_56"), rate_days)).alias("local_rate"),
-        ratio("units_hist", F.min("days_hist")).alias("hist_mean"),
-        population_variance(*moments).alias("hist_var"),
-        moment_k(*moments).alias("nb_k"),
-        F.min("days_hist").alias("days_before"),
-        F.collect_list("d_num").alias("days"),
-    )
-    flags = {RULES["conservative"]: breaks_conservative_rule(), RULES["nb"]: breaks_nb_rule()}
-    return runs.withColumns(flags).drop("units_hist")
+    """One row per run of active days without sales, with the demand before it and both flags."""
+    return _gaps_after_sales(series).where("run_length > 0")
 
 
 def breaks_conservative_rule() -> Column:
@@ -114,7 +95,7 @@ def breaks_nb_rule() -> Column:
 def stockout_days(series: DataFrame) -> DataFrame:
     """One row per day of each run that breaks either rule."""
     runs = zero_runs(series).where(" or ".join(FLAGS))
-    return _per_day(runs).select(
+    return _per_day(runs, _run_days()).select(
         *SERIES,
         "date",
         *FLAGS,
@@ -150,9 +131,8 @@ def summary(series: DataFrame) -> DataFrame:
             F.count("*").alias("n_series"),
         )
 
-    totals = _tally(series, F.array_size(active_units()).alias("active_days"))
-    rules = totals.agg(F.array(*map(of_rule, RULES)).alias("rules")).select(F.inline("rules"))
-    return rules.withColumns(
+    rules = _tally(series).agg(F.array(*map(of_rule, RULES)).alias("rules"))
+    return rules.select(F.inline_outer("rules")).withColumns(
         {
             "day_share": ratio("flagged_days", "active_days"),
             "series_share": ratio("flagged_series", "n_series"),
@@ -166,7 +146,7 @@ def lost_sales(series: DataFrame) -> DataFrame:
     It is an upper bound, because delistings and real drops in demand look the same.
     """
     stores = (
-        _tally(series, total("units").alias("sold_units"))
+        _tally(series.withColumn("sold_units", total("units")), "sold_units")
         .groupBy("store_id")
         .agg(
             F.sum("sold_units").alias("sold_units"),
@@ -208,11 +188,12 @@ def imputed_days(series: DataFrame) -> DataFrame:
     long_runs = (
         zero_runs(series)
         .where((F.col("run_length") >= CONSERVATIVE_MIN_RUN) & F.col("local_rate").isNotNull())
+        .withColumn("days", _run_days())
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(run)).alias("runs"))
     )
     fills = long_runs.select(*SERIES, F.inline(F.aggregate("runs", F.slice("runs", 1, 0), fill)))
-    return _per_day(fills).select(
+    return _per_day(fills, F.col("days")).select(
         *SERIES, "date", "run_start_date", F.col("local_rate").alias("imputed_units")
     )
 
@@ -240,12 +221,81 @@ def current_runs(series: DataFrame) -> DataFrame:
     )
 
 
-def _per_day(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("d_num", F.explode("days")).withColumn("date", date_of(F.col("d_num")))
+def _with_first_sale(series: DataFrame, *keep: str) -> DataFrame:
+    # Free if the series are partitioned so already; otherwise arrays move instead of their days.
+    partitioned = series.select(*SERIES, *keep, "open_units").repartition(*SERIES)
+    return partitioned.withColumn("first_sale", once(first_sale_day("open_units")))
+
+
+def _gaps_after_sales(series: DataFrame, *keep: str) -> DataFrame:
+    """Each sale with the zeros up to the next one as a run, which may be empty.
+
+    Zeros add nothing to a sum and a run is just the distance between two sales, so only selling
+    days enter the window. A series that never sold keeps one row, without a run.
+    """
+
+    def days_that_are(state: str) -> Column:
+        since_first_sale = "sequence(first_sale, size(open_units))"
+        return F.expr(f"filter({since_first_sale}, day -> open_units[day - 1] is {state})")
+
+    sales = (
+        _with_first_sale(series, *keep)
+        .withColumn("active", once(days_that_are("not null")))
+        .withColumn("skipped", days_that_are("null"))
+        .select("*", F.posexplode_outer("active").alias("index", "d_num"))
+        .selectExpr(
+            *SERIES,
+            *keep,
+            "skipped",
+            "index + 1 as days_before",
+            "get(open_units, d_num - 1) as units",
+            "get(active, index - 1) as previous_day",
+            "get(active, index + 1) as next_day",
+            "try_element_at(active, -1) as last_day",
+            "array_size(active) as active_days",
+        )
+        .where("not units <=> 0")
+    )
+    in_order = Window.partitionBy(*SERIES).orderBy("days_before")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    summed = sales.withColumns(
+        {
+            "total": F.sum("units").over(so_far),
+            "squares": F.sum(square("units")).over(so_far),
+            "recent": F.sum("units").over(in_order.rangeBetween(1 - RATE_DAYS, 0)),
+            "next_sale": F.lead("days_before").over(in_order),
+            "end_day": F.lead("previous_day").over(in_order),
+        }
+    )
+    moments = [F.col(name) for name in ("days_before", "total", "squares")]
+    rate = f"recent / least(days_before, {RATE_DAYS})"
+    runs = summed.select(
+        *SERIES,
+        date_of(F.col("next_day")).alias("run_start_date"),
+        date_of(F.coalesce("end_day", "last_day")).alias("run_end_date"),
+        F.expr("bigint(coalesce(next_sale - 1, active_days) - days_before) as run_length"),
+        F.expr(f"if(days_before >= {MIN_RATE_DAYS}, {rate}, null) as local_rate"),
+        F.expr("total / days_before as hist_mean"),
+        population_variance(*moments).alias("hist_var"),
+        moment_k(*moments).alias("nb_k"),
+        *RUN_CONTEXT,
+        *keep,
+    )
+    flags = {RULES["conservative"]: breaks_conservative_rule(), RULES["nb"]: breaks_nb_rule()}
+    return runs.withColumns(flags)
+
+
+def _run_days() -> Column:
+    extent = F.sequence(day_of(F.col("run_start_date")), day_of(F.col("run_end_date")))
+    return F.array_except(extent, "skipped")
+
+
+def _per_day(runs: DataFrame, days: Column) -> DataFrame:
+    return runs.withColumn("d_num", F.explode(days)).withColumn("date", date_of(F.col("d_num")))
 
 
-def _tally(series: DataFrame, measure: Column) -> DataFrame:
-    """Every series with `measure` and, per rule, its flagged runs, days and lost units."""
+def _tally(series: DataFrame, *keep: str) -> DataFrame:
+    """Every series with its `active_days` and, per rule, its flagged runs, days and lost units."""
 
     def of_rule(rule: str) -> Column:
         days = F.when(F.col(RULES[rule]), F.col("run_length"))
@@ -255,5 +305,5 @@ def _tally(series: DataFrame, measure: Column) -> DataFrame:
             F.sum(days * F.col("local_rate")).alias("lost_units"),
         ).alias(rule)
 
-    flagged = zero_runs(series).groupBy(*SERIES).agg(*map(of_rule, RULES))
-    return series.select(*SERIES, measure).join(flagged.hint("merge"), list(SERIES), "left")
+    gaps = _gaps_after_sales(series, *keep)
+    return gaps.groupBy(*SERIES, *keep, "active_days").agg(*map(of_rule, RULES))

@@ -27,8 +27,8 @@ def weeks_of_lines(lines: DataFrame) -> DataFrame:
     """
     line = f"struct({', '.join(_LINE)}) as line"
     firsts = F.when(is_sound(), F.expr("sequence(0, greatest(size(names) - 1, 0), 7)"))
-    number = f"if(get(units, first + {{i}}) >= 0, {named_day_sql('name_{i}')}, null) as number_{{i}}"
-    day = f"if(number_{{i}} <= {LAST_DAY}, number_{{i}} - 1, null)"
+    number = f"if(get(units, first + {{i}}) >= 0, {named_day_sql('name_{i}')}, null)"
+    days = _seven(f"if(number_{{i}} <= {LAST_DAY}, number_{{i}} - 1, null)")
     weeks = _seven("int(days[{i}] div 7)")
     units = _seven("get(units, int(array_position(days, 7 * week + {i})) - 1)")
     return (
@@ -36,8 +36,8 @@ def weeks_of_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("*", line, "cells.name as names", "cells.units")
         .withColumn("first", F.explode(firsts))
         .selectExpr("*", *(f"get(names, first + {i}) as name_{i}" for i in range(7)))
-        .selectExpr("*", *(number.format(i=i) for i in range(7)))
-        .selectExpr(*SERIES, "line", "slice(units, first + 1, 7) as units", f"{_seven(day)} as days")
+        .selectExpr("*", *(f"{number.format(i=i)} as number_{i}" for i in range(7)))
+        .selectExpr(*SERIES, "line", "slice(units, first + 1, 7) as units", f"{days} as days")
         .selectExpr("*", f"explode(array_distinct({weeks})) as week")
         .where("week is not null")
         .selectExpr(*SERIES, "week", "line", f"{units} as units")
@@ -75,8 +75,8 @@ def thin_hot_series(weeks: DataFrame, lines: DataFrame, limit: int = HOT_SERIES_
     """
     key = F.hash(*SERIES)
     counts = lines.where(has_series()).groupBy(key.alias("key")).count()
-    hot = counts.where(F.col("count") > limit).select(F.pmod("key", F.lit(HOT_BUCKETS)).alias("bucket"))
-    (buckets,) = hot.agg(F.collect_set("bucket")).first()
+    hot = counts.where(F.col("count") > limit)
+    (buckets,) = hot.agg(F.collect_set(F.pmod("key", F.lit(HOT_BUCKETS)))).first()
     if not buckets:
         return weeks
     is_hot = F.pmod(key, F.lit(HOT_BUCKETS)).isin(buckets)

@@ -58,7 +58,7 @@ def build_obt_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def declared_test_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the star under all 133 checks and report each; those after a failed layer are skipped."""
+    """Build the star under all 133 checks and report each. A failed layer skips the rest."""
     warehouse = Warehouse.scratch(spark).adopt(folder, *RAW_TABLES)
     with suppress(CheckFailure):
         build_star(warehouse, suites.LAYERS)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.dataset import RetailData
-from shelfcast.operators.cells import lines_with_days
+from shelfcast.domain import SERIES
+from shelfcast.operators.cells import lines_with_days, usable_lines
 from shelfcast.operators.history import daily_rows
 from shelfcast.quality import anomalies, audits, checks, loads, reports, suites, uncleaned
+from shelfcast.session import materialize
 
 # The Saturday after the last delivery was due, and the Monday after that.
 FRESHNESS_CHECK_TIMES = (datetime(2026, 10, 10), datetime(2026, 10, 12))
@@ -78,6 +80,12 @@ def hierarchy_violations(spark: SparkSession, folder: str) -> DataFrame:
     return audits.hierarchy_violations(lines_with_days(RetailData(spark, folder)["sales_raw"]))
 
 
+def store_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the chain's items each store has daily rows for, and how many it lacks."""
+    series = usable_lines(RetailData(spark, folder)["sales_raw"]).select(*SERIES).distinct()
+    return audits.catalogues(materialize(series))
+
+
 def orphan_series(spark: SparkSession, folder: str) -> DataFrame:
     """Series with sales but no price rows, or with price rows but no sales."""
     data = RetailData(spark, folder)
@@ -122,6 +130,12 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return loads.reconcile(data["sales_raw"], data["load_log"])
 
 
+def weekly_load_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """The files, lines, days, cells and units of each loaded week, before any cleaning."""
+    data = RetailData(spark, folder)
+    return loads.week_volumes(data["sales_raw"], data.cells)
+
+
 def weeks_complete_check(spark: SparkSession, folder: str) -> DataFrame:
     """The weeks in which reshaping to long form loses or gains cells."""
     data = RetailData(spark, folder)

@@ -20,7 +20,7 @@ from shelfcast.operators.history import daily_rows
 from shelfcast.operators.prices import price_spans, with_outlier_flags
 from shelfcast.operators.spikes import is_spike, with_typical_sale
 from shelfcast.quality.anomalies import SHUT_FACTOR, WEAK_FACTOR, is_low, with_rolling_median
-from shelfcast.quality.audits import BUSINESS_RULES, LEVELS, parent_links, series_sides
+from shelfcast.quality.audits import BUSINESS_RULES, LEVELS, catalogues, parent_links, series_sides
 from shelfcast.quality.loads import last_successes
 from shelfcast.session import materialize
 
@@ -144,12 +144,6 @@ def consistency(lines: DataFrame, sell_prices: DataFrame) -> DataFrame:
     combinations = materialize(lines_with_days(lines).select(*CODES).distinct())
     off_prefix = " or ".join(f"not startswith({a}, {b} || '_')" for a, b in LEVELS.values())
     children = parent_links(combinations).groupBy("level", "child")
-    stores = (
-        combinations.where("store_id is not null")
-        .groupBy("store_id")
-        .agg(F.count_distinct("item_id").alias("n_items"))
-        .withColumn("all_items", combinations.agg(F.count_distinct("item_id")).scalar())
-    )
     return _report(
         _measure(
             combinations,
@@ -162,7 +156,7 @@ def consistency(lines: DataFrame, sell_prices: DataFrame) -> DataFrame:
                 for number, level in enumerate(LEVELS, start=3)
             },
         ),
-        _measure(stores, {6: _share("n_items < all_items")}),
+        _measure(catalogues(combinations), {6: _share("missing_items > 0")}),
         _measure(
             series_sides(combinations, sell_prices),
             {
@@ -269,6 +263,6 @@ def _measure(
 
 
 def _report(*parts: DataFrame) -> DataFrame:
-    percent = "cast(try_divide(100 * cast(affected as decimal(20, 0)), evaluated) as decimal(12, 2))"
+    percent = "cast(try_divide(100 * cast(affected as decimal(20,0)), evaluated) as decimal(12,2))"
     lines = reduce(DataFrame.union, parts)
     return lines.selectExpr("check_no", "affected", "evaluated", f"{percent} as pct", "detail")

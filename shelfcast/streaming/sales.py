@@ -1,7 +1,7 @@
 """Tables that follow the raw sales while weeks, late rows and corrections stream in.
 
 A correction may come years late, so no state could ever leave a state store. The state is instead
-a stored table of thinned line weeks, of which a micro-batch rewrites only the weeks that it touches.
+a stored table of thinned line weeks, of which a micro-batch rewrites only the weeks it touches.
 The last loaded cell wins whenever it arrives, so neither order nor replays matter.
 """
 

@@ -217,7 +217,8 @@ before_window AS (
 demands AS (
     SELECT *, position - lag(position, 1, 0) OVER in_order AS gap,
            if(row_number() OVER in_order = 1, 1, 0.1) * 0.9 ** (
-               count(*) OVER (PARTITION BY first_day, item_id, store_id) - row_number() OVER in_order
+               count(*) OVER (PARTITION BY first_day, item_id, store_id)
+               - row_number() OVER in_order
            ) AS weight
     FROM (
         SELECT *, row_number() OVER (PARTITION BY first_day, item_id, store_id ORDER BY d_num)

@@ -25,8 +25,8 @@ SERIES = [
 
 # Column names that look like days, but aren't day names or aren't those of an observed day.
 ODD_NAMES = [
-    *("D_TOTAL", "d_12_adj", "d_1_2", "d_", "d_5 ", " d_5", "d_5\n", "d_+5", "d_5.0", "d_５", "d_1,d_2"),
-    *("d_007", "D_0", "d_1942", "d_1970", "d_10000", "d_99999999999999999999", "", None),
+    *("D_TOTAL", "d_12_adj", "d_1_2", "d_", "d_5 ", " d_5", "d_5\n", "d_+5", "d_5.0", "d_５"),
+    *("d_1,d_2", "d_007", "D_0", "d_1942", "d_1970", "d_10000", "d_99999999999999999999", "", None),
 ]
 
 ODD_CODES = [
@@ -87,7 +87,8 @@ def _sales(dice: random.Random) -> list[dict]:
     rows += [line(277, {"D_1942": 1}, "FOODS_9_999", "CA_9"), line(5, {"D_36": -1}, "FOODS_9_998")]
     rows += [line(4, {"D_29": 3, "d_1950": 0}, **codes) for codes in ODD_CODES for _ in range(2)]
     rows += [line(4, {"d_1970": 1}, state_id="OR")]
-    times = {0: datetime(2021, 6, 11, 23, 59, 59, 500), 6: datetime(2022, 1, 1), 7: datetime(2022, 1, 1)}
+    times = {0: datetime(2021, 6, 11, 23, 59, 59, 500)}
+    times |= dict.fromkeys((6, 7), datetime(2022, 1, 1))
     for row in rows:
         row["_loaded_at"] = times.get(row["week_idx"], row["_loaded_at"])
         if row["week_idx"] == 100:
@@ -147,9 +148,10 @@ def _load_log(dice: random.Random, sales: list[dict]) -> list[dict]:
     ]
     later = datetime(2026, 11, 1)
     changes = [{}, {"rows_loaded": 1}, {"source_file": None}, {"flow_id": "manual"}]
-    changes += [{"batch_id": "zzz"}, {"batch_id": "aaa"}, {"loaded_at": later}, {"status": "FAILED"}]
+    changes += [{"batch_id": "zzz"}, {"batch_id": "aaa"}, {"loaded_at": later}]
+    changes += [{"status": "FAILED"}, {"table_name": "CALENDAR"}]
     changes += [{"status": "FAILED", "loaded_at": later}, {"status": "success", "loaded_at": later}]
-    changes += [{"week_idx": None}, {"week_idx": 400, "status": "FAILED"}, {"table_name": "CALENDAR"}]
+    changes += [{"week_idx": None}, {"week_idx": 400, "status": "FAILED"}]
     return rows + [row | change for change in changes for row in dice.sample(rows, 3)]
 
 
@@ -190,7 +192,7 @@ def _forecasts(dice: random.Random) -> list[dict]:
 def _deliveries() -> list[dict]:
     names, codes = ",".join(CODES), ",".join(made_up.codes().values())
     return [
-        *delivery("gap", 143, 1, f"{names},d_1002,d_1003", f"{codes},1,2", f"{codes},1,2", codes, ""),
+        *delivery("gap", 143, 1, f"{names},d_1002,d_1003", *[f"{codes},1,2"] * 2, codes, ""),
         *delivery(
             "gap",
             143,

@@ -30,7 +30,8 @@ def wrmsse(scored: pd.DataFrame, column: str) -> float:
 
 def test_the_model_beats_the_baselines_on_the_holdout_and_reports_so(spark, sample_folder):
     holdout = """
-        SELECT item_id, store_id, d_num, units, mean28, seasonal_naive, scale, b.weight::DOUBLE AS weight
+        SELECT item_id, store_id, d_num, units, mean28, seasonal_naive, scale,
+               b.weight::DOUBLE AS weight
         FROM baselines b JOIN open_rows USING (item_id, store_id, d_num)
         LEFT JOIN scales USING (first_day, item_id, store_id) WHERE first_day = 1914"""
     predicted = queries.demand_model_holdout(spark, sample_folder).toArrow().to_pandas()
@@ -40,7 +41,8 @@ def test_the_model_beats_the_baselines_on_the_holdout_and_reports_so(spark, samp
     assert wrmsse(scored, "forecast") < wrmsse(scored, "mean28") < wrmsse(scored, "seasonal_naive")
     assert abs(bias) < 0.1
 
-    card = {row.method: row for row in queries.demand_model_scorecard(spark, sample_folder).collect()}
+    scores = queries.demand_model_scorecard(spark, sample_folder).collect()
+    card = {row.method: row for row in scores}
     own, rival = ((scored[name] - scored["units"]).abs().sum() for name in ("forecast", "mean28"))
     assert card[model.NAME].wrmsse == pytest.approx(wrmsse(scored, "forecast"))
     assert card[model.NAME].bias == pytest.approx(bias)
@@ -63,7 +65,8 @@ def test_every_series_that_was_open_gets_all_its_days(request, spark, folder):
     expected = """
         SELECT item_id, store_id, origin + unnest(range(28)) AS d_num
         FROM (SELECT DISTINCT item_id, store_id, origin
-              FROM (SELECT *, unnest([1914, 1942]) AS origin FROM open_rows) WHERE d_num < origin)"""
+              FROM (SELECT *, unnest([1914, 1942]) AS origin FROM open_rows)
+              WHERE d_num < origin)"""
     rows = forecasts(data.series, data.days, HOLDOUT_START, HORIZON_START).collect()
     assert sorted(row[:3] for row in rows) == sorted(
         tuple(row.values()) for row in ask(data.folder, expected)
@@ -74,8 +77,9 @@ def test_every_series_that_was_open_gets_all_its_days(request, spark, folder):
 def test_units_from_the_origin_on_change_nothing_even_beside_later_refits(spark, odd_folder):
     data, origin = RetailData(spark, odd_folder), HOLDOUT_START - 28
     inflated = F.transform("open_units", lambda n, at: F.when(at + 1 < origin, n).otherwise(n + 50))
-    changed = forecasts(data.series.withColumn("open_units", inflated), data.days, origin, HORIZON_START)
-    assert_same(changed.where(f"d_num < {HOLDOUT_START}"), forecasts(data.series, data.days, origin))
+    series = data.series.withColumn("open_units", inflated)
+    changed = forecasts(series, data.days, origin, HORIZON_START).where(f"d_num < {HOLDOUT_START}")
+    assert_same(changed, forecasts(data.series, data.days, origin))
 
 
 def test_the_model_learns_a_weekly_pattern(spark, tmp_path):

@@ -133,6 +133,7 @@ def test_whole_numbers_are_digits_that_fit_in_64_bits(evaluate):
 
 def test_digamma_matches_known_values(evaluate):
     euler = 0.5772156649015329
-    known = {0.5: -euler - 2 * math.log(2), 1.0: -euler, 1000.0: sum(1 / n for n in range(1, 1000)) - euler}
+    harmonic = sum(1 / n for n in range(1, 1000))
+    known = {0.5: -euler - 2 * math.log(2), 1.0: -euler, 1000.0: harmonic - euler}
     found = evaluate(digamma(F.col("x")), "x double", [(x,) for x in known])
     assert found == pytest.approx(list(known.values()), abs=1e-10)

@@ -66,7 +66,8 @@ def test_running_totals_continue_across_partitions_even_within_ties(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = session.range(3000).withColumn("amount", F.expr("if(id % 3 = 0, id, 7)"))
-    totals = with_running_totals(rows, [F.desc("amount"), "id"], rank=F.lit(1), so_far=F.col("amount"))
+    order = [F.desc("amount"), "id"]
+    totals = with_running_totals(rows, order, rank=F.lit(1), so_far=F.col("amount"))
     expected, so_far = [], 0
     for rank, row in enumerate(sorted(rows.collect(), key=lambda r: (-r.amount, r.id)), start=1):
         so_far += row.amount

@@ -56,7 +56,8 @@ def test_a_stopped_backfill_ends_like_an_unbroken_one(spark, warehouse, odd_fold
         SELECT batch_id, week_idx, status, if(status = 'SUCCESS', n_lines, 0),
                if(batch_id IN (SELECT batch_id FROM standing_batches), n_lines, 0) FROM batches"""
     account = ingest.batch_account(warehouse).collect()
-    assert {row[:5] for row in account} == {tuple(row.values()) for row in ask(odd_folder, expected)}
+    unbroken = {tuple(row.values()) for row in ask(odd_folder, expected)}
+    assert {row[:5] for row in account} == unbroken
     assert all((row.status == "FAILED") == bool(row.error_message) for row in account)
     assert reconcile(warehouse.read("sales_raw"), warehouse.read("load_log")).isEmpty()
 
@@ -144,8 +145,10 @@ def test_a_full_refresh_binds_by_name_and_replaces_the_table(warehouse, refresh)
         store_closures="date,store_id\n2012-06-19,TX_1\n",
     )
     rows = warehouse.read("sell_prices").collect()
-    assert [row[:4] for row in rows] == [(" CA_1 ", ' a,"b"\n\\', None, Decimal("1.50")), (None,) * 4]
-    assert all(row["_batch_id"] == batch and "sell_prices.csv" in row["_source_file"] for row in rows)
+    filled, empty = (" CA_1 ", ' a,"b"\n\\', None, Decimal("1.50")), (None,) * 4
+    assert [row[:4] for row in rows] == [filled, empty]
+    assert all(row["_batch_id"] == batch for row in rows)
+    assert all("sell_prices.csv" in row["_source_file"] for row in rows)
     assert warehouse.read("store_closures").collect() == [("TX_1", date(2012, 6, 19), None, None)]
     entries = warehouse.read("load_log").where(f"batch_id = '{batch}' and status = 'SUCCESS'")
     logged = dict(entries.select("table_name", "rows_loaded").collect())
@@ -161,7 +164,7 @@ def test_a_full_refresh_binds_by_name_and_replaces_the_table(warehouse, refresh)
     ],
     ids=["third decimal", "too large", "bare year"],
 )
-def test_a_value_that_does_not_fit_leaves_the_old_table(warehouse, refresh, table, column, good, bad):
+def test_a_misfit_value_leaves_the_old_table(warehouse, refresh, table, column, good, bad):
     refresh(**{table: f"{column}\n{good}\n"})
     with pytest.raises(LoadFailure, match=column):
         refresh(**{table: f"{column}\n{good}\n{good}\n{bad}\n"})

@@ -32,7 +32,10 @@ def test_work_on_histories_takes_one_shuffle(plan_of, query):
 
 @pytest.mark.parametrize(
     "query",
-    ["causal_history", "stockout_flags", "impute_stockout_days", "nb_dispersion_fit", "baseline_croston_sba"],
+    [
+        *("causal_history", "stockout_flags", "stockout_summary", "impute_stockout_days"),
+        *("nb_dispersion_fit", "baseline_croston_sba"),
+    ],
 )
 def test_work_on_open_days_shuffles_sales_prices_and_closures_once_each(plan_of, query):
     assert shuffles(plan_of(query)) == ["item_id, store_id", "item_id, store_id", "store_id"]

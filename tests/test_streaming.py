@@ -86,7 +86,8 @@ def test_a_late_sale_ends_the_run_of_its_series_only(spark, warehouse, tmp_path)
         sales_raw=[row for s in stores for row in made_up.history([2] * 28 + [0] * 14, store=s)],
         sell_prices=[row for s in stores for row in made_up.prices(range(1), store=s)],
     )
-    writer = open_runs(stream_table(spark, folder, "sales_raw"), warehouse, RetailData(spark, folder))
+    stream = stream_table(spark, folder, "sales_raw")
+    writer = open_runs(stream, warehouse, RetailData(spark, folder))
     catch_up(writer)
     assert warehouse.read(sales.OPEN_RUNS).where("is_suspected_stockout").count() == 2
 
