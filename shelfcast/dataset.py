@@ -3,8 +3,9 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.domain import SERIES
+from shelfcast.domain import SERIES, WINDOW_DAYS
 from shelfcast.operators import calendar, cells, history, prices
 from shelfcast.operators.weeks import thin_hot_series, weeks_of_lines
 from shelfcast.sources.tables import is_small_file, read_table
@@ -79,7 +80,20 @@ class RetailData:
     @cached_property
     def series(self) -> DataFrame:
         """The priced histories with `open_units`, the days on which a sale was possible."""
-        return history.with_open_units(history.with_closures(self.priced, self["store_closures"]))
+        return self._opened(self.priced)
+
+    @cached_property
+    def scored_series(self) -> DataFrame:
+        """`series` from one window before the earliest submitted forecast on.
+
+        Most scores need no more than that, and the years before it then skip the shuffle.
+        """
+        (earliest,) = self["submitted_forecasts"].agg(F.min("first_day")).first()
+        recent = self.weeks.where(F.col("week") >= ((earliest or 0) - WINDOW_DAYS - 1) // 7)
+        return self._opened(prices.with_prices(history.histories(recent), self.prices))
+
+    def _opened(self, priced: DataFrame) -> DataFrame:
+        return history.with_open_units(history.with_closures(priced, self["store_closures"]))
 
     def _is_small_file(self, table: str) -> bool:
         return table not in self._published and is_small_file(self.spark, self.folder, table)

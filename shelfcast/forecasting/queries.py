@@ -97,7 +97,8 @@ def skill_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def wrmsse_sku(spark: SparkSession, folder: str) -> DataFrame:
     """Submitted forecasts scored by revenue-weighted root mean squared scaled error."""
-    return accuracy.wrmsse(_submitted(spark, folder, **accuracy.wrmsse_features()))
+    data, features = RetailData(spark, folder), accuracy.wrmsse_features()
+    return accuracy.wrmsse(windows.submitted_windows(data.submissions, data.series, **features))
 
 
 def censoring_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +157,7 @@ def _baseline(spark: SparkSession, folder: str, *methods: str) -> DataFrame:
 
 def _submitted(spark: SparkSession, folder: str, *keep: str, **features: Column) -> DataFrame:
     data = RetailData(spark, folder)
-    return windows.submitted_windows(data.submissions, data.series, *keep, **features)
+    return windows.submitted_windows(data.submissions, data.scored_series, *keep, **features)
 
 
 def _holdout(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

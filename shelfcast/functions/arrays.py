@@ -15,15 +15,16 @@ def dense(pieces: str) -> Column:
     `pieces` is SQL for an array of such structs, by rising offset and all equally long. Pieces
     either don't overlap or share their offset, and then the last non-null value counts.
     """
-    gap = "piece.offset - coalesce(get(pieces, index - 1).offset + size(piece.values), 0)"
-    merged = """
-        if(get(pieces, index + 1).offset = piece.offset,
-           aggregate(filter(pieces, other -> other.offset = piece.offset), piece.values,
-                     (below, above) -> zip_with(above.values, below, (a, b) -> coalesce(a, b))),
-           piece.values)"""
-    # Of the pieces that share an offset, all but the first have a negative gap.
-    placed = f"if({gap} < 0, array(), array(array_repeat(null, {gap}), {merged}))"
-    laid_out = f"flatten(flatten(transform(pieces, (piece, index) -> {placed})))"
+    # A stack is the pieces from `first` to `last` that share an offset, and is nearly always one.
+    is_new = "not get(pieces, index - 1).offset <=> pieces[index].offset"
+    firsts = f"filter(transform(pieces, (piece, index) -> index), index -> {is_new})"
+    last = "coalesce(get(firsts, stack + 1), size(pieces)) - 1"
+    overlay = "(below, index) -> zip_with(pieces[index].values, below, (a, b) -> coalesce(a, b))"
+    own = "pieces[first].values"
+    merged = f"if(first = {last}, {own}, aggregate(sequence(first + 1, {last}), {own}, {overlay}))"
+    gap = f"pieces[first].offset - coalesce(get(pieces, first - 1).offset + size({own}), 0)"
+    parts = f"transform(firsts, (first, stack) -> array(array_repeat(null, {gap}), {merged}))"
+    laid_out = using_sql("firsts", firsts, f"flatten(flatten({parts}))")
     return F.expr(using_sql("pieces", pieces, laid_out))
 
 

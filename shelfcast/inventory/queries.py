@@ -30,7 +30,7 @@ def intermittency_class(spark: SparkSession, folder: str) -> DataFrame:
 def safety_stock_rop(spark: SparkSession, folder: str) -> DataFrame:
     """Safety stock and reorder point per series, from each submitted model's past errors."""
     data = RetailData(spark, folder)
-    series = with_price_on(data.series, HORIZON_START)
+    series = with_price_on(data.scored_series, HORIZON_START)
     return safety_stock.reorder_points(submitted_windows(data.submissions, series, "price"))
 
 
@@ -45,13 +45,14 @@ def safety_stock_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 def approx_error_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of the weekly errors of whole stores and of the chain."""
     data = RetailData(spark, folder)
-    return safety_stock.sketched_store_stock(submitted_windows(data.submissions, data.series))
+    windows = submitted_windows(data.submissions, data.scored_series)
+    return safety_stock.sketched_store_stock(windows)
 
 
 def service_level_achieved(spark: SparkSession, folder: str) -> DataFrame:
     """Window by window, how often lead-time sales stayed within the reorder point."""
     data = RetailData(spark, folder)
-    return safety_stock.rolling_service(submitted_windows(data.submissions, data.series))
+    return safety_stock.rolling_service(submitted_windows(data.submissions, data.scored_series))
 
 
 def service_curve(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfcast.functions.binding import once, using
 from shelfcast.functions.numbers import percentile_rank, ratio, sum_or_zero
 from shelfcast.operators.ordering import with_running_totals
 from shelfcast.operators.prices import price_on
-from shelfcast.session import materialize
+from shelfcast.session import materialize, splittable
 
 LEAD_DAYS = (3, 7, 14)
 BASE_LEAD_DAYS = 7
@@ -88,7 +88,7 @@ def pooled_stock(windows: DataFrame, *segment: str) -> DataFrame:
     )
     rank = F.col("start") + percentile_rank(F.col("n_blocks"), F.col("service_pct"))
     return (
-        ranked.join(groups, group)
+        ranked.join(splittable(groups), group)
         .withColumn("service_pct", F.explode(F.lit(list(SERVICE_PERCENTS))))
         .where(rank.between(F.col("so_far") - F.col("n") + 1, F.col("so_far")))
         .select(

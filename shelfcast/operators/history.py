@@ -13,6 +13,7 @@ from shelfcast.functions.arrays import blank, dense
 from shelfcast.functions.binding import once
 from shelfcast.functions.codes import parent_codes
 from shelfcast.functions.days import day_of
+from shelfcast.session import splittable
 
 
 def histories(weeks: DataFrame, *trace: str) -> DataFrame:
@@ -44,7 +45,7 @@ def with_closures(series: DataFrame, closures: DataFrame) -> DataFrame:
         .groupBy("store_id")
         .agg(F.collect_set("day").alias("closed_days"))
     )
-    joined = series.join(per_store, "store_id", "left")
+    joined = series.join(splittable(per_store), "store_id", "left")
     return joined.withColumn("closed_days", F.coalesce("closed_days", F.array()))
 
 

@@ -79,6 +79,15 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     return rows.hint("broadcast" if (size or 0) <= limit else "merge")
 
 
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """An aggregate as a join side whose hot keys adaptive execution can split.
+
+    It splits a skewed join only if both sides come straight from a shuffle, which the output of an
+    aggregate on the join keys doesn't. A side that proves small is still broadcast.
+    """
+    return aggregated.hint("rebalance")
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

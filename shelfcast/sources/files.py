@@ -5,6 +5,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and full path, which means the same from any working folder."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it doesn't exist."""
     system, path = _locate(spark, folder)

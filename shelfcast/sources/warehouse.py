@@ -57,7 +57,7 @@ class Tables:
 
     def adopt(self, table: str, path: str, schema: str) -> None:
         """Use existing Parquet data as a table, without copying it and without ever changing it."""
-        part = {"path": path, "weeks": None, "replaced": []}
+        part = {"path": files.absolute(self.spark, path), "weeks": None, "replaced": []}
         self._set(table, StructType.fromDDL(schema), [part])
 
     def replace(self, table: str, rows: DataFrame) -> None:
@@ -96,7 +96,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = files.absolute(spark, root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":

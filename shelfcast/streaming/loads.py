@@ -80,8 +80,7 @@ def _standing_batches(lines: DataFrame) -> DataFrame:
         .groupBy("week_idx", "arrived_at", "batch_id")
         .agg(F.expr("bool_and(has_header) as is_readable"))
         .where("is_readable")
-        .join(deliveries.batch_errors(lines), "batch_id", "left")
-        .where("error_message is null")
+        .join(deliveries.batch_errors(lines), "batch_id", "left_anti")
         .groupBy("week_idx")
         .agg(F.expr("max(struct(arrived_at, batch_id)).batch_id as batch_id"))
         .select("batch_id")

@@ -70,13 +70,13 @@ def follow_open_runs(
 
 def _absorb(tables: Tables, state: str, batch: DataFrame) -> list[int]:
     """Merge a micro-batch into the stored line weeks, and return the weeks that it touches."""
-    # A micro-batch is often one file, which one task would otherwise have to sort alone.
-    rows = materialize(weeks_of_lines(batch).hint("rebalance", *SERIES))
+    rows = materialize(thin(weeks_of_lines(batch)))
     weeks = [week for (week,) in rows.select("week").distinct().collect()]
     if weeks:
         if state in tables:
-            rows = rows.unionByName(_stored_weeks(tables, state).where(F.col("week").isin(weeks)))
-        tables.replace_weeks(state, thin(rows).withColumnRenamed("week", "week_idx"), weeks)
+            stored = _stored_weeks(tables, state).where(F.col("week").isin(weeks))
+            rows = thin(rows.unionByName(stored))
+        tables.replace_weeks(state, rows.withColumnRenamed("week", "week_idx"), weeks)
     return weeks
 
 

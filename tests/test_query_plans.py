@@ -6,6 +6,7 @@ import pytest
 
 from shelfcast import RetailData
 from shelfcast.catalog import all_queries
+from shelfcast.operators.history import with_closures
 from shelfcast.operators.weeks import weeks_of_lines
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas", "InArrow")
@@ -69,3 +70,16 @@ def test_the_code_that_reads_the_cells_is_short_enough_to_be_compiled(spark, odd
     weeks_of_lines(RetailData(spark, odd_folder).lines).explain("codegen")
     (size,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert int(size) < 6000
+
+
+def test_a_store_with_most_series_is_split_when_closures_cannot_be_broadcast(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    series = session.range(0, 9000, 1, 4).selectExpr("id", "string(if(id % 3 = 0, id, 0)) store_id")
+    closures = session.range(50).selectExpr("string(id) store_id", "date '2012-01-01' date")
+    joined = with_closures(series, closures)
+    assert len(joined.collect()) == 9000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

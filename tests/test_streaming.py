@@ -1,7 +1,6 @@
 """A stream gives the batch answer in any order and split, also across a stop and a replay."""
 
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -75,7 +74,7 @@ def test_shuffled_input_with_a_crash_in_between(
         patch.setattr(files, "create_text", crash_after_the_second_batch)
         catch_up(writer)
     catch_up(writer)
-    assert len(list(Path(warehouse.root).glob("_versions/*.json"))) == 5
+    assert len(list(tmp_path.glob("warehouse/_versions/*.json"))) == 5
     assert_same(result(warehouse), run_sql(odd_folder, statement(query)))
 
 
