@@ -95,7 +95,7 @@ def median(values: Column | str) -> Column:
 
     def middle(ordered: Column) -> Column:
         count = F.size(ordered)
-        return (F.get(ordered, idiv(count - 1, 2)) + F.get(ordered, idiv(count, 2))) / 2
+        return F.get(ordered, idiv(count - 1, 2)) / 2 + F.get(ordered, idiv(count, 2)) / 2
 
     return using(F.sort_array(values), middle)
 

@@ -21,15 +21,10 @@ def day_number(name: Column) -> Column:
     return F.substr(name, F.lit(3)).try_cast("int")
 
 
-def named_day_sql(name: str) -> str:
-    """SQL for N if `name` is written exactly like a calendar day d_N, in either case; else null."""
-    is_exact = rf"{name} rlike r'^[dD]_[1-9][0-9]?[0-9]?[0-9]?\z'"
-    return f"if({is_exact}, try_cast(substr({name}, 3) as int), null)"
-
-
 def is_observed_day_sql(name: str) -> str:
-    """SQL for whether `name` is exactly that of an observed day. Never null."""
-    return f"({named_day_sql(name)} <= {LAST_DAY}) is true"
+    """SQL for whether `name` is, in either case, exactly that of an observed day. Never null."""
+    is_exact = rf"{name} rlike r'^[dD]_[1-9][0-9]{{0,8}}\z'"
+    return f"({is_exact} and try_cast(substr({name}, 3) as int) <= {LAST_DAY}) is true"
 
 
 def week_of(day: Column) -> Column:

@@ -10,6 +10,9 @@ from shelfcast.functions.numbers import count_repeated
 
 LINEAGE = ("week_idx", "_source_file", "_source_row", "_batch_id", "_loaded_at")
 
+# Whether a `cell` can be a day's sales.
+IS_USABLE = f"cell.units >= 0 and {is_observed_day_sql('cell.name')}"
+
 
 def is_day_cell(cell: Column) -> Column:
     """Whether a cell is filled and named like a day, as opposed to D_TOTAL or a note."""
@@ -33,8 +36,7 @@ def lines_with_days(lines: DataFrame) -> DataFrame:
 
 def usable_lines(lines: DataFrame) -> DataFrame:
     """The sound lines with a cell that has no defect. Their series are those with daily sales."""
-    usable = f"cell.units >= 0 and {is_observed_day_sql('cell.name')}"
-    return lines.where(is_sound() & F.expr(f"exists(cells, cell -> {usable})"))
+    return lines.where(is_sound() & F.expr(f"exists(cells, cell -> {IS_USABLE})"))
 
 
 def day_stem() -> Column:

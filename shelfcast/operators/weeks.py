@@ -4,12 +4,14 @@ A line week has a series, a `week`, the `line` that it came from, and the seven
 with null where the line has no usable cell. Several may cover the same day; the last loaded counts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import LAST_DAY, LOAD_ORDER, SERIES
+from shelfcast.functions.binding import using_sql
 from shelfcast.functions.codes import has_series, is_sound
-from shelfcast.functions.days import day_number, named_day_sql, week_of
+from shelfcast.functions.days import day_number, week_of
+from shelfcast.operators.cells import IS_USABLE
 
 # A series has one line per week. With more lines than this it is hot, and is thinned first.
 HOT_SERIES_LINES = 20_000
@@ -21,27 +23,19 @@ _LINE = (*LOAD_ORDER, "week_idx")
 def weeks_of_lines(lines: DataFrame) -> DataFrame:
     """The sound wide lines as line weeks: usually one each, more if they bring other weeks' days.
 
-    Cells are read seven at a time by unrolled expressions. Those are compiled, whereas a lambda
-    over the array is interpreted and would triple the cost of the largest scan in the library. The
-    JVM compiles no method over 8,000 bytes, so keep them short; a test watches their size.
+    Most lines have exactly their week's columns, in order. One comparison recognises them, and
+    their units are taken as they are. Only the other lines are taken apart cell by cell.
     """
-    line = f"struct({', '.join(_LINE)}) as line"
-    firsts = F.when(is_sound(), F.expr("sequence(0, greatest(size(names) - 1, 0), 7)"))
-    number = f"if(get(units, first + {{i}}) >= 0, {named_day_sql('name_{i}')}, null)"
-    days = _seven(f"if(number_{{i}} <= {LAST_DAY}, number_{{i}} - 1, null)")
-    weeks = _seven("int(days[{i}] div 7)")
-    units = _seven("get(units, int(array_position(days, 7 * week + {i})) - 1)")
-    return (
-        lines.where(has_series())
-        .selectExpr("*", line, "cells.name as names", "cells.units")
-        .withColumn("first", F.explode(firsts))
-        .selectExpr("*", *(f"get(names, first + {i}) as name_{i}" for i in range(7)))
-        .selectExpr("*", *(f"{number.format(i=i)} as number_{i}" for i in range(7)))
-        .selectExpr(*SERIES, "line", "slice(units, first + 1, 7) as units", f"{days} as days")
-        .selectExpr("*", f"explode(array_distinct({weeks})) as week")
-        .where("week is not null")
-        .selectExpr(*SERIES, "week", "line", f"{units} as units")
+    irregular = F.when(~is_sound(), F.array()).when(_is_regular(), None).otherwise(F.col("cells"))
+    sorted_out = lines.where(has_series()).select(
+        *SERIES,
+        F.struct(*_LINE).alias("line"),
+        F.col("cells.units").alias("values"),
+        irregular.alias("irregular"),
     )
+    as_they_are = "array(struct(int(line.week_idx) as week, values as units))"
+    weeks = f"inline(if(irregular is null, {as_they_are}, {_weeks_by_name()}))"
+    return sorted_out.selectExpr("*", weeks).select(*SERIES, "week", "line", "units")
 
 
 def weeks_of_cells(cells: DataFrame) -> DataFrame:
@@ -83,5 +77,22 @@ def thin_hot_series(weeks: DataFrame, lines: DataFrame, limit: int = HOT_SERIES_
     return weeks.where(~is_hot).union(thin(weeks.where(is_hot)))
 
 
+def _is_regular() -> Column:
+    expected = _seven("'d_' || (7 * week_idx + {i} + 1)")
+    return F.expr(f"""
+        size(cells) = 7 and week_idx >= 0 and 7 * week_idx + 7 <= {LAST_DAY}
+        and array_min(cells.units) >= 0
+        and lower(array_join(cells.name, ',', '')) = array_join({expected}, ',')""")
+
+
+def _weeks_by_name() -> str:
+    """SQL for the weeks of the `irregular` cells, whose units are `values`. Days count from 0."""
+    days = f"transform(irregular, cell -> if({IS_USABLE}, int(substr(cell.name, 3)) - 1, null))"
+    weeks = "array_compact(array_distinct(transform(days, day -> int(day div 7))))"
+    units = _seven("get(values, int(array_position(days, 7 * week + {i})) - 1)")
+    line_weeks = f"transform({weeks}, week -> struct(week as week, {units} as units))"
+    return using_sql("days", days, line_weeks)
+
+
 def _seven(template: str) -> str:
     return f"array({', '.join(template.format(i=i) for i in range(7))})"

@@ -7,6 +7,7 @@ ever deleted. A warehouse has one writer at a time; a second one fails when it p
 """
 
 import json
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -134,6 +135,21 @@ class Warehouse:
                 tables.adopt(name, table_path(folder, name), SCHEMAS[name])
         return self
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and stopped writes, for a retention job to expire.
+
+        A running job's unpublished folders are among them, so ask while none is running.
+        """
+        listing = self.published().listing
+        used = {part["path"] for entry in listing.values() for part in entry["parts"]}
+        folders = (
+            f"{self.root}/{table}/{name}"
+            for table in files.list_names(self.spark, self.root)
+            for name in files.list_names(self.spark, f"{self.root}/{table}")
+            if re.fullmatch("[0-9a-f]{32}", name)
+        )
+        return sorted(set(folders) - used)
+
     def _listing(self, version: int) -> str:
         return f"{self.root}/_versions/{version:08d}.json"
 

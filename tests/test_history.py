@@ -33,6 +33,23 @@ def test_the_last_loaded_usable_cell_wins_day_by_day(spark, tmp_path):
     assert found == {1: 1, 2: 2, 3: 1, 4: 1, 5: 4, 6: 3, 8: 4}
 
 
+def test_lines_that_only_look_regular_are_read_by_name(spark, tmp_path):
+    def week(first, units, **renamed):
+        return {renamed.get(f"D_{d}", f"D_{d}"): n for d, n in enumerate(units, first)}
+
+    lines = [
+        line(0, week(1, [1, 2, -3, 4, 5, 6, 7])),
+        line(1, week(15, [1] * 7)),
+        line(3, week(22, [2] * 6, D_27="D_27,D_28")),
+        line(4, week(29, [None] * 7), store="CA_2"),
+        line(277, week(1940, [3] * 7)),
+    ]
+    data = RetailData(spark, made_up.write_folder(tmp_path, sales_raw=lines))
+    days = sorted(row.d_num for row in daily_rows(data.histories).collect())
+    assert days == [1, 2, 4, 5, 6, 7, *range(15, 27), 1940, 1941]
+    assert data.histories.count() == 1
+
+
 def test_wide_lines_and_stored_long_cells_give_the_same_days(spark, odd_folder):
     lines = RetailData(spark, odd_folder).lines
     assert_same(days_of(weeks_of_cells(judged_cells(lines))), days_of(weeks_of_lines(lines)))

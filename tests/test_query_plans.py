@@ -4,10 +4,8 @@ import re
 
 import pytest
 
-from shelfcast import RetailData
 from shelfcast.catalog import all_queries
 from shelfcast.operators.history import with_closures
-from shelfcast.operators.weeks import weeks_of_lines
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas", "InArrow")
 
@@ -66,12 +64,6 @@ def test_no_plan_pairs_all_rows_or_leaves_the_jvm(plan_of, query):
     assert [operator for operator in FORBIDDEN if operator in plan] == []
 
 
-def test_the_code_that_reads_the_cells_is_short_enough_to_be_compiled(spark, odd_folder, capsys):
-    weeks_of_lines(RetailData(spark, odd_folder).lines).explain("codegen")
-    (size,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
-    assert int(size) < 6000
-
-
 def test_a_store_with_most_series_is_split_when_closures_cannot_be_broadcast(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

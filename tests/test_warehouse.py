@@ -40,6 +40,8 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, warehouse
     before = warehouse.write("t", weeks(spark, w0="old"))
     warehouse.write("t", weeks(spark, w0="new"))
     assert (before.first().value, warehouse.read("t").first().value) == ("old", "new")
+    (unused,) = warehouse.unused_folders()
+    assert spark.read.parquet(unused).first().value == "old"
 
 
 def test_the_slower_of_two_writers_fails(spark, warehouse):
