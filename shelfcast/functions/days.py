@@ -21,10 +21,10 @@ def day_number(name: Column) -> Column:
     return F.substr(name, F.lit(3)).try_cast("int")
 
 
-def is_observed_day_sql(name: str) -> str:
-    """SQL for whether `name` is, in either case, exactly that of an observed day. Never null."""
-    is_exact = rf"{name} rlike r'^[dD]_[1-9][0-9]{{0,8}}\z'"
-    return f"({is_exact} and try_cast(substr({name}, 3) as int) <= {LAST_DAY}) is true"
+def is_observed_day(name: Column) -> Column:
+    """Whether a column name is, in either case, exactly that of an observed day. Never null."""
+    is_exact = name.rlike(r"^[dD]_[1-9][0-9]{0,8}\z")
+    return F.coalesce(is_exact & (day_number(name) <= LAST_DAY), F.lit(False))
 
 
 def week_of(day: Column) -> Column:

@@ -5,14 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.domain import CODES, SERIES
 from shelfcast.functions.codes import is_sound
-from shelfcast.functions.days import is_day_name, is_observed_day_sql
+from shelfcast.functions.days import is_day_name, is_observed_day
 from shelfcast.functions.numbers import count_repeated
 
 LINEAGE = ("week_idx", "_source_file", "_source_row", "_batch_id", "_loaded_at")
 
-# Whether a `cell` can be a day's sales.
-IS_USABLE = f"cell.units >= 0 and {is_observed_day_sql('cell.name')}"
-
 
 def is_day_cell(cell: Column) -> Column:
     """Whether a cell is filled and named like a day, as opposed to D_TOTAL or a note."""
@@ -21,11 +18,11 @@ def is_day_cell(cell: Column) -> Column:
 
 def day_cells(lines: DataFrame, *keep: str) -> DataFrame:
     """Wide to long: one row per day cell. Repeats, negative units and bad codes all stay."""
-    cell = F.col("cell")
+    lowered = F.expr("replace(cell.name, 'D', 'd') as d")
     return (
         lines.select(*CODES, *LINEAGE, *keep, F.explode("cells").alias("cell"))
-        .where(is_day_cell(cell))
-        .select(*CODES, F.lower(cell["name"]).alias("d"), "cell.units", *LINEAGE, *keep)
+        .where(is_day_cell(F.col("cell")))
+        .select(*CODES, lowered, "cell.units", *LINEAGE, *keep)
     )
 
 
@@ -36,7 +33,8 @@ def lines_with_days(lines: DataFrame) -> DataFrame:
 
 def usable_lines(lines: DataFrame) -> DataFrame:
     """The sound lines with a cell that has no defect. Their series are those with daily sales."""
-    return lines.where(is_sound() & F.expr(f"exists(cells, cell -> {IS_USABLE})"))
+    usable = F.exists("cells", lambda cell: (cell["units"] >= 0) & is_observed_day(cell["name"]))
+    return lines.where(is_sound() & usable)
 
 
 def day_stem() -> Column:
@@ -60,7 +58,7 @@ def judged_cells(lines: DataFrame) -> DataFrame:
     cells = day_cells(lines.withColumn("is_sound", is_sound()), "is_sound")
     defect = (
         F.when(~F.col("is_sound"), "bad_codes")
-        .when(~F.expr(is_observed_day_sql("d")), "unknown_day")
+        .when(~is_observed_day(F.col("d")), "unknown_day")
         .when(F.col("units") < 0, "negative")
     )
     return cells.withColumn("defect", defect).drop("is_sound")

@@ -233,15 +233,12 @@ def _gaps_after_sales(series: DataFrame, *keep: str) -> DataFrame:
     Zeros add nothing to a sum and a run is just the distance between two sales, so only selling
     days enter the window. A series that never sold keeps one row, without a run.
     """
-
-    def days_that_are(state: str) -> Column:
-        since_first_sale = "sequence(first_sale, size(open_units))"
-        return F.expr(f"filter({since_first_sale}, day -> open_units[day - 1] is {state})")
-
+    since_first_sale = "sequence(first_sale, size(open_units))"
+    active = f"filter({since_first_sale}, day -> open_units[day - 1] is not null)"
     sales = (
         _with_first_sale(series, *keep)
-        .withColumn("active", once(days_that_are("not null")))
-        .withColumn("skipped", days_that_are("null"))
+        .withColumn("active", once(F.expr(active)))
+        .withColumn("skipped", F.expr(f"array_except({since_first_sale}, active)"))
         .select("*", F.posexplode_outer("active").alias("index", "d_num"))
         .selectExpr(
             *SERIES,
@@ -258,17 +255,18 @@ def _gaps_after_sales(series: DataFrame, *keep: str) -> DataFrame:
     )
     in_order = Window.partitionBy(*SERIES).orderBy("days_before")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    long_ago = in_order.rangeBetween(Window.unboundedPreceding, -RATE_DAYS)
     summed = sales.withColumns(
         {
             "total": F.sum("units").over(so_far),
             "squares": F.sum(square("units")).over(so_far),
-            "recent": F.sum("units").over(in_order.rangeBetween(1 - RATE_DAYS, 0)),
+            "expired": F.sum("units").over(long_ago),
             "next_sale": F.lead("days_before").over(in_order),
             "end_day": F.lead("previous_day").over(in_order),
         }
     )
     moments = [F.col(name) for name in ("days_before", "total", "squares")]
-    rate = f"recent / least(days_before, {RATE_DAYS})"
+    rate = f"(total - coalesce(expired, 0)) / least(days_before, {RATE_DAYS})"
     runs = summed.select(
         *SERIES,
         date_of(F.col("next_day")).alias("run_start_date"),

@@ -4,14 +4,13 @@ A line week has a series, a `week`, the `line` that it came from, and the seven
 with null where the line has no usable cell. Several may cover the same day; the last loaded counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.domain import LAST_DAY, LOAD_ORDER, SERIES
-from shelfcast.functions.binding import using_sql
+from shelfcast.domain import LAST_DAY, LAST_WEEK, LOAD_ORDER, SERIES
+from shelfcast.functions.binding import once
 from shelfcast.functions.codes import has_series, is_sound
 from shelfcast.functions.days import day_number, week_of
-from shelfcast.operators.cells import IS_USABLE
 
 # A series has one line per week. With more lines than this it is hot, and is thinned first.
 HOT_SERIES_LINES = 20_000
@@ -23,19 +22,41 @@ _LINE = (*LOAD_ORDER, "week_idx")
 def weeks_of_lines(lines: DataFrame) -> DataFrame:
     """The sound wide lines as line weeks: usually one each, more if they bring other weeks' days.
 
-    Most lines have exactly their week's columns, in order. One comparison recognises them, and
-    their units are taken as they are. Only the other lines are taken apart cell by cell.
+    A line's column names are looked up among the day names, which tells the weeks that it brings,
+    and each week's seven cells are then picked by name. Most lines have just their own week's days
+    in order, and for those the first name is enough.
+
+    This is the largest scan in the library, so it avoids lambdas, which are interpreted.
     """
-    irregular = F.when(~is_sound(), F.array()).when(_is_regular(), None).otherwise(F.col("cells"))
-    sorted_out = lines.where(has_series()).select(
-        *SERIES,
-        F.struct(*_LINE).alias("line"),
-        F.col("cells.units").alias("values"),
-        irregular.alias("irregular"),
+    layouts = _layouts(lines.sparkSession)
+    own = layouts.where(f"week < {LAST_DAY // 7}").withColumnRenamed("week", "week_idx")
+    named = (
+        lines.where(has_series())
+        .join(F.broadcast(own), "week_idx", "left")
+        .select(
+            *SERIES,
+            F.struct(*_LINE).alias("line"),
+            F.col("cells.name").alias("names"),
+            F.col("cells.units").alias("values"),
+            F.expr("(cells.name in (upper, lower) and get(cells, 0).units >= 0) as in_order"),
+            is_sound().alias("is_sound"),
+        )
+    )
+    # A usable cell opens its week, unless the cell before it has. Opening it twice is harmless.
+    looked_up = "if(is_sound, if(in_order, slice(names, 1, 1), names), null)"
+    is_open = "get(values, index - 1) >= 0 and array_contains(either, get(names, index - 1))"
+    weeks = (
+        named.selectExpr("*", f"posexplode({looked_up}) as (index, name)")
+        .join(F.broadcast(layouts.withColumn("name", F.explode("either"))), "name")
+        .where(f"get(values, index) >= 0 and ({is_open}) is not true")
+        # This starts a new generated method. As one, the code is too long for the JVM to compile.
+        .withColumn("week", once(F.col("week")))
     )
-    as_they_are = "array(struct(int(line.week_idx) as week, values as units))"
-    weeks = f"inline(if(irregular is null, {as_they_are}, {_weeks_by_name()}))"
-    return sorted_out.selectExpr("*", weeks).select(*SERIES, "week", "line", "units")
+    by_name = "array_position(names, get(upper, {i})) + array_position(names, get(lower, {i}))"
+    cell = f"get(values, if(in_order, {{i}}, int({by_name}) - 1)) as cell_{{i}}"
+    units = _week_array("if(cell_{i} >= 0, cell_{i}, null)")
+    picked = weeks.selectExpr("*", *_each_day(cell))
+    return picked.selectExpr(*SERIES, "week", "line", f"{units} as units")
 
 
 def weeks_of_cells(cells: DataFrame) -> DataFrame:
@@ -44,7 +65,7 @@ def weeks_of_cells(cells: DataFrame) -> DataFrame:
         cells.where("defect is null")
         .withColumn("day", day_number(F.col("d")))
         .groupBy(*SERIES, week_of(F.col("day")).alias("week"), *_LINE)
-        .agg(F.expr(_seven("max(if((day - 1) % 7 = {i}, units, null))")).alias("units"))
+        .agg(F.expr(_week_array("max(if((day - 1) % 7 = {i}, units, null))")).alias("units"))
         .select(*SERIES, "week", F.struct(*_LINE).alias("line"), "units")
     )
 
@@ -55,7 +76,7 @@ def thin(weeks: DataFrame) -> DataFrame:
     No day changes its winner, and at most 127 rows per series and week remain. Copies are combined
     before the shuffle. Thinned rows can be thinned again together with new ones.
     """
-    filled = F.expr(" + ".join(f"if(units[{day}] is null, 0, {1 << day})" for day in range(7)))
+    filled = F.expr(" + ".join(_each_day("if(get(units, {i}) is null, 0, 1 << {i})")))
     last = F.max(F.struct("line", "units")).alias("last")
     return weeks.groupBy("week", *SERIES, filled).agg(last).select(*SERIES, "week", "last.*")
 
@@ -77,22 +98,18 @@ def thin_hot_series(weeks: DataFrame, lines: DataFrame, limit: int = HOT_SERIES_
     return weeks.where(~is_hot).union(thin(weeks.where(is_hot)))
 
 
-def _is_regular() -> Column:
-    expected = _seven("'d_' || (7 * week_idx + {i} + 1)")
-    return F.expr(f"""
-        size(cells) = 7 and week_idx >= 0 and 7 * week_idx + 7 <= {LAST_DAY}
-        and array_min(cells.units) >= 0
-        and lower(array_join(cells.name, ',', '')) = array_join({expected}, ',')""")
+def _layouts(spark: SparkSession) -> DataFrame:
+    """Per observed `week`, the names of its days in `upper` case, `lower` case and `either`."""
+    day = f"if(7 * id + {{i}} < {LAST_DAY}, 7 * id + {{i}} + 1, null)"
+    upper, lower = (_week_array(f"'{letter}_' || {day}") for letter in "Dd")
+    return spark.range(0, LAST_WEEK + 1, numPartitions=1).selectExpr(
+        "int(id) as week", f"{upper} as upper", f"{lower} as lower", "upper || lower as either"
+    )
 
 
-def _weeks_by_name() -> str:
-    """SQL for the weeks of the `irregular` cells, whose units are `values`. Days count from 0."""
-    days = f"transform(irregular, cell -> if({IS_USABLE}, int(substr(cell.name, 3)) - 1, null))"
-    weeks = "array_compact(array_distinct(transform(days, day -> int(day div 7))))"
-    units = _seven("get(values, int(array_position(days, 7 * week + {i})) - 1)")
-    line_weeks = f"transform({weeks}, week -> struct(week as week, {units} as units))"
-    return using_sql("days", days, line_weeks)
+def _each_day(template: str) -> list[str]:
+    return [template.format(i=i) for i in range(7)]
 
 
-def _seven(template: str) -> str:
-    return f"array({', '.join(template.format(i=i) for i in range(7))})"
+def _week_array(template: str) -> str:
+    return f"array({', '.join(_each_day(template))})"

@@ -90,7 +90,7 @@ def test_percentile_rank_is_exact_where_floating_point_is_not(evaluate, percent)
 def test_only_the_exact_names_are_observed_days(evaluate):
     names = [f"{letter}_{n}" for letter in "dDe" for n in range(2100)] + ODD_NAMES + ["d_5\x7f"]
     known = {f"{letter}_{n}" for letter in "dD" for n in range(1, LAST_DAY + 1)}
-    is_observed = F.expr(days.is_observed_day_sql("name"))
+    is_observed = days.is_observed_day(F.col("name"))
     found = evaluate(is_observed, "name string", [(name,) for name in names])
     assert found == [name in known for name in names]
 

@@ -33,7 +33,7 @@ def test_the_last_loaded_usable_cell_wins_day_by_day(spark, tmp_path):
     assert found == {1: 1, 2: 2, 3: 1, 4: 1, 5: 4, 6: 3, 8: 4}
 
 
-def test_lines_that_only_look_regular_are_read_by_name(spark, tmp_path):
+def test_cells_are_bound_by_name_and_unusable_ones_leave_no_trace(spark, tmp_path):
     def week(first, units, **renamed):
         return {renamed.get(f"D_{d}", f"D_{d}"): n for d, n in enumerate(units, first)}
 

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from shelfcast import RetailData
 from shelfcast.catalog import all_queries
 from shelfcast.operators.history import with_closures
+from shelfcast.operators.weeks import thin, weeks_of_lines
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas", "InArrow")
 
@@ -64,6 +66,16 @@ def test_no_plan_pairs_all_rows_or_leaves_the_jvm(plan_of, query):
     assert [operator for operator in FORBIDDEN if operator in plan] == []
 
 
+def test_the_code_that_reads_cells_stays_under_the_8000_bytes_that_the_jvm_compiles(
+    spark, odd_folder, capsys
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    thin(weeks_of_lines(RetailData(session, odd_folder).lines)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 6000
+
+
 def test_a_store_with_most_series_is_split_when_closures_cannot_be_broadcast(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
