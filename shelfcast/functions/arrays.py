@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast.functions.binding import using, using_sql
+from shelfcast.functions.binding import let, using
 from shelfcast.functions.numbers import idiv, percentile_rank, ratio
 
 
@@ -16,16 +16,17 @@ def dense(pieces: str) -> Column:
     either don't overlap or share their offset, and then the last non-null value counts.
     """
     # A stack is the pieces from `first` to `last` that share an offset, and is nearly always one.
-    is_new = "not get(pieces, index - 1).offset <=> pieces[index].offset"
-    firsts = f"filter(transform(pieces, (piece, index) -> index), index -> {is_new})"
-    last = "coalesce(get(firsts, stack + 1), size(pieces)) - 1"
-    overlay = "(below, index) -> zip_with(pieces[index].values, below, (a, b) -> coalesce(a, b))"
-    own = "pieces[first].values"
-    merged = f"if(first = {last}, {own}, aggregate(sequence(first + 1, {last}), {own}, {overlay}))"
-    gap = f"pieces[first].offset - coalesce(get(pieces, first - 1).offset + size({own}), 0)"
-    parts = f"transform(firsts, (first, stack) -> array(array_repeat(null, {gap}), {merged}))"
-    laid_out = using_sql("firsts", firsts, f"flatten(flatten({parts}))")
-    return F.expr(using_sql("pieces", pieces, laid_out))
+    firsts = "filter(transform(offsets, (_, i) -> i), i -> not get(offsets, i - 1) <=> offsets[i])"
+    last = "coalesce(get(firsts, stack + 1), size(offsets)) - 1"
+    overlay = "(below, i) -> zip_with(values[i], below, (new, old) -> coalesce(new, old))"
+    stacked = f"aggregate(sequence(first + 1, {last}), values[first], {overlay})"
+    merged = f"if(first = {last}, values[first], {stacked})"
+    gap = "offsets[first] - coalesce(get(offsets, first - 1) + size(values[first]), 0)"
+    placed = f"if({gap} = 0, {merged}, array_repeat(null, {gap}) || {merged})"
+    laid_out = f"flatten(transform(firsts, (first, stack) -> {placed}))"
+    return F.expr(
+        let(laid_out, pieces=pieces, offsets="pieces.offset", values="pieces.values", firsts=firsts)
+    )
 
 
 def collect_dense(index: str, value: str) -> Column:
@@ -42,9 +43,9 @@ def blank(values: str, first_day: str, days: str) -> Column:
     stops = f"array_append(sort_array({inside}), size({values}) + 1)"
     start = f"coalesce(get(stops, index - 1) + 1, {first_day})"
     nulls = f"array_repeat(null, if(index = 0, {first_day} - 1, 1))"
-    stretch = f"array({nulls}, slice({values}, {start}, greatest(stop - {start}, 0)))"
+    stretch = f"array({nulls}, slice(unpacked, {start}, greatest(stop - {start}, 0)))"
     joined = f"flatten(flatten(transform(stops, (stop, index) -> {stretch})))"
-    return F.expr(using_sql("stops", stops, joined))
+    return F.expr(let(joined, stops=stops, unpacked=_unpacked(values)))
 
 
 def on_day(values: Column | str, day: Column) -> Column:
@@ -106,19 +107,24 @@ def percentile_of_sorted(ordered: Column | str, percent: Column) -> Column:
 
 
 def fold_before(
-    values: Column | str,
-    days: Column | str,
-    start: Column,
-    step: Callable[[Column, Column], Column],
+    values: str, days: str, start: Column, step: Callable[[Column, Column], Column]
 ) -> Column:
     """For each of the rising `days`, the state that `step` reaches over all earlier values.
 
     Each state continues from the one before, so the values are read once for any number of days.
     """
 
-    def advance(states: Column, day: Column) -> Column:
-        resume = F.greatest(F.get(days, F.size(states) - 2), F.lit(1))
-        unread = F.slice(values, resume, F.greatest(day - resume, F.lit(0)))
-        return F.array_append(states, F.aggregate(unread, F.element_at(states, -1), step))
+    def fold(unpacked: Column) -> Column:
+        def advance(states: Column, day: Column) -> Column:
+            resume = F.greatest(F.get(days, F.size(states) - 2), F.lit(1))
+            unread = F.slice(unpacked, resume, F.greatest(day - resume, F.lit(0)))
+            return F.array_append(states, F.aggregate(unread, F.element_at(states, -1), step))
 
-    return F.slice(F.aggregate(days, F.array(start), advance), 2, F.size(days))
+        return F.slice(F.aggregate(days, F.array(start), advance), 2, F.size(days))
+
+    return using(F.expr(_unpacked(values)), fold)
+
+
+def _unpacked(values: str) -> str:
+    """A copy to take many slices of. Within a lambda, each slice of a column decodes all of it."""
+    return f"slice({values}, 1, size({values}))"

@@ -20,6 +20,8 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def using_sql(name: str, value: str, body: str) -> str:
-    """`using` for SQL text, in which `body` mentions the value as `name`."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def let(body: str, **bindings: str) -> str:
+    """`using` for SQL text. `body`, and each later binding, mention a value by its name."""
+    for name, value in reversed(bindings.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
