@@ -58,7 +58,10 @@ class RetailData:
 
     @cached_property
     def weeks(self) -> DataFrame:
-        """The usable sales as line weeks, few enough per series for one task."""
+        """The usable sales as line weeks, few enough per series for one task.
+
+        Unless the size of the file proves that, this counts the lines at once to find hot series.
+        """
         weeks = weeks_of_lines(self.lines)
         return weeks if self._is_small_file("sales_raw") else thin_hot_series(weeks, self.lines)
 

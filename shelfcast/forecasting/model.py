@@ -12,44 +12,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.domain import CATEGORIES, SERIES, STATES, WINDOW_DAYS, YEAR_DAYS
-from shelfcast.forecasting.windows import cut_windows, first_open_day, per_origin, window_days
-from shelfcast.functions.arrays import count_known, mean, median, total
-from shelfcast.functions.binding import once, using
-from shelfcast.functions.numbers import ratio
+from shelfcast.domain import CATEGORIES, STATES, WINDOW_DAYS
+from shelfcast.forecasting.features import LEVELS, PRICE_MOVES, REGIMES, feature_windows
+from shelfcast.functions.binding import once
 from shelfcast.operators.calendar import is_snap
-from shelfcast.operators.prices import price_on
 from shelfcast.session import concurrently, materialize
 from shelfcast.sources.tables import small_table
 
 NAME = "demand_model"
-YEAR_WINDOWS = YEAR_DAYS // WINDOW_DAYS
 
-# What the level is blended from, with the weights that the fit is drawn to when data is scarce.
-LEVEL_PRIOR = {
-    "last_week": 0.0,
-    "last_window": 0.3,
-    "last_2_windows": 0.3,
-    "last_4_windows": 0.2,
-    "last_year": 0.2,
-    "year_ago": 0.0,
-    "price_response": 0.0,
-}
+# The blend that the fit is drawn to when data is scarce, and how strongly.
+PRIOR_BLEND = {"last_window": 0.3, "last_2_windows": 0.3, "last_4_windows": 0.2, "last_year": 0.2}
 RIDGE = 500.0
 
-# Recent sales say something else about a series that is new, or has just gone silent.
-REGIMES = ("new", "silent", "steady")
-
-# A price this far from the window's usual one is a cut or a rise; the index is into the factors.
-PRICE_STEP = 0.05
-CUT, USUAL, RISE = range(3)
-
-# On a log scale. A price that halves or doubles is far more often a data error than a decision.
-MAX_PRICE_CHANGE = 0.6
-
 # Each day factor is drawn towards 1 with the weight of this many units sold.
 FACTOR_PRIOR_UNITS = 200.0
 FACTOR_SWEEPS = 8
@@ -85,74 +63,6 @@ def forecast_windows(
     return fit(windows, days, origins).predict(windows)
 
 
-def feature_windows(series: DataFrame, last_origin: int, *keep: str) -> DataFrame:
-    """All of each series' windows up to `last_origin`, with what was known before they began."""
-    starts = F.sequence(F.lit(last_origin % -WINDOW_DAYS), F.lit(last_origin), F.lit(WINDOW_DAYS))
-    origins = using(first_open_day(), lambda day: F.filter(starts, lambda s: s + WINDOW_DAYS > day))
-    prices = per_origin(lambda s: F.transform(F.sequence(s, s + (WINDOW_DAYS - 1)), _price_on))
-    kept = ("state_id", "cat_id", *keep)
-    series = series.withColumn("origins", once(origins))
-    windows = cut_windows(series, *kept, actual=window_days(), day_prices=prices)
-    summed = windows.withColumns(
-        {
-            "units": total("actual"),
-            "days": count_known("actual"),
-            "final_week": mean(F.slice("actual", -7, 7)),
-            "usual_price": median(F.array_compact("day_prices")),
-        }
-    )
-
-    in_order = Window.partitionBy(*SERIES).orderBy("first_day")
-
-    def before(column: str, windows_back: int) -> Column:
-        return F.sum(column).over(in_order.rowsBetween(-windows_back, -1))
-
-    def rate(windows_back: int) -> Column:
-        return ratio(before("units", windows_back), before("days", windows_back))
-
-    # A mean over a stretch without open days falls back on the next longer one.
-    ever = -Window.unboundedPreceding
-    levels = {"last_year": F.coalesce(rate(YEAR_WINDOWS), rate(ever))}
-    levels["last_4_windows"] = F.coalesce(rate(4), levels["last_year"])
-    levels["last_2_windows"] = F.coalesce(rate(2), levels["last_4_windows"])
-    levels["last_window"] = F.coalesce(rate(1), levels["last_2_windows"])
-    known = summed.withColumns(
-        {
-            **levels,
-            "days_known": before("days", ever),
-            "last_week": F.lag("final_week").over(in_order),
-            "year_ago": F.lag(ratio("units", "days"), YEAR_WINDOWS).over(in_order),
-            "price_change": F.ln(ratio("usual_price", F.lag("usual_price").over(in_order))),
-        }
-    )
-    real_change = F.expr(f"if(abs(price_change) < {MAX_PRICE_CHANGE}, price_change, 0)")
-    completed = known.where("days_known > 0").withColumns(
-        {
-            "last_week": F.coalesce("last_week", "last_window"),
-            "year_ago": F.coalesce("year_ago", "last_year"),
-            "price_response": F.col("last_4_windows") * real_change,
-        }
-    )
-    regime = (
-        F.when(F.col("days_known") < 4 * WINDOW_DAYS, "new")
-        .when((F.col("last_week") == 0) & (F.col("last_year") >= 0.5), "silent")
-        .otherwise("steady")
-    )
-    return completed.select(
-        *SERIES,
-        *kept,
-        "first_day",
-        "actual",
-        "units",
-        "days",
-        regime.alias("regime"),
-        F.array(*LEVEL_PRIOR).alias("levels"),
-        # Counts scatter more the larger they are, so a window weighs by the inverse of that.
-        F.expr("days / (0.25 + last_year)").alias("precision"),
-        F.transform("day_prices", _price_move).alias("price_moves"),
-    )
-
-
 def fit(windows: DataFrame, days: DataFrame, origins: Sequence[int]) -> DemandModel:
     """For each origin, the parameters learned from the `feature_windows` that end before it."""
     spark = windows.sparkSession
@@ -184,18 +94,9 @@ def fit(windows: DataFrame, days: DataFrame, origins: Sequence[int]) -> DemandMo
     )
 
 
-def _price_on(day: Column) -> Column:
-    return price_on(day).cast("double")
-
-
-def _price_move(price: Column) -> Column:
-    change = price / F.col("usual_price") - 1
-    return F.when(change <= -PRICE_STEP, CUT).when(change >= PRICE_STEP, RISE).otherwise(USUAL)
-
-
 def _level_moments(training: DataFrame) -> DataFrame:
     """Per window start and regime, the rows of the weighted normal equations."""
-    products = [f"sum(precision * level * levels[{other}])" for other in range(len(LEVEL_PRIOR))]
+    products = [f"sum(precision * level * levels[{other}])" for other in range(len(LEVELS))]
     return (
         training.select("*", F.posexplode("levels").alias("row", "level"))
         .groupBy("first_day", "regime", "row")
@@ -207,7 +108,7 @@ def _level_moments(training: DataFrame) -> DataFrame:
 
 
 def _fit_blend(moments: pd.DataFrame) -> list[float]:
-    prior = np.array(list(LEVEL_PRIOR.values()))
+    prior = np.array([PRIOR_BLEND.get(level, 0.0) for level in LEVELS])
     products, targets = RIDGE * np.eye(len(prior)), RIDGE * prior
     for moment in moments.itertuples():
         products[moment.row] += moment.products
@@ -246,7 +147,7 @@ def _calendar_effects(days: DataFrame) -> DataFrame:
 def _fit_factors(cells: pd.DataFrame, effects: pd.DataFrame, origin: int) -> list[tuple]:
     """Proportional fitting: each effect in turn is scaled to match the units that were sold."""
     factors = {effect: np.ones(codes.max() + 1) for effect, codes in effects.items()}
-    factors["price_move"] = np.ones(len((CUT, USUAL, RISE)))
+    factors["price_move"] = np.ones(len(PRICE_MOVES))
     expected = cells["flat"].to_numpy(dtype=float)
     for _ in range(FACTOR_SWEEPS):
         for effect, current in factors.items():

@@ -17,8 +17,7 @@ WEAK_FACTOR = 2
 def with_rolling_median(totals: DataFrame, *per: str) -> DataFrame:
     """Add the median of `units` over the 29 days centred on each day, within `per`.
 
-    The input has one row per day and `per`, so the calendar bounds each group. A window would
-    gather its frame anew for every row; slices of one day array are several times cheaper.
+    The input has one row per day and `per`, so the calendar bounds each group.
     """
     first = f"greatest(d_num - {NEIGHBOUR_DAYS}, 1)"
     around = f"slice(days, {first}, d_num + {NEIGHBOUR_DAYS} + 1 - {first})"

@@ -49,8 +49,8 @@ ODD_CODES = [
 ]
 
 
-def tables() -> dict[str, list[dict]]:
-    dice = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    dice = random.Random(seed)
     sales = _sales(dice)
     return {
         "sales_raw": sales,
