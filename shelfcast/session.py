@@ -13,23 +13,25 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 64 * 1024 * 1024
 CONCURRENT_JOBS = 8
 
-SETTINGS = {
+# These can only be set when the session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every column costs more than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller sets them. They change speed, never results.
+DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sales compress about seventyfold, so a partition of the usual size is far too much work.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Most jobs share their first stages, and this lets them share the compiled code too.
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # Recording the Python call site of every column costs more than planning the query.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 Item = TypeVar("Item")
@@ -38,8 +40,13 @@ Result = TypeVar("Result")
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session with the library's settings. Under spark-submit, leave `master` out."""
-    builder = SparkSession.builder.appName("shelfcast").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("shelfcast").config(map=START_SETTINGS)
+    builder = builder.master(master) if master else builder
+    spark = builder.config(map=settings or {}).getOrCreate()
+    for name, value in DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -7,6 +7,7 @@ ever deleted. A warehouse has one writer at a time; a second one fails when it p
 """
 
 import json
+import logging
 import re
 import uuid
 from collections import defaultdict
@@ -22,6 +23,8 @@ from shelfcast.session import new_shared_folder
 from shelfcast.sources import files
 from shelfcast.sources.tables import SCHEMAS, small_table, table_path
 
+log = logging.getLogger(__name__)
+
 
 class Tables:
     """The tables of one warehouse version, plus whatever has been written on top of it.
@@ -102,7 +105,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, new_shared_folder(spark, "warehouse"))
+        root = new_shared_folder(spark, "warehouse")
+        log.info("Tables are written to %s.", root)
+        return cls(spark, root)
 
     def published(self) -> Tables:
         """All tables as they stand now. Later changes don't show in the result."""

@@ -42,6 +42,15 @@ def test_work_on_open_days_shuffles_sales_prices_and_closures_once_each(plan_of,
     assert shuffles(plan_of(query)) == ["item_id, store_id", "item_id, store_id", "store_id"]
 
 
+@pytest.mark.parametrize("query", ["censoring_sensitivity", "dq_precision", "series_profile"])
+def test_queries_that_use_the_histories_twice_read_the_sales_once(spark, odd_folder, capsys, query):
+    result = all_queries()[query](spark, odd_folder)
+    result.collect()
+    result.explain("formatted")
+    reused = re.findall(r"ReusedExchange \[.*\]\nOutput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert any("line#" in columns for columns in reused)
+
+
 def test_reshaping_to_long_form_shuffles_nothing(plan_of):
     assert "Exchange" not in plan_of("sales_long")
 
