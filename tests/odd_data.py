@@ -86,6 +86,10 @@ def _sales(dice: random.Random) -> list[dict]:
     rows += [line(2, dict.fromkeys(ODD_NAMES, 4)), line(3, {}), line(3, {}) | {"cells": [None]}]
     rows += [line(277, {"D_1942": 1}, "FOODS_9_999", "CA_9"), line(5, {"D_36": -1}, "FOODS_9_998")]
     rows += [line(4, {"D_29": 3, "d_1950": 0}, **codes) for codes in ODD_CODES for _ in range(2)]
+    for _ in range(60):
+        codes = dice.choice(ODD_CODES) | dice.choice(ODD_CODES)
+        days = dice.sample(["D_29", "d_30", "d_39", "D_1950", "d_029", "d_1970", "d_1980"], 3)
+        rows.append(line(4, {day: dice.choice([None, -1, 0, 2]) for day in days}, **codes))
     rows += [line(4, {"d_1970": 1}, state_id="OR")]
     times = {0: datetime(2021, 6, 11, 23, 59, 59, 500)}
     times |= dict.fromkeys((6, 7), datetime(2022, 1, 1))
@@ -118,12 +122,15 @@ def _prices(dice: random.Random) -> list[dict]:
     changes = [{}, {"sell_price": None}, {"sell_price": Decimal("2.57")}, {"item_id": None}]
     changes += [{"store_id": None}, {"store_id": " ca_1"}]
     changes += [{"wm_yr_wk": week} for week in (None, 11100, 11154, 11153, 1101, -11101, 211101)]
-    return rows + [row | change for change in changes for row in dice.sample(rows, 4)]
+    rows += [row | change for change in changes for row in dice.sample(rows, 4)]
+    # Repeated prices under the same damaged keys, and in the same week, as the damaged sales.
+    return rows + [row | codes for codes in ODD_CODES for row in made_up.prices(range(4, 5)) * 2]
 
 
 def _closures() -> list[dict]:
     days = [(STORE, 1), (STORE, 22), (STORE, 331), (STORE, 332), (STORE, 1920), (STORE, 1920)]
     days += [("TX_10", LAST_DAY), ("TX_10", 1850), ("WI_3", 1950), ("WI_3", -5), ("ca_1", 600)]
+    days += [(None, 29), ("", 29), (STORE, 30)] * 2
     rows = [{"store_id": store, "date": made_up.date_of(day)} for store, day in days]
     return [*rows, {"store_id": STORE}, {"store_id": STORE}, {"date": made_up.date_of(700)}]
 
