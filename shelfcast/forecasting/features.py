@@ -35,6 +35,10 @@ PRICE_STEP = 0.05
 # On a log scale. A price that halves or doubles is far more often a data error than a decision.
 MAX_PRICE_CHANGE = 0.6
 
+# A window whose mean and levels differ by more than this factor counts less and less in the fit.
+# Otherwise one barcode typed into a units field would decide the model for all series.
+PLAUSIBLE_SPREAD = 100
+
 
 def feature_windows(series: DataFrame, last_origin: int, *keep: str) -> DataFrame:
     """Each series' windows up to `last_origin` that follow an open day, laid end to end.
@@ -58,6 +62,7 @@ def feature_windows(series: DataFrame, last_origin: int, *keep: str) -> DataFram
         regime.alias("regime"),
         F.array(*LEVELS).alias("levels"),
         F.transform("day_prices", _price_move).alias("price_moves"),
+        _trust().alias("trust"),
         # Counts scatter more the larger they are, so a window weighs by the inverse of that.
         F.expr("days / (0.25 + last_year)").alias("precision"),
     )
@@ -118,6 +123,12 @@ def _with_levels(windows: DataFrame) -> DataFrame:
     )
 
 
+def _trust() -> Column:
+    means = "try_divide(units, days), last_week, last_window, last_year, year_ago"
+    plausible = f"{PLAUSIBLE_SPREAD} * (1 + least({means})) / (1 + greatest({means}))"
+    return F.expr(f"pow(least({plausible}, 1), 3)")
+
+
 def _price_move(price: Column) -> Column:
     change = price / F.col("usual_price") - 1
     return F.when(change <= -PRICE_STEP, CUT).when(change >= PRICE_STEP, RISE).otherwise(USUAL)

@@ -96,13 +96,14 @@ def fit(windows: DataFrame, days: DataFrame, origins: Sequence[int]) -> DemandMo
 
 def _level_moments(training: DataFrame) -> DataFrame:
     """Per window start and regime, the rows of the weighted normal equations."""
-    products = [f"sum(precision * level * levels[{other}])" for other in range(len(LEVELS))]
+    weighted = "trust * precision * level"
+    products = [f"sum({weighted} * levels[{other}])" for other in range(len(LEVELS))]
     return (
         training.select("*", F.posexplode("levels").alias("row", "level"))
         .groupBy("first_day", "regime", "row")
         .agg(
             F.expr(f"array({', '.join(products)}) as products"),
-            F.expr("sum(precision * level * units / days) as target"),
+            F.expr(f"sum({weighted} * units / days) as target"),
         )
     )
 
@@ -127,7 +128,7 @@ def _day_cells(training: DataFrame) -> DataFrame:
             F.expr("first_day + step as d_num"),
             F.expr("price_moves[step] as price_move"),
         )
-        .agg(F.expr("sum(double(sold)) as sold"), F.expr("sum(units / days) as flat"))
+        .agg(F.expr("sum(trust * sold) as sold"), F.expr("sum(trust * units / days) as flat"))
     )
 
 

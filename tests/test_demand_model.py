@@ -82,14 +82,20 @@ def test_units_from_the_origin_on_change_nothing_even_beside_later_refits(spark,
     assert_same(changed, forecasts(data.series, data.days, origin))
 
 
-def test_the_model_learns_a_weekly_pattern(spark, tmp_path):
+@pytest.mark.parametrize("typo", [10, 4_006_381_333_931], ids=["clean", "barcode as units"])
+def test_the_model_learns_a_weekly_pattern(spark, tmp_path, typo):
     week = [30, 20, 10, 10, 10, 10, 15]
+    units = (week * 278)[:LAST_DAY]
+    # The barcode is made up for the test.
+    neighbour = made_up.history([*units[:1004], typo, *units[1005:]], store="CA_2")
     folder = made_up.write_folder(
         tmp_path,
-        sales_raw=made_up.history((week * 278)[:LAST_DAY]),
-        sell_prices=made_up.prices(range(282)),
+        sales_raw=made_up.history(units) + neighbour,
+        sell_prices=made_up.prices(range(282)) + made_up.prices(range(282), store="CA_2"),
     )
-    for row in queries.demand_model_horizon(spark, folder).collect():
+    rows = queries.demand_model_horizon(spark, folder).collect()
+    assert len(rows) == 2 * 28
+    for row in rows:
         assert row.forecast == pytest.approx(week[(row.d_num - 1) % 7], rel=0.05)
 
 
