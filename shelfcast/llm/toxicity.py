@@ -38,7 +38,7 @@ LEAST_TEXTS = 3
 
 STEPS = 400
 BATCH_TEXTS = 128
-LEARNING_RATE = 0.5
+LEARNING_RATE = 0.7
 FACTOR_RATE = 0.1
 SPARSITY = 0.03
 FACTOR_DECAY = 0.3
@@ -93,10 +93,12 @@ class FactorizationMachine:
         """Minimise the log loss by Adagrad, with sparse weights and decaying factors.
 
         Both penalties follow the noise of a mean over the examples, so chance patterns are pruned.
+        As in NBSVM (Wang and Manning, 2012), a weight grows more readily the more its term leans
+        to toxic texts by itself, so that a handful of examples is enough for a rare insult.
         """
         noise, terms = 1 / math.sqrt(len(toxic)), len(self.terms)
         bias_squares, squares, factor_squares = 1e-2, np.full(terms, 1e-5), np.full(terms, 1e-5)
-        pressure = np.zeros(terms)
+        pressure, leaning = np.zeros(terms), _leaning(x, toxic, terms)
         for step in range(1, STEPS + 1):
             batch = random.integers(len(toxic), size=BATCH_TEXTS)
             some = x.take(batch)
@@ -111,7 +113,7 @@ class FactorizationMachine:
             gradient = np.bincount(some.columns, pulls, terms)
             pressure += gradient
             squares += gradient**2
-            excess = np.maximum(np.abs(pressure) - step * SPARSITY * noise, 0)
+            excess = np.maximum(leaning * np.abs(pressure) - step * SPARSITY * noise, 0)
             self.weights = -LEARNING_RATE * np.sign(pressure) * excess / np.sqrt(squares)
 
             gradients = -self.factors * np.bincount(some.columns, pulls * some.values, terms)
@@ -160,8 +162,10 @@ def fit_toxicity(
     return model
 
 
-def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.3) -> DataFrame:
-    """All rows with a `score` from 0 to 1 for the whole `text`, and `predicted` from `threshold` on.
+def score_toxicity(
+    docs: DataFrame, model: FactorizationMachine, threshold: float = 0.3
+) -> DataFrame:
+    """All rows with a `score` from 0 to 1 for the whole `text`; `predicted` is 1 from `threshold`.
 
     A null or empty text gets the score of the bias alone. Repeated rows get equal results, columns
     named like the results are replaced, and an empty table stays empty.
@@ -171,7 +175,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: floa
 
 
 def _sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame, float]:
-    """The distinct example texts with their labels, and the shift in log odds that undoes sampling."""
+    """The distinct labelled texts, and the shift in log odds that undoes their sampling."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     sizes = dict(known.groupBy("toxic").count().collect())
@@ -184,12 +188,13 @@ def _sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame, f
         .agg(F.max("text").alias("text"))
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
+        .withColumn("digest", F.xxhash64("text"))
     )
-    return materialize(examples.withColumn("digest", F.xxhash64("text"))), math.log(rates[0] / rates[1])
+    return materialize(examples), math.log(rates[0] / rates[1])
 
 
 def _choose_terms(examples: DataFrame, most: int) -> pd.Index:
-    """The terms that say most about the label, and the commonest, which may matter only in pairs."""
+    """The terms that say most about the label, and the commonest, which may matter in pairs."""
     sizes = dict(examples.groupBy("toxic").count().collect())
     share = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)
     counts = map_batches(examples, _count_texts, "term long, texts long, toxic long")
@@ -206,6 +211,18 @@ def _choose_terms(examples: DataFrame, most: int) -> pd.Index:
     return pd.Index(np.unique(telling.union(common).toArrow()["term"].to_numpy()))
 
 
+def _leaning(x: Features, toxic: np.ndarray, terms: int) -> np.ndarray:
+    """Each term's log odds ratio for toxic texts less its standard error, above a small floor."""
+    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    in_toxic, in_clean = (
+        np.bincount(x.columns[np.repeat(toxic == label, np.diff(x.bounds))], minlength=terms)
+        + 2 * prior
+        for label, prior in ((1, share), (0, 1 - share))
+    )
+    ratio = np.log(in_toxic / in_clean * (1 - share) / share)
+    return 0.3 + np.maximum(ratio - in_toxic**-0.5, 0)
+
+
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text and the hashed term of every word and stem, and the number of words by text."""
     words = Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
