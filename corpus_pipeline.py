@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each written as Parquet to the shared folder and read back."""
+    """Apply the stages to `documents`, each written as Parquet to the shared folder and reread."""
     folder = new_shared_folder(spark, "corpus")
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
