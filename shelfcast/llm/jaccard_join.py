@@ -144,8 +144,8 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
 
 def _classified_texts(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
     texts = _distinct_texts(signed)
-    schema = "node long, root long, links long"
-    verified = materialize(map_batches(_tiles(docs, texts), partial(_sum_links, similarity), schema))
+    tiles, schema = _tiles(docs, texts), "node long, root long, links long"
+    verified = materialize(map_batches(tiles, partial(_sum_links, similarity), schema))
     linked = components(verified.drop("links")).join(
         verified.groupBy("node").agg(F.sum("links").alias("links")), "node"
     )
@@ -174,7 +174,7 @@ def _tiles(docs: DataFrame, texts: DataFrame) -> DataFrame:
     meetings = members.join(splittable(present), "bucket").groupBy("node", "page")
     meetings = meetings.agg(F.bit_or("bits").alias("bits"))
 
-    bodies = docs.select(F.col("doc_id").alias("id"), _digest().alias("of"), text_of().alias("text"))
+    bodies = docs.select("doc_id", _digest(), text_of()).toDF("id", "of", "text")
     own = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of") == F.col("digest"))
     bit = F.explode(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda at: F.getbit("bits", at) == 1))
     other = F.col("page") * 64 + F.col("bit")

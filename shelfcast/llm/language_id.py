@@ -148,7 +148,7 @@ def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = 0.5)
 
 
 def _cutoffs(counts: DataFrame, room: int) -> DataFrame:
-    """Per language and n-gram size: all occurrences, and the least count of the `room` commonest."""
+    """Per language and n-gram size: the total count, and the least of the `room` highest."""
     commoner = Window.partitionBy("code", "size").orderBy(F.desc("n"))
     spectrum = counts.groupBy("code", "size", "n").agg(F.count("*").alias("features"))
     return (

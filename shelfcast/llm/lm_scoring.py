@@ -168,7 +168,9 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"token": tokens[firsts], "n": sizes}
 
 
-def _train_epoch(texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, epoch: int) -> None:
+def _train_epoch(
+    texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, epoch: int
+) -> None:
     """Move each row of weights by the replicas' mean change, weighted by the evidence they saw."""
     columns = [f"w{index}" for index in range(network.weights.shape[1])]
     schema = ", ".join(["row long", *(f"{name} float" for name in ["evidence", *columns])])

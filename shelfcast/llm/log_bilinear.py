@@ -98,7 +98,11 @@ class LogBilinear:
         return inputs, predicted
 
     def _gradients(
-        self, contexts: np.ndarray, targets: np.ndarray, real: np.ndarray, random: np.random.Generator
+        self,
+        contexts: np.ndarray,
+        targets: np.ndarray,
+        real: np.ndarray,
+        random: np.random.Generator,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows and their gradients for telling the true class and member from unigram noise.
 

@@ -92,12 +92,13 @@ def sequences(packed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int =
     """
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right))
+    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.rpad(ids, ID_BYTES * capacity, F.lit(pad_id.to_bytes(ID_BYTES, "little"))).alias("ids"),
+            F.rpad(ids, ID_BYTES * capacity, padding).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

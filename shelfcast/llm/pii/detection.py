@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common.batches import MEGABYTE, Columns, numbers, per_text, text_chunks, text_of
+from shelfcast.llm.common.tables import uniform
 from shelfcast.llm.pii.crf import SemiMarkovCRF
 from shelfcast.llm.pii.examples import invented_examples
 from shelfcast.llm.pii.rules import KINDS, rule_spans
@@ -35,9 +36,9 @@ def fit_tagger(
     empty. If there is an `annotated` table, with `text` and `spans` of `kind`, `start` and `end`,
     a hash sample of `max_examples` of its rows is learned too. They should be single lines.
     """
-    somewhere = F.pmod(F.xxhash64("text"), F.greatest(F.octet_length("text") / 4, F.lit(1)).cast("int"))
-    snippets = docs.select(F.substring(text_of(), somewhere.cast("int"), SNIPPET_CHARACTERS).alias("text"))
-    sample = _hash_sample(snippets, max_snippets)
+    somewhere = (uniform("text") * F.octet_length("text") / 4).cast("int")
+    snippets = docs.select(F.substring(text_of(), somewhere, SNIPPET_CHARACTERS).alias("text"))
+    sample = _hash_sample(snippets.dropna(), max_snippets)
     words = [word for (text,) in sample for word in text.split() if word.isalpha()]
     examples = invented_examples(words, max_examples)
     if annotated is not None:

@@ -27,11 +27,11 @@ PERSONAL = {
         ["", "", "email: ", "contact ", "write to "],
     ),
     "ip": (
-        ["~.~.~.~"] * 3 + [":".join(["%%%%"] * 8), "2001:db8::%%%%:%%%%", "fe80::%%%:%%%%:%%%%:#%%%"],
+        ["~.~.~.~"] * 3 + ["%%%%:" * 7 + "%%%%", "2001:db8::%%%%:%%%%", "fe80::%%%:%%%%:%%%%:#%%%"],
         ["", "", "IP ", "host ", "from "],
     ),
     "card": (
-        ["#" * 16, "#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "#### ###### #####"],
+        [gap.join(["####"] * 4) for gap in ("", "", " ", "-")] + ["#" * 15, "#### ###### #####"],
         ["", "", "", "card ", "Visa ", "card number: "],
     ),
     "phone": (
@@ -43,7 +43,12 @@ PERSONAL = {
         ["", "", "call ", "phone: ", "Tel. ", "fax "],
     ),
     "address": (
-        [f"{house} {name} {street}" for house in ("#", "##", "###", "####") for name in (">", "> >") for street in STREETS],
+        [
+            f"{house} {name} {street}"
+            for house in ("#", "##", "###", "####")
+            for name in (">", "> >")
+            for street in STREETS
+        ],
         ["", "at ", "lives at ", "address: "],
     ),
     "iban": (
@@ -52,7 +57,8 @@ PERSONAL = {
     ),
     "name": (
         [">", "> >", "> >", "> >->"],
-        [f"{title.title()}{dot} " for title in TITLES for dot in ("", ".")] + ["my name is ", "Name: "] * 3,
+        [f"{title.title()}{dot} " for title in TITLES for dot in ("", ".")]
+        + ["my name is ", "Name: "] * 3,
     ),
     "secret": (
         ["%" * 32, "%" * 40, "%" * 64, "*" * 19 + "#", "*" * 35 + "#", "<_#" + "*" * 30],
@@ -70,14 +76,14 @@ HARMLESS = (
     "####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "##-##", "(####)",
     "version #.#", "Version #.#", "version #", "v#.#.##", "#.##.#", "^^ ^^-^^ #.#", "<#", "^#",
     "#th", "## > ####", "## > >", "### >", "> ##, ####", "page ###", "# ## ### ## # ### ##", "+##",
-    "order ########", "id ##########", "ISBN 978-#-###-#####-#", "#.##############", "@<", "< @ #.##",
+    "order ########", "id ##########", "ISBN 978-#-###-#####-#", "#.##############",
     "commit " + "%" * 40, "md5 " + "%" * 32, "sha256: " + "%" * 64, "%" * 40, "%%%%%%%", "*****#**",
     "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "dot <", "the dot com <", "name of >", "token = ##",
-    "https://<.com/<#/###", "####-##-## ##:##:##", "#.# #.# #.# #.#", "~.~.~",
+    "https://<.com/<#/###", "####-##-## ##:##:##", "#.# #.# #.# #.#", "~.~.~", "@<", "< @ #.##",
 )
 
 COMMON_WORDS = "the of and to in is was for with on at by from please our your new see this".split()
-TRAILERS = ("",) * 10 + (".", ".", ",", ",", "!!", "?", ";", ")", '"', " |", "***", "###", "%", "&", "$")
+TRAILERS = ("",) * 10 + (*'..,,?;)"%&$', "!!", " |", "***", "###")
 ALPHABETS = {
     "#": string.digits,
     "^": string.ascii_uppercase,
@@ -87,7 +93,7 @@ ALPHABETS = {
 
 
 def invented_examples(corpus_words: list[str], count: int) -> list[Example]:
-    """`count` reproducible lines of the given words, each with a few values planted between them."""
+    """`count` reproducible lines of the given words, each with a few values between them."""
     chance = random.Random(0)
     words = corpus_words + COMMON_WORDS * (1 + len(corpus_words) // 100)
     return [_line(words, chance) for _ in range(count)]
@@ -125,6 +131,8 @@ def _fill(template: str, words: list[str], chance: random.Random) -> str:
         if sign in "<>":
             word = chance.choice(words)
             return word.lower() if sign == "<" else f"{word}e"[: max(len(word), 2)].title()
-        return str(chance.randrange(256)) if sign == "~" else chance.choice(ALPHABETS.get(sign, sign))
+        if sign == "~":
+            return str(chance.randrange(256))
+        return chance.choice(ALPHABETS.get(sign, sign))
 
     return "".join(map(draw, template))

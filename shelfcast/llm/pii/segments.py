@@ -60,7 +60,8 @@ class Tokens:
             [raw[starts].astype(np.int64) + 8, DIGITS, HEX, MIXED],
             np.select([uppers == 0, uppers == sizes], [LOWER, UPPER], CAPITAL),
         )
-        size_class = np.where(digits == sizes, sizes.clip(max=20), np.digitize(sizes, [5, 10, 16, 24]))
+        roughly = np.digitize(sizes, [5, 10, 16, 24])
+        size_class = np.where(digits == sizes, sizes.clip(max=20), roughly)
         self._shape = self._form + 256 * size_class * (digits > 0)
         word = fingerprints(data.lower(), starts, self.ends).view(np.int64)
         self._word = np.where(digits > 0, self._shape, word)
@@ -73,7 +74,8 @@ class Tokens:
 
         values = raw[in_class(data, _DIGIT)] - ord("0")
         odd = np.arange(len(values)) % 2 == 1
-        self._luhn = np.array([bounds_of(np.where(at, _DOUBLED[values], values)) for at in (~odd, odd)])
+        weighted = [np.where(doubled, _DOUBLED[values], values) for doubled in (~odd, odd)]
+        self._luhn = np.array([bounds_of(terms) for terms in weighted])
         leading = sum((raw[starts + at].astype(np.int64) - 48) * 10 ** (2 - at) for at in range(3))
         totals = {
             "digits": digits,
@@ -104,7 +106,8 @@ class Tokens:
     def locate(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
         """The text of each segment, and its start and end there in code points."""
         text = np.searchsorted(self.bounds, first, "right") - 1
-        return text, self.starts[first] - self.offsets[text], self.ends[end - 1] - self.offsets[text]
+        offset = self.offsets[text]
+        return text, self.starts[first] - offset, self.ends[end - 1] - offset
 
     def _features(
         self, first: np.ndarray, end: np.ndarray, layout: np.ndarray, outline: np.ndarray
@@ -123,6 +126,8 @@ class Tokens:
         glued_left, glued_right = self._gap[first] == JOINED, self._gap[end] == JOINED
         chained_left = glued_left & (near(self._gap, first - 1) == JOINED)
         chained_right = glued_right & (near(self._gap, end + 1) == JOINED)
+        chained_left &= near(self._is_word, first - 2) > 0
+        chained_right &= near(self._is_word, end + 1) > 0
         before = self._word_before[first]
         features = [
             (0 * first,),
@@ -137,8 +142,8 @@ class Tokens:
             (self._shape[end - 1], (end - first > 1) & (self._gap[end - 1] == SPACED)),
             (self._word[first],),
             (self._word[end - 1],),
-            (chained_left * near(self._is_word, first - 2), glued_left * near(self._form, first - 1)),
-            (chained_right * near(self._is_word, end + 1), glued_right * near(self._form, end)),
+            (chained_left, glued_left * near(self._form, first - 1)),
+            (chained_right, glued_right * near(self._form, end)),
             (near(self._form, first - 1) == DIGITS, near(self._form, end) == DIGITS),
             (near(self._form, end), glued_right),
             (near(self._word, before),),

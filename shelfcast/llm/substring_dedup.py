@@ -49,7 +49,7 @@ _POSITION = np.uint64((1 << 32) - 1)
 
 @dataclass(frozen=True)
 class PrefixTrie:
-    """The top of the suffix tree: for each prefix length so far, the prefixes that are too frequent."""
+    """The top of the suffix tree: for each length so far, the prefixes that are too frequent."""
 
     window: int
     crowded: tuple[pd.Index, ...] = ()
@@ -197,8 +197,9 @@ def _fetch_leaves(trie: PrefixTrie, batches: Iterator[pa.RecordBatch]) -> Iterat
         # and no common group.
         settled = windows.open[firsts]
         spans = zip(words.starts[starts], words.ends[starts + sizes + trie.window - 2], settled)
+        anywhere = numbers(chunk["print"])[text] + numbers(chunk["id"].fill_null(0))[text] + start
         yield _rows_of(chunk, text) | {
-            "group": np.where(settled, numbers(chunk["print"])[text] ^ starts, windows.prefixes[firsts]),
+            "group": np.where(settled, anywhere, windows.prefixes[firsts]),
             "start": start,
             "windows": sizes,
             "lead": windows.anchors[firsts] - starts,
@@ -229,7 +230,8 @@ def _repeated_windows(words: Words, lead: np.ndarray, window: int) -> np.ndarray
     codes = np.append(numbers(words.spelled().dictionary_encode().indices) + 1, 0).astype(np.int64)
     reach = int(lead.max())
     at = (words.bounds[:-1] + lead)[:, None] + np.arange(-reach, window)
-    around = codes[np.where((at >= words.bounds[:-1, None]) & (at < words.bounds[1:, None]), at, -1)]
+    inside = (at >= words.bounds[:-1, None]) & (at < words.bounds[1:, None])
+    around = codes[np.where(inside, at, -1)]
     order = np.argsort(around[:, reach:].astype(">u4").view(f"S{4 * window}").ravel())
     around = around[order]
     agree = (around[1:, reach:] == around[:-1, reach:]) & (around[1:, reach:] > 0)
