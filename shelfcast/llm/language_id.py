@@ -21,7 +21,6 @@ from shelfcast.llm.common.batches import (
     MEGABYTE,
     Columns,
     map_batches,
-    numbers,
     per_text,
     text_chunks,
     text_of,
