@@ -5,10 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.domain import SERIES, WINDOW_DAYS
+from shelfcast.domain import WINDOW_DAYS
 from shelfcast.operators import calendar, cells, history, prices
-from shelfcast.operators.weeks import thin_hot_series, weeks_of_lines
-from shelfcast.sources.tables import is_small_file, read_table
+from shelfcast.operators.weeks import thinned_weeks
+from shelfcast.sources.tables import read_table
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -28,14 +28,6 @@ class RetailData:
             return self._published[table]
         return read_table(self.spark, self.folder, table)
 
-    def spread(self, table: str) -> DataFrame:
-        """A table that is about to get heavy work per series.
-
-        A single small file would leave most cores idle, so its rows are dealt out by series first,
-        which also stands in for the later shuffle by series. Anything larger is read as it lies.
-        """
-        return self[table].repartition(*SERIES) if self._is_small_file(table) else self[table]
-
     @cached_property
     def days(self) -> DataFrame:
         """The calendar with day numbers and flags."""
@@ -43,13 +35,13 @@ class RetailData:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The raw sales, ready for work on their cells."""
-        return self.spread("sales_raw")
+        """The raw sales, one row per delivered line."""
+        return self["sales_raw"]
 
     @cached_property
     def submissions(self) -> DataFrame:
         """The submitted forecasts, resubmissions included."""
-        return self.spread("submitted_forecasts")
+        return self["submitted_forecasts"]
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -58,12 +50,8 @@ class RetailData:
 
     @cached_property
     def weeks(self) -> DataFrame:
-        """The usable sales as line weeks, few enough per series for one task.
-
-        Unless the size of the file proves that, this counts the lines at once to find hot series.
-        """
-        weeks = weeks_of_lines(self.lines)
-        return weeks if self._is_small_file("sales_raw") else thin_hot_series(weeks, self.lines)
+        """The usable sales as line weeks, of which the calendar bounds those of a series."""
+        return thinned_weeks(self.lines)
 
     @cached_property
     def histories(self) -> DataFrame:
@@ -73,7 +61,7 @@ class RetailData:
     @cached_property
     def prices(self) -> DataFrame:
         """One valid price per series and week."""
-        return prices.weekly_prices(self.spread("sell_prices"), self["calendar"])
+        return prices.weekly_prices(self["sell_prices"], self["calendar"])
 
     @cached_property
     def priced(self) -> DataFrame:
@@ -97,6 +85,3 @@ class RetailData:
 
     def _opened(self, priced: DataFrame) -> DataFrame:
         return history.with_open_units(history.with_closures(priced, self["store_closures"]))
-
-    def _is_small_file(self, table: str) -> bool:
-        return table not in self._published and is_small_file(self.spark, self.folder, table)

@@ -1,8 +1,8 @@
 """One row per series, with its sales as a day array. Most jobs start from here.
 
-Getting there takes one shuffle, of whole weeks rather than single days. Prices and closures then
-join once per series, and `daily_rows` unfolds days only where they are needed. The days stay
-partitioned by series, so windows and groupings over them shuffle nothing.
+Sales get there as whole weeks rather than single days, combined first and then gathered. Prices
+and closures join once per series, and `daily_rows` unfolds days only where they are needed. The
+days stay partitioned by series, so windows and groupings over them shuffle nothing.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,22 +19,25 @@ from shelfcast.session import splittable
 def histories(weeks: DataFrame, *trace: str) -> DataFrame:
     """Per series, its parent codes and the day array `units`, in which the last loaded line wins.
 
-    The line weeks must be bounded per series, by `thin` or `thin_hot_series`. Each field of `line`
-    named in `trace` becomes a day array too, telling where the day's units came from.
+    The line weeks must have been through `thin`, which bounds those of a series. Each field of
+    `line` named in `trace` becomes a day array too, telling where the day's units came from.
     """
-    # Lines lie by week, so gathering a series before the shuffle would find nothing to combine.
-    piece = "struct(7 * week as offset, line, units as values)"
+    values = "units"
+    if trace:
+        # A day carries its lineage along, so that its winner is decided only once.
+        lineage = ", ".join(f"line.{field} as {field}" for field in trace)
+        day = f"if(units[{{0}}] is null, null, struct(units[{{0}}] as units, {lineage}))"
+        values = f"array({', '.join(map(day.format, range(7)))})"
+    piece = f"struct(7 * week as offset, line, {values} as values) as piece"
     series = (
         weeks.repartition(*SERIES)
+        .selectExpr(*SERIES, piece)
         .groupBy(*SERIES)
-        .agg(F.expr(f"sort_array(collect_list({piece})) as weeks"))
-        .withColumn("units", once(dense("weeks")))
+        .agg(F.expr("sort_array(collect_list(piece)) as weeks"))
+        .withColumn("days", once(dense("weeks")))
     )
-    for field in trace:
-        filled = f"transform(week.values, units -> if(units is null, null, week.line.{field}))"
-        pieces = f"transform(weeks, week -> struct(week.offset as offset, {filled} as values))"
-        series = series.withColumn(field, once(dense(pieces)))
-    return series.drop("weeks").withColumns(parent_codes())
+    arrays = [f"days.{field}" for field in ("units", *trace)] if trace else ["days as units"]
+    return series.selectExpr(*SERIES, *arrays).withColumns(parent_codes())
 
 
 def with_closures(series: DataFrame, closures: DataFrame) -> DataFrame:

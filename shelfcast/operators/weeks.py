@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from shelfcast.domain import LAST_DAY, LAST_WEEK, LOAD_ORDER, SERIES
 from shelfcast.functions.binding import once
 from shelfcast.functions.codes import has_series, is_sound
-from shelfcast.functions.days import day_number, week_of
-
-# A series has one line per week. With more lines than this it is hot, and is thinned first.
-HOT_SERIES_LINES = 20_000
-HOT_BUCKETS = 4096
 
 _LINE = (*LOAD_ORDER, "week_idx")
 
@@ -59,17 +54,6 @@ def weeks_of_lines(lines: DataFrame) -> DataFrame:
     return picked.selectExpr(*SERIES, "week", "line", f"{units} as units")
 
 
-def weeks_of_cells(cells: DataFrame) -> DataFrame:
-    """Line weeks from judged cells that are stored in long form."""
-    return (
-        cells.where("defect is null")
-        .withColumn("day", day_number(F.col("d")))
-        .groupBy(*SERIES, week_of(F.col("day")).alias("week"), *_LINE)
-        .agg(F.expr(_week_array("max(if((day - 1) % 7 = {i}, units, null))")).alias("units"))
-        .select(*SERIES, "week", F.struct(*_LINE).alias("line"), "units")
-    )
-
-
 def thin(weeks: DataFrame) -> DataFrame:
     """Of the line weeks that fill the same days of a series, keep the last loaded.
 
@@ -78,24 +62,14 @@ def thin(weeks: DataFrame) -> DataFrame:
     """
     filled = F.expr(" + ".join(_each_day("if(get(units, {i}) is null, 0, 1 << {i})")))
     last = F.max(F.struct("line", "units")).alias("last")
-    return weeks.groupBy("week", *SERIES, filled).agg(last).select(*SERIES, "week", "last.*")
-
+    # The aggregate sorts by its keys, and a leading hash spares it nearly all string comparisons.
+    lead = F.hash(*SERIES).cast("long") * (LAST_WEEK + 1) + F.col("week")
+    return weeks.groupBy(lead, "week", *SERIES, filled).agg(last).select(*SERIES, "week", "last.*")
 
-def thin_hot_series(weeks: DataFrame, lines: DataFrame, limit: int = HOT_SERIES_LINES) -> DataFrame:
-    """Bound the line weeks of every series, so that each series fits into one task.
 
-    A narrow count over `lines` finds the series with more than `limit`. It runs at once and
-    returns only their hash buckets, so its result is small however many there are. Just those
-    buckets pay for `thin`.
-    """
-    key = F.hash(*SERIES)
-    counts = lines.where(has_series()).groupBy(key.alias("key")).count()
-    hot = counts.where(F.col("count") > limit)
-    (buckets,) = hot.agg(F.collect_set(F.pmod("key", F.lit(HOT_BUCKETS)))).first()
-    if not buckets:
-        return weeks
-    is_hot = F.pmod(key, F.lit(HOT_BUCKETS)).isin(buckets)
-    return weeks.where(~is_hot).union(thin(weeks.where(is_hot)))
+def thinned_weeks(lines: DataFrame) -> DataFrame:
+    """The line weeks that can still win a day: few enough per series to gather, whatever came."""
+    return thin(weeks_of_lines(lines))
 
 
 def _layouts(spark: SparkSession) -> DataFrame:

@@ -19,13 +19,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
-def file_size(spark: SparkSession, location: str) -> int | None:
-    """The bytes in a file; None for a folder."""
-    system, path = _locate(spark, location)
-    status = system.getFileStatus(path)
-    return status.getLen() if status.isFile() else None
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small text file."""
     system, path = _locate(spark, location)

@@ -8,10 +8,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.domain import CODES, WINDOW_DAYS
-from shelfcast.sources.files import file_size
 
-# A file below this size holds no more rows than a single task would get anyway.
-SMALL_FILE_BYTES = 4 * 1024 * 1024
+# A backlog is worked off in micro-batches of this many files, each a point to resume from.
+FILES_PER_TRIGGER = 256
 
 FORECAST_COLUMNS = tuple(f"f{step}" for step in range(1, WINDOW_DAYS + 1))
 
@@ -53,19 +52,11 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 
 
-def is_small_file(spark: SparkSession, folder: str, table: str) -> bool:
-    """Whether a table is one file that is too small to give every core a part."""
-    size = file_size(spark, table_path(folder, table))
-    return size is not None and size < SMALL_FILE_BYTES
-
-
 def stream_table(
-    spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, table: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """An input table as a stream of its files, including those that are added later."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
     # The source ignores files a week older than the newest by default, but no row is too late.
     reader = reader.option("maxFileAge", "36500d")
     # The source takes a single file only if its path is a pattern, hence the braces.

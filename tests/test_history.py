@@ -1,4 +1,4 @@
-"""Which cell counts for a day, and that no shortcut for hot series changes that."""
+"""Which cell counts for a day, and that bounding a flooded series changes nothing."""
 
 from datetime import datetime
 
@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import RetailData
+from shelfcast.domain import LAST_DAY, LAST_WEEK, LOAD_ORDER, SERIES
+from shelfcast.functions.days import day_number
 from shelfcast.operators.cells import judged_cells
 from shelfcast.operators.history import daily_rows, histories
 from shelfcast.operators.ordering import with_running_totals
-from shelfcast.operators.weeks import thin, thin_hot_series, weeks_of_cells, weeks_of_lines
+from shelfcast.operators.weeks import thin, weeks_of_lines
 from shelfcast.quality.audits import rejected_cells
 from tests import made_up
 from tests.compare import assert_same
@@ -52,26 +54,36 @@ def test_cells_are_bound_by_name_and_unusable_ones_leave_no_trace(spark, tmp_pat
 
 def test_wide_lines_and_stored_long_cells_give_the_same_days(spark, odd_folder):
     lines = RetailData(spark, odd_folder).lines
-    assert_same(days_of(weeks_of_cells(judged_cells(lines))), days_of(weeks_of_lines(lines)))
+    cells = judged_cells(lines).where("defect is null")
+    days = cells.groupBy(*SERIES, day_number(F.col("d")).alias("d_num"))
+    last_loaded = days.agg(F.max_by("units", F.struct(*LOAD_ORDER)).alias("units"))
+    assert_same(last_loaded, days_of(weeks_of_lines(lines)))
 
 
-def test_thinning_hot_series_changes_no_day(spark, odd_folder):
+def test_thinning_changes_no_day(spark, odd_folder):
     lines = RetailData(spark, odd_folder).lines
     weeks = weeks_of_lines(lines)
-    thinned = thin_hot_series(weeks, lines, limit=400)
-    assert thin(weeks).count() < thinned.count() < weeks.count()
-    assert_same(days_of(thinned), days_of(weeks))
+    assert thin(weeks).count() < weeks.count()
+    assert_same(days_of(thin(weeks)), days_of(weeks))
     assert_same(days_of(thin(thin(weeks))), days_of(weeks))
 
 
-def test_a_flood_of_copies_is_combined_before_it_is_gathered(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_flood_of_copies_is_combined_before_it_is_gathered(spark, tmp_path, files):
     copies = [line(0, {"D_1": n, "D_2": None if n % 2 else n}) for n in range(30_000)]
     lines = copies + made_up.history([1] * 70, store="TX_1")
-    data = RetailData(spark, made_up.write_folder(tmp_path, files=4, sales_raw=lines))
+    data = RetailData(spark, made_up.write_folder(tmp_path, files, sales_raw=lines))
     assert data.weeks.count() == 2 + 10
     assert data.histories.where("store_id = 'CA_1'").first().units[:3] == [29_999, 29_998, None]
 
 
+def test_a_flood_of_full_width_lines_leaves_one_row_per_week(spark, tmp_path):
+    copies = [line(0, {f"D_{day}": n for day in range(1, LAST_DAY + 1)}) for n in range(30)]
+    data = RetailData(spark, made_up.write_folder(tmp_path, sales_raw=copies))
+    assert data.weeks.count() == LAST_WEEK + 1
+    assert data.histories.first().units[:LAST_DAY] == [29] * LAST_DAY
+
+
 @pytest.mark.parametrize("folder", ["odd_folder", "sample_folder"])
 def test_every_day_cell_is_either_a_daily_row_or_rejected(request, spark, folder):
     data = RetailData(spark, request.getfixturevalue(folder))
