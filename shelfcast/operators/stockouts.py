@@ -53,14 +53,18 @@ def active_units() -> Column:
 
 
 def with_history(active: DataFrame) -> DataFrame:
-    """Add counts and sums over all earlier active days, and over the last 56 of them."""
+    """Add counts and sums over all earlier active days, and over the last 56 of them.
+
+    The sum of squares is null from where it outgrows a bigint, as after a barcode typed as units.
+    """
+    exact = F.col("units").cast("decimal(19,0)")
     in_order = Window.partitionBy(*SERIES).orderBy("d_num")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     lifetime = active.withColumns(
         {
             "days_hist": F.count("*").over(earlier),
             "units_hist": F.sum("units").over(earlier),
-            "units_sq_hist": F.sum(F.col("units") * F.col("units")).over(earlier),
+            "units_sq_hist": F.try_sum(exact * exact).over(earlier).try_cast("long"),
         }
     )
     # A sliding frame is summed anew for every row; two running sums give it in constant time.

@@ -14,7 +14,7 @@ from shelfcast.functions.arrays import count_known
 from shelfcast.functions.binding import once
 from shelfcast.functions.codes import ITEM_FORMAT, STORE_FORMAT, is_sound
 from shelfcast.functions.days import date_of, day_number, days_in_week, is_christmas, is_day_name
-from shelfcast.operators.cells import day_cells, lines_with_days
+from shelfcast.operators.cells import day_cells, is_day_cell, lines_with_days
 from shelfcast.operators.daily import priced_days
 from shelfcast.operators.history import daily_rows
 from shelfcast.operators.prices import price_spans, with_outlier_flags
@@ -40,22 +40,33 @@ def completeness(
     6 pre-launch rows, and 7 the same among the zeros; 8 sales before launch; 9 unpriced rows after
     it; 10 sales without a price; 11 series with gaps in their prices; 12 days without an event.
     """
+    # One pass counts the lines by week and layout, of which there are few, and by series.
+    layout = ["week_idx", "names"]
     volumes = materialize(
-        day_cells(lines)
-        .groupingSets([["week_idx", "d"], list(SERIES)], "week_idx", "d", *SERIES)
-        .agg(F.count("*").alias("n_cells"))
+        lines.withColumn("names", once(F.filter("cells", is_day_cell)["name"]))
+        .withColumns({"n_cells": F.size("names"), "is_sound": is_sound()})
+        .groupingSets([layout, list(SERIES)], *layout, *SERIES)
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum("n_cells").alias("n_cells"),
+            F.bool_or("is_sound").alias("is_sound"),
+            (F.grouping("week_idx") == 1).alias("is_series"),
+        )
     )
-    n_series = lines.where(is_sound()).select(*SERIES).distinct().groupBy().count().scalar()
+    layouts, per_series = volumes.where("not is_series"), volumes.where("is_series")
+    delivered = layouts.withColumn("name", F.explode("names"))
+    delivered = delivered.withColumn("d", F.substring("name", 3, F.length("name")))
+    n_series = per_series.agg(F.count_if("is_sound")).scalar()
     weeks = (
-        volumes.where("d is not null")
-        .groupBy("week_idx")
-        .agg(F.count("*").alias("n_days"), F.sum("n_cells").alias("n_cells"))
+        delivered.groupBy("week_idx")
+        .agg(F.count_distinct("d").alias("n_days"), F.sum("n_lines").alias("n_cells"))
         .withColumns({"due_days": days_in_week(F.col("week_idx")), "n_series": n_series})
     )
     all_weeks = F.max("week_idx") + 1
-    logged = lines.groupBy("week_idx").count().join(last_successes(entries), "week_idx", "left")
-    all_days = volumes.agg(F.count_distinct("d")).scalar()
-    lengths = volumes.where("d is null").withColumn("all_days", all_days)
+    loaded = layouts.groupBy("week_idx").agg(F.sum("n_lines").alias("count"))
+    logged = loaded.join(last_successes(entries), "week_idx", "left")
+    all_days = delivered.agg(F.count_distinct("d")).scalar()
+    lengths = per_series.where("n_cells > 0").withColumn("all_days", all_days)
     launched = priced_days(series.where("launch_week is not null"))
     return _report(
         _measure(
@@ -106,18 +117,26 @@ def precision(series: DataFrame, prices: DataFrame) -> DataFrame:
     shut_chain = is_chain & is_low(SHUT_FACTOR)
     shut_store = ~is_chain & ~is_christmas(day) & is_low(SHUT_FACTOR)
 
+    shares = {
+        1: _share(shut_chain, among=is_chain),
+        2: _share(~is_christmas(day), among=shut_chain),
+        3: _share(shut_store, among=~is_chain),
+        4: _share(~is_christmas(day) & is_low(WEAK_FACTOR), among=~is_chain),
+    }
+    listed = {1: shut_chain, 3: shut_store}
+    # Each date's cases are spelled out in parallel, which leaves one piece per date to join.
+    dates = with_rolling_median(totals, "store_id").groupBy("d_num").agg(
+        *(F.array(*share).alias(f"share_{number}") for number, share in shares.items()),
+        *(_list_cases(cases).alias(f"cases_{number}") for number, cases in listed.items()),
+    )
+
     n_spikes = F.size(F.filter("units", lambda units: is_spike(units, F.col("median_nonzero"))))
     spikes = with_typical_sale(series).withColumn("n_spikes", once(n_spikes))
     return _report(
         _measure(
-            with_rolling_median(totals, "store_id"),
-            {
-                1: _share(shut_chain, among=is_chain),
-                2: _share(~is_christmas(day), among=shut_chain),
-                3: _share(shut_store, among=~is_chain),
-                4: _share(~is_christmas(day) & is_low(WEAK_FACTOR), among=~is_chain),
-            },
-            details={1: _list_days(shut_chain), 3: _list_days(shut_store)},
+            dates,
+            {n: (F.sum(F.col(f"share_{n}")[0]), F.sum(F.col(f"share_{n}")[1])) for n in shares},
+            details={n: _joined(F.col(f"cases_{n}"), "d_num") for n in listed},
         ),
         _measure(
             spikes,
@@ -235,15 +254,16 @@ def _share(affected: Column | str, among: Column | str = "true") -> Measure:
     return _count(_condition(affected) & _condition(among)), _count(among)
 
 
-def _list_days(condition: Column) -> Column:
-    """Aggregate: the days that meet `condition` as one text, by date and then by store."""
+def _list_cases(condition: Column) -> Column:
+    """Aggregate: the totals of one date that meet `condition` as one text, by store."""
+    date, units = date_of(F.col("d_num")).cast("string"), F.format_string("(%d u)", "units")
+    return _joined(F.when(condition, F.concat_ws(" ", "store_id", date, units)), "store_id")
 
-    def describe(case: Column) -> Column:
-        units = F.format_string("(%d u)", case["units"])
-        return F.concat_ws(" ", case["store_id"], date_of(case["d_num"]).cast("string"), units)
 
-    cases = F.sort_array(F.collect_list(F.when(condition, F.struct("d_num", "store_id", "units"))))
-    return F.when(F.size(cases) > 0, F.array_join(F.transform(cases, describe), ", "))
+def _joined(text: Column, order: str) -> Column:
+    """Aggregate: the texts that aren't null as one, in `order`; null if there are none."""
+    entries = F.collect_list(F.when(text.isNotNull(), F.struct(order, text.alias("text"))))
+    return F.when(F.size(entries) > 0, F.array_join(F.sort_array(entries)["text"], ", "))
 
 
 def _measure(
