@@ -16,12 +16,19 @@ from shelfcast.sources.warehouse import Tables, Warehouse
 
 FLOW = "static_refresh"
 
+# Without these, a table would load as rows that mean nothing and blank out all that joins it.
+REQUIRED_COLUMNS = {
+    "calendar": ("date", "d", "wm_yr_wk"),
+    "sell_prices": ("store_id", "item_id", "wm_yr_wk", "sell_price"),
+    "store_closures": ("store_id", "date"),
+}
+
 
 class LoadFailure(RuntimeError):
     """A file couldn't be loaded. Its table is as it was."""
 
 
-def refresh_tables(warehouse: Warehouse, files: Mapping[str, str], multi_line: bool = True) -> str:
+def refresh_tables(warehouse: Warehouse, files: Mapping[str, str]) -> str:
     """Replace each named table from its CSV file or folder, and return the run's batch id.
 
     A table and its SUCCESS entry are published together. A table that fails is logged as FAILED
@@ -42,7 +49,7 @@ def refresh_tables(warehouse: Warehouse, files: Mapping[str, str], multi_line: b
     for table, path in files.items():
         try:
             with warehouse.transaction() as tables:
-                rows = _load(tables, table, path, batch_id, now, multi_line)
+                rows = _load(tables, table, path, batch_id, now)
                 tables.append("load_log", entry(table, rows, load_log.SUCCESS))
         except Exception as error:
             errors[table] = load_log.message(error)
@@ -53,15 +60,13 @@ def refresh_tables(warehouse: Warehouse, files: Mapping[str, str], multi_line: b
     return batch_id
 
 
-def _load(
-    tables: Tables, table: str, path: str, batch_id: str, now: datetime, multi_line: bool
-) -> int:
+def _load(tables: Tables, table: str, path: str, batch_id: str, now: datetime) -> int:
     """Write, count and vet the file in one pass. Raising keeps the write from being published."""
     declared = StructType.fromDDL(SCHEMAS[table])
     delivered = StructType([field for field in declared if not field.name.startswith("_")])
     seen = Observation()
     rows = (
-        read_typed(tables.spark, path, delivered, multi_line)
+        read_typed(tables.spark, path, delivered, REQUIRED_COLUMNS[table])
         .observe(seen, F.count("*").alias("rows"), F.min("_misfit").alias("misfit"))
         .withColumns({"_batch_id": F.lit(batch_id), "_loaded_at": moment(now)})
     )

@@ -1,24 +1,33 @@
 """CSV files of a fixed table, read by header name into declared types."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StructType
 
+# A line that ends inside a quoted field: whole fields, and then a quote that isn't closed.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+'
+_BREAKS_A_FIELD = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
 
 def read_typed(
-    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+    spark: SparkSession, path: str, schema: StructType, required: Iterable[str]
 ) -> DataFrame:
     """The columns of `schema`, found by name in any case and order, plus two more.
 
     `_source_file` names the file, and `_misfit` describes a row's first value that doesn't fit its
-    type. Unknown columns are ignored, and absent columns and empty fields are null. Files that are
-    read together must have the same header, or the read fails. With `multi_line` a quoted field
-    may hold line breaks, but each file is read by one task; turn it off for huge single files.
+    type. Unknown columns are ignored and empty fields are null. An absent column is null too,
+    unless it is `required`, which fails the read, as do files with different headers.
+
+    Large files are split among tasks. That is impossible only if a quoted field holds a line
+    break, so a parallel scan looks for one first, and only then is each file read in one piece.
     """
+    multi_line = not spark.read.text(path).where(F.col("value").rlike(_BREAKS_A_FIELD)).isEmpty()
     text = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
     found = {name.lower(): "`" + name.replace("`", "``") + "`" for name in text.columns}
-    if not found.keys() & set(schema.names):
-        raise ValueError(f"{path} has none of the columns {', '.join(schema.names)}.")
+    if absent := [name for name in required if name not in found]:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}.")
 
     values, misfits = [], []
     for field in schema:

@@ -5,17 +5,20 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from shelfcast.operators.cells import day_cells
 from shelfcast.plans import ingest, long_sales
-from shelfcast.plans.full_refresh import LoadFailure, refresh_tables
+from shelfcast.plans.full_refresh import REQUIRED_COLUMNS, LoadFailure, refresh_tables
 from shelfcast.quality.loads import reconcile
 from shelfcast.sources import deliveries, files
 from shelfcast.sources.tables import SCHEMAS, read_table, small_table
+from shelfcast.sources.typed_csv import read_typed
 from shelfcast.sources.warehouse import Tables
 from tests.compare import ask
 from tests.made_up import delivery
 
+PRICE_HEADER = "store_id,item_id,wm_yr_wk,sell_price"
 LINE_FIELDS = ("source_file", "line_no", "line", "batch_id", "week_idx", "arrived_at")
 
 
@@ -139,9 +142,10 @@ def refresh(warehouse, tmp_path):
 
 
 def test_a_full_refresh_binds_by_name_and_replaces_the_table(warehouse, refresh):
-    refresh(sell_prices="store_id,item_id\nold,old\n")
+    refresh(sell_prices=f"{PRICE_HEADER}\nold,old\n")
+    header = "SELL_PRICE,a.b,Item_Id,STORE_ID,wm_yr_wk"
     batch = refresh(
-        sell_prices='SELL_PRICE,a.b,Item_Id,STORE_ID\n1.5,x," a,""b""\n\\", CA_1 \n,x,"",\n',
+        sell_prices=header + '\n1.5,x," a,""b""\n\\", CA_1 \n,x,"",\n',
         store_closures="date,store_id\n2012-06-19,TX_1\n",
     )
     rows = warehouse.read("sell_prices").collect()
@@ -165,9 +169,30 @@ def test_a_full_refresh_binds_by_name_and_replaces_the_table(warehouse, refresh)
     ids=["third decimal", "too large", "bare year"],
 )
 def test_a_misfit_value_leaves_the_old_table(warehouse, refresh, table, column, good, bad):
-    refresh(**{table: f"{column}\n{good}\n"})
+    header = ",".join(dict.fromkeys([column, *REQUIRED_COLUMNS[table]]))
+    refresh(**{table: f"{header}\n{good}\n"})
     with pytest.raises(LoadFailure, match=column):
-        refresh(**{table: f"{column}\n{good}\n{good}\n{bad}\n"})
+        refresh(**{table: f"{header}\n{good}\n{good}\n{bad}\n"})
     assert [str(row[column]) for row in warehouse.read(table).collect()] == [good]
     (failure,) = warehouse.read("load_log").where("status = 'FAILED'").collect()
     assert 0 < len(failure.error_message) <= 1000
+
+
+def test_a_renamed_price_column_fails_the_load_and_keeps_the_old_table(warehouse, refresh):
+    refresh(sell_prices=f"{PRICE_HEADER}\nCA_1,a,11101,1.50\n")
+    with pytest.raises(LoadFailure, match="lacks the columns sell_price"):
+        refresh(sell_prices="store_id,item_id,wm_yr_wk,price\nCA_1,a,11101,2.50\n")
+    assert warehouse.read("sell_prices").first().sell_price == Decimal("1.50")
+    assert warehouse.read("load_log").where("status = 'FAILED'").count() == 1
+
+
+@pytest.mark.parametrize("field", ['a,"b"', "a\nb"], ids=["quotes", "line break"])
+def test_a_large_file_is_split_among_tasks_unless_a_field_breaks_a_line(spark, tmp_path, field):
+    quoted = field.replace('"', '""')
+    (tmp_path / "large.csv").write_text("n,text\n" + f'1,"{quoted}"\n' * 3000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    schema = StructType.fromDDL("n int, text string")
+    rows = read_typed(session, str(tmp_path / "large.csv"), schema, required=["n"])
+    assert rows.groupBy("n", "text").count().collect() == [(1, field, 3000)]
+    assert (rows.rdd.getNumPartitions() > 8) == ("\n" not in field)
