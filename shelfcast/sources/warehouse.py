@@ -3,7 +3,8 @@
 Overwriting a folder in place leaves half a table behind when a job stops. Here every write goes to
 a new folder, and a small numbered file lists the folders that make up each table. Publishing is
 the creation of the next such file, so several tables change together or not at all. Nothing is
-ever deleted. A warehouse has one writer at a time; a second one fails when it publishes.
+ever deleted. A warehouse must have one writer at a time. A second one fails when it publishes
+where renaming is atomic and never overwrites, as on HDFS; an object store doesn't ensure that.
 """
 
 import json
@@ -15,7 +16,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,13 +31,15 @@ class Tables:
     """The tables of one warehouse version, plus whatever has been written on top of it.
 
     An entry of `listing` has a table's schema and its parts. A part is a folder, the weeks that it
-    holds (None if unknown), and the weeks that a later part has taken over.
+    holds (None if unknown), and the weeks that a later part has taken over. A table that is
+    replaced by another small whole number than the week names that column as its `key`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, listing: dict):
+    def __init__(self, spark: SparkSession, root: str, listing: dict, version: int):
         self.spark = spark
         self.root = root
         self.listing = listing
+        self.version = version
 
     def __contains__(self, table: str) -> bool:
         return table in self.listing
@@ -44,20 +47,23 @@ class Tables:
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self:
             raise KeyError(f"The warehouse at {self.root} has no table {table}.")
-        schema = StructType.fromJson(self.listing[table]["schema"])
-        folders = defaultdict(list)
-        for part in self._parts(table):
-            folders[tuple(part["replaced"])].append(part["path"])
-        scans = []
-        for replaced, paths in folders.items():
-            scan = self.spark.read.schema(schema).parquet(*paths)
-            scans.append(scan.where(~F.col("week_idx").isin(*replaced)) if replaced else scan)
-        return reduce(DataFrame.union, scans) if scans else small_table(self.spark, [], schema)
+        return self._read(table, self._parts(table))
 
-    def create(self, table: str, schema: str) -> None:
+    def of_weeks(self, table: str, weeks: Iterable[int]) -> DataFrame:
+        """The rows of some weeks, without opening the folders that are known to hold others."""
+        weeks = set(weeks)
+        parts = [
+            part
+            for part in self._parts(table)
+            if weeks.intersection(part["weeks"] or weeks).difference(part["replaced"])
+        ]
+        return self._read(table, parts).where(self._key(table).isin(weeks))
+
+    def create(self, table: str, schema: str, key: str = "week_idx") -> None:
         """Add an empty table, unless it exists."""
         if table not in self:
             self._set(table, StructType.fromDDL(schema), [])
+            self.listing[table]["key"] = key
 
     def adopt(self, table: str, path: str, schema: str) -> None:
         """Use existing Parquet data as a table, without copying it and without ever changing it."""
@@ -73,7 +79,7 @@ class Tables:
         self._set(table, rows.schema, [*self._parts(table), self._write(table, rows)])
 
     def replace_weeks(self, table: str, rows: DataFrame, weeks: Iterable[int]) -> None:
-        """Make `rows` the content of `weeks`, going by week_idx. Other weeks aren't rewritten."""
+        """Make `rows` the content of `weeks`. Other weeks aren't rewritten."""
         weeks = set(weeks)
         kept = []
         for part in self._parts(table):
@@ -83,6 +89,20 @@ class Tables:
                 kept.append(part | {"replaced": replaced})
         self._set(table, rows.schema, [*kept, self._write(table, rows, sorted(weeks))])
 
+    def _read(self, table: str, parts: list[dict]) -> DataFrame:
+        schema = StructType.fromJson(self.listing[table]["schema"])
+        folders = defaultdict(list)
+        for part in parts:
+            folders[tuple(part["replaced"])].append(part["path"])
+        scans = []
+        for replaced, paths in folders.items():
+            scan = self.spark.read.schema(schema).parquet(*paths)
+            scans.append(scan.where(~self._key(table).isin(*replaced)) if replaced else scan)
+        return reduce(DataFrame.union, scans) if scans else small_table(self.spark, [], schema)
+
+    def _key(self, table: str) -> Column:
+        return F.col(self.listing[table].get("key", "week_idx"))
+
     def _write(self, table: str, rows: DataFrame, weeks: list[int] | None = None) -> dict:
         path = f"{self.root}/{table}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
@@ -92,7 +112,8 @@ class Tables:
         return self.listing[table]["parts"] if table in self else []
 
     def _set(self, table: str, schema: StructType, parts: list[dict]) -> None:
-        self.listing[table] = {"schema": schema.jsonValue(), "parts": parts}
+        entry = self.listing.get(table, {})
+        self.listing[table] = entry | {"schema": schema.jsonValue(), "parts": parts}
 
 
 class Warehouse:
@@ -120,12 +141,16 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Tables]:
         """Publish everything written in the block when it ends; nothing if it raises."""
-        version = self._latest_version()
-        tables = self._open(version)
+        tables = self.published()
         before = dict(tables.listing)
         yield tables
         if tables.listing != before:
-            files.create_text(self.spark, self._listing(version + 1), json.dumps(tables.listing))
+            self.publish(tables)
+
+    def publish(self, tables: Tables) -> None:
+        """Make `tables` the next version. They can be written to and published again."""
+        files.create_text(self.spark, self._listing(tables.version + 1), json.dumps(tables.listing))
+        tables.version += 1
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -165,4 +190,4 @@ class Warehouse:
 
     def _open(self, version: int) -> Tables:
         listing = json.loads(files.read_text(self.spark, self._listing(version))) if version else {}
-        return Tables(self.spark, self.root, listing)
+        return Tables(self.spark, self.root, listing, version)

@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfcast.session import materialize
 from shelfcast.sources import deliveries, load_log
+from shelfcast.sources.tables import SCHEMAS
 from shelfcast.sources.warehouse import Tables, Warehouse
 from shelfcast.streaming.sink import into_warehouse
 
 RECEIVED = "received_lines"
+VERDICTS = "received_files"
+VERDICTS_SCHEMA = """
+    week_idx bigint, arrived_at timestamp_ntz, batch_id string, source_file string,
+    has_header boolean, is_bad boolean"""
 
 LOAD_STATUS = "load_status"
 LOAD_STATUS_SCHEMA = """
@@ -19,24 +25,32 @@ LOAD_STATUS_SCHEMA = """
 def follow_deliveries(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each week of `sales_raw` at its latest good batch while lines arrive in any order.
 
-    All lines are kept: a line may come before its header, and a late bad line disqualifies its
-    batch, which brings back the one before it.
+    All lines are kept by week: a line may come before its header, and a late bad line disqualifies
+    its batch, which brings back the one before it. A line is validated once, as soon as its header
+    is there, and each file's verdict is stored. A week is loaded anew only if its standing batch
+    changed or grew.
     """
 
     def update(tables: Tables, batch: DataFrame) -> None:
-        arrived = batch.where(deliveries.is_known_week())
-        weeks = [week for (week,) in arrived.select("week_idx").distinct().collect()]
-        if not weeks:
+        arrived = materialize(batch.where(deliveries.is_known_week()))
+        grown = dict(arrived.select("batch_id", "week_idx").distinct().collect())
+        if not (weeks := set(grown.values())):
             return
-        tables.append(RECEIVED, arrived)
-        received = tables[RECEIVED].where(F.col("week_idx").isin(weeks))
-        standing = [batch_id for (batch_id,) in _standing_batches(received).collect()]
-        # A replayed micro-batch has appended its lines twice.
-        loaded = received.where(F.col("batch_id").isin(standing)).distinct()
-        tables.replace_weeks("sales_raw", deliveries.raw_rows(loaded), weeks)
+        earlier, judged = tables.of_weeks(RECEIVED, weeks), tables.of_weeks(VERDICTS, weeks)
+        # A replayed micro-batch brings lines that are stored already.
+        tables.replace_weeks(RECEIVED, earlier.unionByName(arrived).distinct(), weeks)
+        tables.replace_weeks(VERDICTS, _judge(arrived, earlier, judged), weeks)
+
+        before, now = map(_standing_batches, (judged, tables.of_weeks(VERDICTS, weeks)))
+        if changed := [w for w in weeks if now.get(w) != before.get(w) or now.get(w) in grown]:
+            standing = F.col("batch_id").isin(list(now.values()))
+            loaded = tables.of_weeks(RECEIVED, changed).where(standing)
+            tables.replace_weeks("sales_raw", deliveries.raw_rows(loaded), changed)
 
     with warehouse.transaction() as tables:
         tables.create("sales_raw", deliveries.RAW_SCHEMA)
+        tables.create(RECEIVED, SCHEMAS["delivery_lines"])
+        tables.create(VERDICTS, VERDICTS_SCHEMA)
     return into_warehouse(lines, warehouse, "deliveries", update)
 
 
@@ -72,16 +86,28 @@ def follow_load_status(entries: DataFrame, warehouse: Warehouse) -> DataStreamWr
     return into_warehouse(batches, warehouse, LOAD_STATUS, update).outputMode("complete")
 
 
-def _standing_batches(lines: DataFrame) -> DataFrame:
-    """Per week, the id of its latest batch that has all its headers and no bad field."""
+def _judge(arrived: DataFrame, earlier: DataFrame, judged: DataFrame) -> DataFrame:
+    """The files' verdicts after the lines that arrived, and those that waited for their header."""
+    waiting = earlier.join(judged.where("not has_header"), "source_file", "left_semi")
+    due = arrived.unionByName(waiting).unionByName(earlier.where("line_no = 0"))
+    files = arrived.withColumns({"has_header": F.expr("line_no = 0"), "is_bad": F.lit(False)})
     return (
-        lines.groupBy("week_idx", "arrived_at", "batch_id", "source_file")
-        .agg(F.expr("bool_or(line_no = 0) as has_header"))
-        .groupBy("week_idx", "arrived_at", "batch_id")
-        .agg(F.expr("bool_and(has_header) as is_readable"))
-        .where("is_readable")
-        .join(deliveries.batch_errors(lines), "batch_id", "left_anti")
+        judged.unionByName(files.select(judged.columns))
+        .groupBy("week_idx", "arrived_at", "batch_id", "source_file")
+        .agg(F.expr("bool_or(has_header) as has_header"), F.expr("bool_or(is_bad) as is_bad"))
+        .join(deliveries.batch_errors(due), "batch_id", "left")
+        .withColumn("is_bad", F.expr("is_bad or error_message is not null"))
+        .select(judged.columns)
+    )
+
+
+def _standing_batches(verdicts: DataFrame) -> dict[int, str]:
+    """Per week, the id of its latest batch that has all its headers and no bad field."""
+    return dict(
+        verdicts.groupBy("week_idx", "arrived_at", "batch_id")
+        .agg(F.expr("bool_and(has_header and not is_bad) as is_good"))
+        .where("is_good")
         .groupBy("week_idx")
-        .agg(F.expr("max(struct(arrived_at, batch_id)).batch_id as batch_id"))
-        .select("batch_id")
+        .agg(F.expr("max(struct(arrived_at, batch_id)).batch_id"))
+        .collect()
     )

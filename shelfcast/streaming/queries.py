@@ -34,7 +34,7 @@ def stream_open_zero_runs(spark: SparkSession, folder: str) -> DataFrame:
     data, warehouse = RetailData(spark, folder), Warehouse.scratch(spark)
     lines = stream_table(spark, folder, "sales_raw")
     catch_up(sales.follow_open_runs(lines, data.prices, data["store_closures"], warehouse))
-    return warehouse.read(sales.OPEN_RUNS)
+    return warehouse.read(sales.OPEN_RUNS).drop("bucket")
 
 
 def stream_load_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ a stored table of thinned line weeks, of which a micro-batch rewrites only the w
 The last loaded cell wins whenever it arrives, so neither order nor replays matter.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,7 +15,7 @@ from shelfcast.insights.totals import store_days
 from shelfcast.operators import history
 from shelfcast.operators.prices import with_prices
 from shelfcast.operators.stockouts import current_runs
-from shelfcast.operators.weeks import thin, weeks_of_lines
+from shelfcast.operators.weeks import thin, thinned_weeks
 from shelfcast.session import materialize
 from shelfcast.sources.warehouse import Tables, Warehouse
 from shelfcast.streaming.sink import into_warehouse
@@ -26,7 +26,11 @@ STORE_UNITS_SCHEMA = "store_id string, date date, units bigint, n_series bigint,
 OPEN_RUNS = "open_zero_runs"
 OPEN_RUNS_SCHEMA = """
     item_id string, store_id string, last_sale_date date, run_length bigint, local_rate double,
-    is_suspected_stockout boolean"""
+    is_suspected_stockout boolean, bucket int"""
+
+# Stored rows lie in the order of their series' hash bucket, so that a read of a few series skips
+# the other pages by their statistics, and a change to a few series rewrites only their buckets.
+BUCKETS = 1024
 
 
 def follow_store_units(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -36,7 +40,7 @@ def follow_store_units(lines: DataFrame, warehouse: Warehouse) -> DataStreamWrit
         state = f"{STORE_UNITS}_state"
         if weeks := _absorb(tables, state, batch):
             # Histories start at the first touched week here, instead of at years of nulls.
-            touched = _stored_weeks(tables, state).where(F.col("week").isin(weeks))
+            touched = _as_line_weeks(tables.of_weeks(state, weeks))
             recent = history.histories(touched.withColumn("week", F.col("week") - min(weeks)))
             days = history.daily_rows(recent).withColumn("d_num", F.col("d_num") + 7 * min(weeks))
             totals = store_days(days)
@@ -51,34 +55,52 @@ def follow_store_units(lines: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 def follow_open_runs(
     lines: DataFrame, prices: DataFrame, closures: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Keep the series that have stopped selling current, by judging touched series anew."""
+    """Keep the series that have stopped selling current, by judging touched series anew.
 
-    def update(tables: Tables, batch: DataFrame) -> None:
-        state = f"{OPEN_RUNS}_state"
-        if _absorb(tables, state, batch):
-            touched = batch.select(*SERIES).distinct()
-            weeks = _stored_weeks(tables, state).join(touched, list(SERIES), "left_semi")
-            series = history.with_closures(with_prices(history.histories(weeks), prices), closures)
-            untouched = tables[OPEN_RUNS].join(touched, list(SERIES), "left_anti")
-            runs = current_runs(history.with_open_units(series))
-            tables.replace(OPEN_RUNS, untouched.unionByName(runs))
+    Prices only tell when a series was launched, so they are reduced to its first one here, once.
+    """
+    state, launches = f"{OPEN_RUNS}_state", f"{OPEN_RUNS}_launches"
 
+    def update(tables: Tables, batch: DataFrame) -> None:
+        if not _absorb(tables, state, batch):
+            return
+        touched = materialize(batch.select(*SERIES).distinct())
+        buckets = [bucket for (bucket,) in touched.select(_bucket()).distinct().collect()]
+        weeks, first_prices = (
+            tables[table].where(F.col("bucket").isin(buckets)).join(touched, list(SERIES), "semi")
+            for table in (state, launches)
+        )
+        series = with_prices(history.histories(_as_line_weeks(weeks)), first_prices)
+        runs = current_runs(history.with_open_units(history.with_closures(series, closures)))
+        others = tables.of_weeks(OPEN_RUNS, buckets).join(touched, list(SERIES), "left_anti")
+        rows = others.unionByName(runs.withColumn("bucket", _bucket()))
+        tables.replace_weeks(OPEN_RUNS, rows, buckets)
+
+    first_price = F.min("week").alias("week"), F.min_by("sell_price", "week").alias("sell_price")
     with warehouse.transaction() as tables:
-        tables.create(OPEN_RUNS, OPEN_RUNS_SCHEMA)
+        tables.create(OPEN_RUNS, OPEN_RUNS_SCHEMA, key="bucket")
+        tables.replace(launches, _by_bucket(prices.groupBy(*SERIES).agg(*first_price)))
     return into_warehouse(lines, warehouse, OPEN_RUNS, update)
 
 
 def _absorb(tables: Tables, state: str, batch: DataFrame) -> list[int]:
     """Merge a micro-batch into the stored line weeks, and return the weeks that it touches."""
-    rows = materialize(thin(weeks_of_lines(batch)))
+    rows = materialize(thinned_weeks(batch))
     weeks = [week for (week,) in rows.select("week").distinct().collect()]
     if weeks:
         if state in tables:
-            stored = _stored_weeks(tables, state).where(F.col("week").isin(weeks))
-            rows = thin(rows.unionByName(stored))
-        tables.replace_weeks(state, rows.withColumnRenamed("week", "week_idx"), weeks)
+            rows = thin(rows.unionByName(_as_line_weeks(tables.of_weeks(state, weeks))))
+        tables.replace_weeks(state, _by_bucket(rows.withColumnRenamed("week", "week_idx")), weeks)
     return weeks
 
 
-def _stored_weeks(tables: Tables, state: str) -> DataFrame:
-    return tables[state].withColumnRenamed("week_idx", "week")
+def _as_line_weeks(stored: DataFrame) -> DataFrame:
+    return stored.withColumnRenamed("week_idx", "week").drop("bucket")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash(*SERIES), F.lit(BUCKETS))
+
+
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", _bucket()).sortWithinPartitions("bucket")

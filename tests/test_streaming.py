@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import RetailData
 from shelfcast.operators.cells import day_cells
-from shelfcast.sources import files
+from shelfcast.sources import deliveries, files
 from shelfcast.sources.tables import stream_table
 from shelfcast.specs import statement
 from shelfcast.streaming import loads, sales
@@ -38,7 +38,7 @@ STREAMS = {
     "stream_open_zero_runs": (
         "sales_raw",
         open_runs,
-        lambda warehouse: warehouse.read(sales.OPEN_RUNS),
+        lambda warehouse: warehouse.read(sales.OPEN_RUNS).drop("bucket"),
     ),
     "stream_delivery_loads": (
         "delivery_lines",
@@ -91,8 +91,12 @@ def test_a_late_sale_ends_the_run_of_its_series_only(spark, warehouse, tmp_path)
     assert warehouse.read(sales.OPEN_RUNS).where("is_suspected_stockout").count() == 2
 
     made_up.add_file(folder, "sales_raw", [line(5, {"D_40": 1})])
+    # The file is deliberately corrupted, to show that no trigger reads the prices again.
+    (tmp_path / "sell_prices.parquet" / "part-0.parquet").write_text("no longer Parquet")
     catch_up(writer)
     assert warehouse.read(sales.OPEN_RUNS).select("store_id").collect() == [("TX_1",)]
+    _, rewritten = warehouse.published().listing[sales.OPEN_RUNS]["parts"]
+    assert spark.read.parquet(rewritten["path"]).isEmpty()
 
 
 def test_lines_wait_for_their_header_and_a_bad_one_brings_back_the_old_batch(
@@ -105,3 +109,26 @@ def test_lines_wait_for_their_header_and_a_bad_one_brings_back_the_old_batch(
         stream = stream_table(spark, str(tmp_path), "delivery_lines")
         catch_up(loads.follow_deliveries(stream, warehouse))
         assert day_cells(warehouse.read("sales_raw")).select("units").collect() == [(standing,)]
+
+
+def test_a_late_file_is_validated_alone_and_reloads_no_standing_batch(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def arrive(rows):
+        made_up.add_file(tmp_path, "delivery_lines", rows)
+        stream = stream_table(spark, str(tmp_path), "delivery_lines")
+        catch_up(loads.follow_deliveries(stream, warehouse))
+        return warehouse.published().listing
+
+    validate, validated = deliveries.batch_errors, []
+
+    def watch(lines):
+        validated.extend(lines.where("line_no != 0").select("line").collect())
+        return validate(lines)
+
+    before = arrive(delivery("standing", 0, 5, "d_1", *["1"] * 50))
+    monkeypatch.setattr(deliveries, "batch_errors", watch)
+    after = arrive(delivery("late", 0, 1, "d_1", "7"))
+    assert validated == [("7",)]
+    assert after["sales_raw"] == before["sales_raw"]
+    assert len(after[loads.RECEIVED]["parts"]) == 1
