@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.domain import SERIES
 from shelfcast.operators.cells import day_cells
-from shelfcast.plans import ingest, long_sales, weekly
+from shelfcast.plans import ingest, long_sales, release, weekly
 from shelfcast.plans.star_build import RAW_TABLES, build_star
 from shelfcast.plans.wide_table import publish_wide_table
 from shelfcast.quality import suites
@@ -58,10 +58,13 @@ def build_obt_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def declared_test_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the star under all 133 checks and report each. A failed layer skips the rest."""
+    """Evaluate all 133 checks as pass or fail, publishing nothing from the first failing layer on.
+
+    The report is returned either way, and any row that hasn't `passed` fails the command.
+    """
     warehouse = Warehouse.scratch(spark).adopt(folder, *RAW_TABLES)
     with suppress(CheckFailure):
-        build_star(warehouse, suites.LAYERS)
+        build_star(warehouse, suites.STRICT_LAYERS, evaluate_all=True)
     return warehouse.read("check_report")
 
 
@@ -71,3 +74,16 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     if weekly.refresh(warehouse, read_table(spark, folder, "delivery_lines"), FINAL_RUN):
         return weekly.summarize(warehouse.read("obt_sales"))
     return small_table(spark, [], weekly.SUMMARY_SCHEMA)
+
+
+def weekly_release_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the guarded release on top of a standing one, and report what blocked it.
+
+    The report is returned either way, and any row that hasn't `passed` fails the command.
+    """
+    warehouse = Warehouse.scratch(spark).adopt(folder, *RAW_TABLES)
+    build_star(warehouse)
+    publish_wide_table(warehouse)
+    with suppress(CheckFailure):
+        release.release(warehouse, read_table(spark, folder, "delivery_lines"))
+    return release.with_release_totals(warehouse)

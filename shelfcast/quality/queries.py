@@ -3,13 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.dataset import RetailData
 from shelfcast.domain import SERIES
 from shelfcast.operators.cells import lines_with_days, usable_lines
 from shelfcast.operators.history import daily_rows
-from shelfcast.quality import anomalies, audits, checks, loads, reports, suites, uncleaned
+from shelfcast.quality import anomalies, audits, loads, reports, uncleaned
 from shelfcast.session import materialize
 
 # The Saturday after the last delivery was due, and the Monday after that.
@@ -41,13 +40,12 @@ def dq_validity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """Thirteen checks on the keys of the raw tables. Gate on it with `checks.require_passed`."""
-    tests = checks.report(RetailData(spark, folder), suites.SOURCES)
-    return tests.select(F.concat_ws(".", "table", "test").alias("test"), "failures", "passed")
+    """Thirteen checks on the keys of the raw tables, which gate the guarded weekly release."""
+    return uncleaned.source_report(RetailData(spark, folder))
 
 
 def staging_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """Eleven checks on the uncleaned long sales and what joins them, to gate on likewise."""
+    """Eleven checks on the uncleaned long sales and what joins them, which gate it too."""
     data = RetailData(spark, folder)
     return uncleaned.staging_report(data.cells, data)
 
@@ -100,7 +98,7 @@ def rejected_sales_cells(spark: SparkSession, folder: str) -> DataFrame:
 def release_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The cells in which the earlier release differs from the current sales."""
     data = RetailData(spark, folder)
-    return audits.release_differences(data.spread("earlier_release"), data.histories)
+    return audits.release_differences(data["earlier_release"], data.histories)
 
 
 def chain_day_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """What keeps the queries fast at scale, pinned down on their physical plans."""
 
 import re
+import shutil
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +10,11 @@ from shelfcast import RetailData
 from shelfcast.catalog import all_queries
 from shelfcast.operators.history import with_closures
 from shelfcast.operators.weeks import thin, weeks_of_lines
+from shelfcast.quality import checks, suites
+from tests import made_up
 
+BY_SERIES = ["item_id", "store_id"]
+BY_SERIES_WEEK = [*BY_SERIES, "week"]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas", "InArrow")
 
 
@@ -23,12 +29,29 @@ def plan_of(spark, odd_folder, capsys):
 
 def shuffles(plan):
     keys = re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan)
-    return sorted(re.sub(r"#\d+L?", "", key) for key in keys)
+    return sorted(sorted(re.findall(r"\b([a-z]\w*)#", key)) for key in keys)
 
 
 @pytest.mark.parametrize("query", ["sales_spikes", "causal_sales_spikes", "year_ago_units"])
-def test_work_on_histories_takes_one_shuffle(plan_of, query):
-    assert shuffles(plan_of(query)) == ["item_id, store_id"]
+def test_work_on_histories_combines_the_sales_and_gathers_them_once(plan_of, query):
+    assert shuffles(plan_of(query)) == [BY_SERIES, BY_SERIES_WEEK]
+
+
+def test_the_same_bytes_give_the_same_plan_as_a_file_and_as_a_folder(spark, tmp_path, capsys):
+    folders = made_up.write_folder(tmp_path / "folders", sales_raw=made_up.history([1] * 70))
+    (tmp_path / "files").mkdir()
+    for table in Path(folders).iterdir():
+        shutil.copy(table / "part-0.parquet", tmp_path / "files" / table.name)
+    plans = []
+    for folder in (folders, str(tmp_path / "files")):
+        all_queries()["wrmsse_sku"](spark, folder).explain("formatted")
+        plans.append(re.findall(r"^\(\d+\) (\w+)", capsys.readouterr().out, re.MULTILINE))
+    assert plans[0] == plans[1] != []
+
+
+def test_the_checks_scan_the_fact_twice_and_the_wide_join_once():
+    assert [table for table, _ in checks.passes(suites.STAR)].count("fact_sales") == 2
+    assert len(checks.passes(suites.WIDE)) == 1
 
 
 @pytest.mark.parametrize(
@@ -38,8 +61,8 @@ def test_work_on_histories_takes_one_shuffle(plan_of, query):
         *("nb_dispersion_fit", "baseline_croston_sba"),
     ],
 )
-def test_work_on_open_days_shuffles_sales_prices_and_closures_once_each(plan_of, query):
-    assert shuffles(plan_of(query)) == ["item_id, store_id", "item_id, store_id", "store_id"]
+def test_work_on_open_days_adds_one_shuffle_each_for_prices_and_closures(plan_of, query):
+    assert shuffles(plan_of(query)) == [BY_SERIES, BY_SERIES, BY_SERIES_WEEK, ["store_id"]]
 
 
 @pytest.mark.parametrize("query", ["censoring_sensitivity", "dq_precision", "series_profile"])
