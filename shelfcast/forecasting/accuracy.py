@@ -250,17 +250,14 @@ def day_type_errors(windows: DataFrame, days: DataFrame) -> DataFrame:
     ).drop("squared_error")
 
 
-def recommend(windows: DataFrame, segment: str, lead_days: int = 7) -> DataFrame:
-    """Per segment, each model's lead-time WAPE beside that of the flat feature `baseline`.
-
-    The model with the greatest skill is recommended, but only if it beats the baseline.
-    """
+def block_skill(windows: DataFrame, by: Sequence[str], lead_days: int) -> DataFrame:
+    """Per `by`, the lead-time WAPE beside that of the flat feature `baseline`, and the skill."""
     # Decimal sums don't depend on the order of rows, so equal models tie exactly.
     baseline_error = F.expr(f"cast(abs(actual - {lead_days} * baseline[0]) as decimal(28, 10))")
     actual = F.sum("actual")
-    scores = (
+    return (
         blocks(windows, [lead_days])
-        .groupBy(segment, "model")
+        .groupBy(*by)
         .agg(
             F.count("*").alias("n_blocks"),
             ratio(F.sum(F.abs("error")), actual).alias("model_wape"),
@@ -268,6 +265,11 @@ def recommend(windows: DataFrame, segment: str, lead_days: int = 7) -> DataFrame
         )
         .withColumn("skill", 1 - ratio("model_wape", "baseline_wape"))
     )
+
+
+def recommend(windows: DataFrame, segment: str, lead_days: int = 7) -> DataFrame:
+    """Per segment, each model's `block_skill`. The best is recommended if it beats the baseline."""
+    scores = block_skill(windows, [segment, "model"], lead_days)
     place = F.row_number().over(Window.partitionBy(segment).orderBy(F.desc("skill"), "model"))
     is_best = F.coalesce((place == 1) & (F.col("skill") > 0), F.lit(False))
     return scores.withColumn("is_recommended", is_best)

@@ -61,12 +61,7 @@ def score_against_baselines(
 
     `model_skill` is the share of that row's daily absolute error which the model avoids.
     """
-    rivals = materialize(
-        baseline_windows(series, baselines, [first_day], **accuracy.wrmsse_features())
-    )
-    context = rivals.where(F.col("model") == baselines[0]).drop("model", "forecast")
-    own = model_windows.select(*SERIES, *SCORED, "forecast").join(context, [*SERIES, "first_day"])
-    windows = rivals.unionByName(own)
+    windows = _beside_baselines(model_windows, series, [first_day], baselines)
     weekly = accuracy.lead_time_wape(windows, [7]).selectExpr(*SCORED, "wape as wape_sku_7d")
     scores = materialize(_daily_scores(windows).join(weekly, list(SCORED), "left"))
     model_wape = scores.where(~F.col("model").isin(*baselines)).select("wape_sku_day").scalar()
@@ -80,11 +75,66 @@ def score_against_baselines(
     )
 
 
-def _daily_scores(windows: DataFrame) -> DataFrame:
+def recommend_by_class(
+    model_windows: DataFrame, series: DataFrame, first_days: Sequence[int], baselines: Sequence[str]
+) -> DataFrame:
+    """Per `abc_class`, a model's mean scores over the windows beside the best baseline's.
+
+    The model is recommended only if it has both a lower 7-day WAPE and a lower WRMSSE than every
+    baseline. Otherwise the baseline with the least WAPE is, and ties go by name.
+    """
+    windows = materialize(
+        _beside_baselines(model_windows, series, first_days, baselines, "abc_class")
+    )
+    weekly = blocks(windows, [7]).groupBy(*SCORED, "abc_class")
+    scores = (
+        _daily_scores(windows, "abc_class")
+        .unionByName(weekly.agg(_block_wape(F.lit(True)).alias("wape")), allowMissingColumns=True)
+        .groupBy("abc_class", "model")
+        .agg(*(F.avg(metric).alias(metric) for metric in ("wape", "wrmsse", "bias")))
+    )
+    is_rival = F.col("model").isin(*baselines)
+    ranked = F.struct(F.round("wape", 9), "model", "wape")
+    classes = scores.groupBy("abc_class").agg(
+        F.min(F.when(is_rival & F.col("wape").isNotNull(), ranked)).alias("best"),
+        F.min(F.when(is_rival, F.col("wrmsse"))).alias("baseline_wrmsse"),
+        F.max(F.when(~is_rival, F.struct("model", "wape", "wrmsse", "bias"))).alias("own"),
+    )
+    sizes = series.groupBy("abc_class").agg(F.count("*").alias("n_series"))
+    wins = "own.wape < best.wape and own.wrmsse < baseline_wrmsse"
+    return sizes.join(classes, "abc_class", "left").selectExpr(
+        "abc_class",
+        "n_series",
+        "best.model as best_baseline",
+        "best.wape as baseline_wape",
+        "baseline_wrmsse",
+        *(f"own.{metric} as model_{metric}" for metric in ("wape", "wrmsse", "bias")),
+        "1 - try_divide(own.wape, best.wape) as skill",
+        f"if({wins}, own.model, best.model) as recommended",
+    )
+
+
+def _beside_baselines(
+    model_windows: DataFrame,
+    series: DataFrame,
+    first_days: Sequence[int],
+    baselines: Sequence[str],
+    *keep: str,
+) -> DataFrame:
+    """The windows of the baselines and of a model, with the same actuals, scales and weights."""
+    rivals = materialize(
+        baseline_windows(series, baselines, first_days, *keep, **accuracy.wrmsse_features())
+    )
+    context = rivals.where(F.col("model") == baselines[0]).drop("model", "forecast")
+    own = model_windows.select(*SERIES, *SCORED, "forecast").join(context, [*SERIES, "first_day"])
+    return rivals.unionByName(own)
+
+
+def _daily_scores(windows: DataFrame, *by: str) -> DataFrame:
     actual = F.sum("actual_units")
     return (
-        accuracy.series_errors(windows, "scale", "weight")
-        .groupBy(*SCORED)
+        accuracy.series_errors(windows, "scale", "weight", *by)
+        .groupBy(*SCORED, *by)
         .agg(
             F.avg(ratio("abs_error", "actual_units")).alias("wape_series_mean"),
             ratio(F.sum("abs_error"), actual).alias("wape_sku_day"),

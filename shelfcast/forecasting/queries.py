@@ -144,6 +144,14 @@ def demand_model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return _holdout(spark, folder)[1]
 
 
+def demand_model_by_abc_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Per revenue class, the demand model against four baselines; recommended if it beats all."""
+    data = RetailData(spark, folder)
+    series = with_abc_class(data.series)
+    forecasts = model.forecast_windows(series, data.days, BACKTEST_WINDOWS)
+    return backtest.recommend_by_class(forecasts, series, BACKTEST_WINDOWS, baselines.RIVALS)
+
+
 def demand_model_horizon(spark: SparkSession, folder: str) -> DataFrame:
     """The demand model's forecasts of the 28 unobserved days, as a stored table."""
     data = RetailData(spark, folder)

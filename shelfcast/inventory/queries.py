@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from shelfcast.dataset import RetailData
 from shelfcast.domain import HOLDOUT_START, HORIZON_START, SERIES
 from shelfcast.forecasting import model
-from shelfcast.forecasting.baselines import RIVALS, baseline_windows
-from shelfcast.forecasting.windows import last_windows, submitted_windows
-from shelfcast.inventory import safety_stock, segments
+from shelfcast.forecasting.baselines import RIVALS, baseline_windows, moving_mean
+from shelfcast.forecasting.windows import first_open_day, last_windows, submitted_windows
+from shelfcast.inventory import replenishment, safety_stock, segments
+from shelfcast.inventory.replenishment import Assumptions
 from shelfcast.inventory.safety_stock import with_price_on
 from shelfcast.sources.warehouse import Warehouse
 
 # Eleven windows to learn the errors from, and the holdout.
 SERVICE_WINDOWS = last_windows(12)
+PLANNING_WINDOWS = (*SERVICE_WINDOWS, HORIZON_START)
+PLANNING_COLUMNS = ("dept_id", "demand_class", "price")
 
 
 def abc_class(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +26,7 @@ def abc_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def intermittency_class(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' demand classed as smooth, erratic, intermittent or lumpy."""
-    classed = segments.with_demand_class(RetailData(spark, folder).series)
+    classed = _sellers(RetailData(spark, folder))
     return classed.select(*SERIES, "n_days", "n_demands", "adi", "cv2", "demand_class")
 
 
@@ -38,7 +41,7 @@ def safety_stock_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Safety stock from errors pooled by department and demand class, steadier for slow sellers."""
     data = RetailData(spark, folder)
     segment = ("dept_id", "demand_class")
-    windows = submitted_windows(data.submissions, segments.with_demand_class(data.series), *segment)
+    windows = submitted_windows(data.submissions, _sellers(data), *segment)
     return safety_stock.pooled_stock(windows, *segment)
 
 
@@ -60,13 +63,15 @@ def service_curve(spark: SparkSession, folder: str) -> DataFrame:
 
     The safety stock of each method and series is stored on the way.
     """
-    data = RetailData(spark, folder)
-    series = with_price_on(data.series, HOLDOUT_START)
-    submitted = submitted_windows(data.submissions, series, "price").withColumns(
-        {"forecast": F.col("forecast").cast("array<double>"), "is_baseline": F.lit(False)}
-    )
-    rivals = baseline_windows(series, RIVALS, SERVICE_WINDOWS, "price")
-    return _stored_curve(submitted, rivals)
+    stocks = _stocks_of_all_methods(RetailData(spark, folder))
+    return safety_stock.service_curve(stocks, ["method", "is_baseline"])
+
+
+def holding_cost_curve(
+    spark: SparkSession, folder: str, rate: float = safety_stock.HOLDING_RATE
+) -> DataFrame:
+    """Per method, lead time and service target, what its safety stock costs a year to hold."""
+    return safety_stock.holding_costs(_stocks_of_all_methods(RetailData(spark, folder)), rate)
 
 
 def model_service_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,13 +84,52 @@ def model_service_curve(spark: SparkSession, folder: str) -> DataFrame:
     keep = ("abc_class", "price")
     rivals = baseline_windows(series, RIVALS, SERVICE_WINDOWS, *keep)
     own = model.forecast_windows(series, data.days, SERVICE_WINDOWS, *keep).select(rivals.columns)
-    return _stored_curve(own.withColumn("is_baseline", F.lit(False)), rivals, "abc_class")
+    stocks = _stored_stocks(_with_rivals(own, rivals), "abc_class")
+    return safety_stock.service_curve(stocks, ["abc_class", "method", "is_baseline"])
+
+
+def demand_model_reorder_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series' reorder point from the demand model's own forecast and backtest errors.
+
+    The model is fitted anew before each window, and slow sellers pool their errors by segment.
+    """
+    data = RetailData(spark, folder)
+    series = with_price_on(segments.with_demand_class(data.series), HORIZON_START)
+    windows = model.forecast_windows(series, data.days, PLANNING_WINDOWS, *PLANNING_COLUMNS)
+    return replenishment.pooled_reorder_points(windows).drop("model", "price")
+
+
+def replenishment_plan(
+    spark: SparkSession, folder: str, assumed: Assumptions = Assumptions()
+) -> DataFrame:
+    """Per series, its revenue class's best forecast, when to reorder by it, and how much."""
+    data = RetailData(spark, folder)
+    opened = segments.with_abc_class(data.series).where(first_open_day().isNotNull())
+    series = with_price_on(segments.with_demand_class(opened), HORIZON_START)
+    keep, benchmark = ("abc_class", *PLANNING_COLUMNS), {"baseline": moving_mean(28)}
+    submitted = submitted_windows(data.submissions, series, *keep, **benchmark)
+    rivals = baseline_windows(series, RIVALS, PLANNING_WINDOWS, *keep, **benchmark)
+    return replenishment.replenishment_plan(_with_rivals(submitted, rivals), assumed)
+
+
+def _sellers(data: RetailData) -> DataFrame:
+    return segments.with_demand_class(data.series).where("n_demands > 0")
+
+
+def _stocks_of_all_methods(data: RetailData) -> DataFrame:
+    series = with_price_on(data.series, HOLDOUT_START)
+    submitted = submitted_windows(data.submissions, series, "price")
+    rivals = baseline_windows(series, RIVALS, SERVICE_WINDOWS, "price")
+    return _stored_stocks(_with_rivals(submitted, rivals))
+
+
+def _with_rivals(models: DataFrame, rivals: DataFrame) -> DataFrame:
+    marks = {"forecast": F.col("forecast").cast("array<double>"), "is_baseline": F.lit(False)}
+    return models.withColumns(marks).unionByName(rivals.withColumn("is_baseline", F.lit(True)))
 
 
-def _stored_curve(models: DataFrame, rivals: DataFrame, *segment: str) -> DataFrame:
-    windows = models.unionByName(rivals.withColumn("is_baseline", F.lit(True)))
+def _stored_stocks(windows: DataFrame, *segment: str) -> DataFrame:
     stocks = safety_stock.holdout_stock(windows, "is_baseline", *segment)
-    stored = Warehouse.scratch(windows.sparkSession).write(
+    return Warehouse.scratch(windows.sparkSession).write(
         "safety_stock", stocks.withColumnRenamed("model", "method")
     )
-    return safety_stock.service_curve(stored, [*segment, "method", "is_baseline"])

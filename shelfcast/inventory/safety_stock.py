@@ -22,6 +22,9 @@ LEAD_DAYS = (3, 7, 14)
 BASE_LEAD_DAYS = 7
 SERVICE_PERCENTS = (90, 95, 98)
 
+# What it is assumed to cost to hold stock for a year, as a share of its value.
+HOLDING_RATE = 0.25
+
 # Forecasts in floating point can miss an equal safety stock in the last digits.
 FLOAT_TOLERANCE = 1e-6
 
@@ -43,14 +46,14 @@ def reorder_points(windows: DataFrame) -> DataFrame:
         with_blocks(windows, LEAD_DAYS)
         .groupBy("model", *SERIES, "lead_days")
         .agg(
-            _sorted_errors(F.lit(True)).alias("errors"),
-            _in_window(HORIZON_START, "lead_demand"),
-            _in_window(HORIZON_START, "price"),
+            sorted_errors(F.lit(True)).alias("errors"),
+            in_window(HORIZON_START, "lead_demand"),
+            in_window(HORIZON_START, "price"),
         )
         .where("lead_demand is not null and size(errors) > 0")
     )
     stock = F.col("safety_stock")
-    return _per_target(history, "errors").select(
+    return per_target(history, "errors").select(
         "model",
         *SERIES,
         "lead_days",
@@ -64,17 +67,25 @@ def reorder_points(windows: DataFrame) -> DataFrame:
 
 
 def pooled_stock(windows: DataFrame, *segment: str) -> DataFrame:
-    """Per model and segment, the exact percentiles of all its series' weekly errors.
-
-    A segment can hold most of the data, so it is never gathered. Equal errors are counted, the
-    counts are accumulated in ranges, and the error whose count crosses the rank is picked.
-    """
+    """Per model and segment, the exact percentiles of all its series' weekly errors."""
     group = ["model", *segment]
     per_series = (
         with_blocks(windows, [BASE_LEAD_DAYS])
         .groupBy(*group, *SERIES)
-        .agg(_sorted_errors(F.lit(True)).alias("errors"))
+        .agg(sorted_errors(F.lit(True)).alias("errors"))
     )
+    stocks = pooled_percentiles(per_series, group, SERVICE_PERCENTS)
+    return stocks.withColumn("safety_stock", F.col("safety_stock").cast("decimal(24,3)"))
+
+
+def pooled_percentiles(
+    per_series: DataFrame, group: list[str], percents: Sequence[int]
+) -> DataFrame:
+    """Per `group` and `service_pct`, the exact percentile of its rows' `errors` as `safety_stock`.
+
+    A group can hold most of the data, so it is never gathered. Equal errors are counted, the
+    counts are accumulated in ranges, and the error whose count crosses the rank is picked.
+    """
     histogram = (
         per_series.select(*group, F.posexplode("errors").alias("index", "error"))
         .groupBy(*group, "error")
@@ -89,15 +100,9 @@ def pooled_stock(windows: DataFrame, *segment: str) -> DataFrame:
     rank = F.col("start") + percentile_rank(F.col("n_blocks"), F.col("service_pct"))
     return (
         ranked.join(splittable(groups), group)
-        .withColumn("service_pct", F.explode(F.lit(list(SERVICE_PERCENTS))))
+        .withColumn("service_pct", F.explode(F.lit(list(percents))))
         .where(rank.between(F.col("so_far") - F.col("n") + 1, F.col("so_far")))
-        .select(
-            *group,
-            "service_pct",
-            "n_series",
-            "n_blocks",
-            F.col("error").cast("decimal(24,3)").alias("safety_stock"),
-        )
+        .selectExpr(*group, "service_pct", "n_series", "n_blocks", "error as safety_stock")
     )
 
 
@@ -134,7 +139,7 @@ def rolling_service(windows: DataFrame) -> DataFrame:
         .where("size(errors) > 0 and size(earlier) > 0")
     )
     return (
-        _per_target(tested, "earlier", served_among="errors")
+        per_target(tested, "earlier", served_among="errors")
         .groupBy("model", "first_day", "lead_days", "service_pct")
         .agg(F.sum(F.size("errors")).alias("n_blocks"), F.sum("n_served").alias("n_served"))
         .withColumn("service_level", ratio("n_served", "n_blocks"))
@@ -150,13 +155,13 @@ def holdout_stock(windows: DataFrame, *keep: str) -> DataFrame:
         with_blocks(windows, LEAD_DAYS)
         .groupBy("model", *keep, *SERIES, "lead_days")
         .agg(
-            _sorted_errors(F.col("first_day") < HOLDOUT_START).alias("earlier"),
-            _sorted_errors(F.col("first_day") == HOLDOUT_START).alias("holdout"),
-            _in_window(HOLDOUT_START, "price"),
+            sorted_errors(F.col("first_day") < HOLDOUT_START).alias("earlier"),
+            sorted_errors(F.col("first_day") == HOLDOUT_START).alias("holdout"),
+            in_window(HOLDOUT_START, "price"),
         )
         .where("size(earlier) > 0")
     )
-    stocks = _per_target(history, "earlier", served_among="holdout", tolerance=FLOAT_TOLERANCE)
+    stocks = per_target(history, "earlier", served_among="holdout", tolerance=FLOAT_TOLERANCE)
     return stocks.withColumn("n_blocks", F.size("holdout")).drop("earlier", "holdout")
 
 
@@ -174,18 +179,49 @@ def service_curve(stocks: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _sorted_errors(counts: Column) -> Column:
+def holding_costs(stocks: DataFrame, rate: float = HOLDING_RATE) -> DataFrame:
+    """What the `holdout_stock` of each `method` costs a year at `rate`, beside its service.
+
+    A negative stock holds nothing, so no series offsets another. `cost_vs_mean28` compares with
+    that baseline over only the series that count for both.
+    """
+    is_benchmark = F.col("is_baseline") & (F.col("method") == "mean28")
+    same_target = Window.partitionBy(*SERIES, "lead_days", "service_pct")
+    value, benchmark = F.col("value"), F.col("benchmark")
+    comparable = ratio(F.sum(F.when(benchmark.isNotNull(), value)), F.sum(benchmark))
+    return (
+        stocks.where("n_blocks > 0")
+        .withColumn("held", F.greatest("safety_stock", F.lit(0.0)))
+        .withColumn("value", F.coalesce(F.col("held") * F.col("price"), F.lit(0.0)))
+        .withColumn("benchmark", F.max(F.when(is_benchmark, value)).over(same_target))
+        .groupBy("method", "is_baseline", "lead_days", "service_pct")
+        .agg(
+            F.count("*").alias("n_series"),
+            ratio(F.sum("n_served"), F.sum("n_blocks")).alias("service_level"),
+            F.sum("held").alias("held_units"),
+            F.sum(value).alias("held_value"),
+            (rate * F.sum(value)).alias("yearly_cost"),
+            F.when(rate * F.sum(benchmark) >= FLOAT_TOLERANCE, comparable).alias("cost_vs_mean28"),
+        )
+    )
+
+
+def sorted_errors(counts: Column) -> Column:
     """Aggregate over one model's windows of one series, of which the calendar allows only few."""
     errors = F.flatten(F.collect_list(F.when(counts, F.col("errors"))))
     return F.sort_array(F.array_compact(errors))
 
 
-def _in_window(first_day: int, column: str) -> Column:
+def in_window(first_day: int, column: str) -> Column:
     return F.max(F.when(F.col("first_day") == first_day, F.col(column))).alias(column)
 
 
-def _per_target(
-    rows: DataFrame, errors: str, served_among: str | None = None, tolerance: float = 0
+def per_target(
+    rows: DataFrame,
+    errors: str,
+    served_among: str | None = None,
+    tolerance: float = 0,
+    percents: Sequence[int] = SERVICE_PERCENTS,
 ) -> DataFrame:
     """One row per `service_pct` with the `safety_stock` from the sorted `errors`.
 
@@ -201,4 +237,4 @@ def _per_target(
             fields.append(F.size(served).alias("n_served"))
         return F.struct(*fields)
 
-    return rows.select("*", F.inline(F.transform(F.lit(list(SERVICE_PERCENTS)), target)))
+    return rows.select("*", F.inline(F.transform(F.lit(list(percents)), target)))

@@ -7,7 +7,7 @@ from shelfcast.domain import SERIES
 from shelfcast.functions.arrays import positives, total
 from shelfcast.functions.binding import once
 from shelfcast.functions.numbers import ratio, square, sum_or_zero
-from shelfcast.operators.daily import priced_days
+from shelfcast.operators.history import week_total
 from shelfcast.operators.ordering import with_running_totals
 from shelfcast.operators.stockouts import active_units
 from shelfcast.session import broadcast_if_small, materialize
@@ -23,8 +23,9 @@ CV2_LIMIT = 49
 
 def revenues(series: DataFrame) -> DataFrame:
     """Each priced history's `revenue`. Unpriced days add nothing."""
-    earned = sum_or_zero(F.when(F.col("units") > 0, F.col("revenue")))
-    return priced_days(series).groupBy(*SERIES).agg(earned.cast("decimal(38,2)").alias("revenue"))
+    weeks = series.select(*SERIES, "units", F.posexplode_outer("prices").alias("week", "price"))
+    earned = sum_or_zero(week_total("units", "week", missing_as_zero=True) * F.col("price"))
+    return weeks.groupBy(*SERIES).agg(earned.cast("decimal(38,2)").alias("revenue"))
 
 
 def abc_classes(series_revenues: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def with_abc_class(series: DataFrame) -> DataFrame:
 
 
 def with_demand_class(series: DataFrame) -> DataFrame:
-    """The series that ever sold on an open day, classed by their active days.
+    """The series classed by their active days. One that never sold on an open day has no class.
 
     `adi` is the days per sale, and `cv2` the squared coefficient of variation of a sale's size.
     """
@@ -72,7 +73,6 @@ def with_demand_class(series: DataFrame) -> DataFrame:
     )
     measured = (
         series.withColumn("sales", once(positives("open_units")))
-        .where("size(sales) > 0")
         .withColumn("sums", once(sums))
         .select(*series.columns, "sums.*")
     )
@@ -80,7 +80,8 @@ def with_demand_class(series: DataFrame) -> DataFrame:
     is_frequent = 100 * F.col("n_days") < ADI_LIMIT * F.col("n_demands")
     is_even = 100 * spread < CV2_LIMIT * F.col("squared_total")
     demand_class = (
-        F.when(is_frequent & is_even, "smooth")
+        F.when(F.col("n_demands") == 0, None)
+        .when(is_frequent & is_even, "smooth")
         .when(is_frequent, "erratic")
         .when(is_even, "intermittent")
         .otherwise("lumpy")

@@ -1,28 +1,4 @@
-WITH all_blocks AS (
-    SELECT model AS method, false AS is_baseline, first_day, item_id, store_id, lead_days,
-           error::DOUBLE AS error
-    FROM blocks
-    UNION ALL
-    SELECT method, true, first_day, item_id, store_id, lead_days, sum(units - forecast)
-    FROM (SELECT *, unnest([3, 7, 14]) AS lead_days FROM baseline_pairs)
-    WHERE method NOT IN ('zero', 'mean30')
-    GROUP BY method, first_day, item_id, store_id, lead_days, (d_num - first_day) // lead_days
-    HAVING count(*) = lead_days
-),
-stocks AS (
-    SELECT *, earlier[(service_pct * len(earlier) + 99) // 100] AS stock
-    FROM (
-        SELECT method, is_baseline, item_id, store_id, lead_days,
-               list(error ORDER BY error) FILTER (first_day < 1914) AS earlier,
-               list(error) FILTER (first_day = 1914) AS holdout, unnest([90, 95, 98]) AS service_pct
-        FROM all_blocks GROUP BY method, is_baseline, item_id, store_id, lead_days
-    )
-    WHERE len(earlier) > 0 AND len(holdout) > 0
-)
 SELECT method, is_baseline, lead_days, service_pct, count(*) AS n_series,
-       sum(len([error FOR error IN holdout IF error <= stock + 0.000001])) / sum(len(holdout))
-           AS service_level,
-       sum(stock) AS stock_units, sum(stock * coalesce(sell_price, 0)) AS stock_value
-FROM stocks
-LEFT JOIN (FROM prices JOIN days USING (wm_yr_wk) WHERE d_num = 1914) USING (item_id, store_id)
-GROUP BY ALL
+       sum(n_served) / sum(len(holdout)) AS service_level,
+       sum(stock) AS stock_units, sum(stock * price) AS stock_value
+FROM holdout_stocks GROUP BY ALL

@@ -207,11 +207,11 @@ blocks AS (
     GROUP BY ALL HAVING count(*) = lead_days
 ),
 
--- The baselines, for the last twelve windows and for any other that a model has forecast.
+-- The baselines, for the last twelve windows, the horizon and any other that a model has forecast.
 baseline_windows AS (SELECT unnest(range(1606, 1915, 28)) AS first_day),
 before_window AS (
     SELECT first_day::INT AS first_day, item_id, store_id, d_num, units, revenue
-    FROM (FROM baseline_windows UNION SELECT first_day FROM pairs)
+    FROM (FROM baseline_windows UNION SELECT 1942 UNION SELECT first_day FROM pairs)
     JOIN open_rows ON d_num < first_day
 ),
 demands AS (
@@ -275,6 +275,32 @@ scales AS (
     GROUP BY ALL HAVING scale > 0
 ),
 
+-- The blocks of submitted models and rival baselines, and their safety stock before the holdout.
+method_blocks AS (
+    SELECT model AS method, false AS is_baseline, first_day, item_id, store_id, lead_days, actual,
+           error::DOUBLE AS error
+    FROM blocks
+    UNION ALL
+    SELECT method, true, first_day, item_id, store_id, lead_days, sum(units), sum(units - forecast)
+    FROM (SELECT *, unnest([3, 7, 14]) AS lead_days FROM baseline_pairs)
+    WHERE method NOT IN ('zero', 'mean30')
+    GROUP BY method, first_day, item_id, store_id, lead_days, (d_num - first_day) // lead_days
+    HAVING count(*) = lead_days
+),
+holdout_stocks AS (
+    SELECT errors.*, earlier[(service_pct * len(earlier) + 99) // 100] AS stock,
+           len([error FOR error IN holdout IF error <= stock + 0.000001]) AS n_served,
+           coalesce(sell_price, 0) AS price
+    FROM (
+        SELECT method, is_baseline, item_id, store_id, lead_days,
+               list(error ORDER BY error) FILTER (first_day < 1914) AS earlier,
+               list(error) FILTER (first_day = 1914) AS holdout, unnest([90, 95, 98]) AS service_pct
+        FROM method_blocks GROUP BY method, is_baseline, item_id, store_id, lead_days
+    ) errors
+    LEFT JOIN (FROM prices JOIN days USING (wm_yr_wk) WHERE d_num = 1914) USING (item_id, store_id)
+    WHERE len(earlier) > 0 AND len(holdout) > 0
+),
+
 -- The log entries of each week's latest successful load.
 successes AS (
     SELECT DISTINCT * FROM load_log

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast import RetailData
 from shelfcast.domain import HOLDOUT_START, HORIZON_START, LAST_DAY, SERIES
 from shelfcast.forecasting import baselines, model, queries
-from shelfcast.inventory.queries import model_service_curve
+from shelfcast.inventory.queries import demand_model_reorder_points, model_service_curve
 from shelfcast.specs import statement
 from tests import made_up
 from tests.compare import ask, assert_same, run_sql
@@ -112,3 +112,30 @@ def test_the_class_curves_add_up_to_the_overall_curves_of_the_baselines(spark, o
     assert by_method["n_series", model.NAME].equals(by_method["n_series", "mean28"])
     rising = by_method["stock_units", model.NAME].groupby(["abc_class", "lead_days"])
     assert rising.is_monotonic_increasing.all()
+
+
+def test_reorder_points_add_a_plausible_stock_to_the_horizon_forecast(spark, sample_folder):
+    points = demand_model_reorder_points(spark, sample_folder).toArrow().to_pandas()
+    horizon = queries.demand_model_horizon(spark, sample_folder).toArrow().to_pandas()
+    first_week = horizon[horizon["d_num"] < HORIZON_START + 7].groupby(KEY)["forecast"].sum()
+    weekly = points.query("lead_days == 7 and service_pct == 95").set_index(KEY).sort_index()
+    assert len(points) == 9 * len(first_week)
+    assert np.allclose(weekly["reorder_point"] - weekly["safety_stock"], first_week)
+    (mean28,) = ask(
+        sample_folder,
+        """SELECT sum(stock) AS stock FROM holdout_stocks
+           WHERE is_baseline AND method = 'mean28' AND lead_days = 7 AND service_pct = 95""",
+    )
+    assert 0.5 < weekly["safety_stock"].sum() / mean28["stock"] < 1.4
+
+
+def test_each_revenue_class_has_scores_close_to_those_of_its_best_baseline(spark, sample_folder):
+    rows = queries.demand_model_by_abc_class(spark, sample_folder).collect()
+    sizes = ask(sample_folder, "SELECT abc_class, count(*) FROM revenue_classes GROUP BY 1")
+    assert {row[:2] for row in rows} == {tuple(size.values()) for size in sizes}
+    assert all(0.7 < row.model_wape / row.baseline_wape < 1.25 for row in rows)
+
+
+def test_planning_from_empty_tables_gives_no_rows(spark, empty_folder):
+    assert demand_model_reorder_points(spark, empty_folder).collect() == []
+    assert queries.demand_model_by_abc_class(spark, empty_folder).collect() == []
