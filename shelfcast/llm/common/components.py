@@ -21,7 +21,7 @@ def components(edges: DataFrame) -> DataFrame:
     centre of a huge star is never gathered, and each pass is checkpointed.
     """
     while True:
-        stars = materialize(_stars(edges.repartition("node").sortWithinPartitions("node")))
+        stars = materialize(_stars(edges.repartition("node")))
         ends = stars.union(stars.select("root", "root"))
         roots = ends.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other"))
         if not roots.where(F.col("root") != F.col("other")).count():
@@ -43,7 +43,9 @@ def least_members(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _stars(edges: DataFrame) -> DataFrame:
-    return map_batches(edges, _contract_batches, "node long, root long")
+    # Sorting keeps a node's edges together, and lets a task that is run again give the same stars.
+    ordered = edges.sortWithinPartitions("node", "root")
+    return map_batches(ordered, _contract_batches, "node long, root long")
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
