@@ -142,6 +142,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+ALL = (
+    document_languages,
+    packed_pieces,
+    language_model_scores,
+    personal_data_spans,
+    nearest_embeddings,
+    repeated_passages,
+    near_duplicate_classes,
+    toxicity_scores,
+    document_shards,
+    benchmark_contamination,
+)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from shelfcast.llm import queries
+from shelfcast.llm.__main__ import main
 from shelfcast.llm.sharding import assign_shards, moved_records, shard_of, write_shards
 from tests.llm.corpus import bag
 
@@ -62,3 +63,8 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert bag(assigned, "doc_id", "text", "`a.b`") == bag(odd_docs, "doc_id", "text", "`a.b`")
     assert len(bag(assigned, "doc_id", "shard")) == len(bag(odd_docs, "doc_id"))
     assert assign_shards(no_docs, [1]).collect() == []
+
+
+def test_the_command_line_stores_a_query(spark, sample_folder, sample_texts, tmp_path):
+    main(["document_shards", "--data", sample_folder, "--output", str(tmp_path / "shards")])
+    assert spark.read.parquet(str(tmp_path / "shards")).count() == len(sample_texts)
