@@ -3,15 +3,15 @@
 1. Copies collapse into one node per distinct text, which gets a MinHash signature cut into bands.
 2. A shuffle on the band hashes finds the buckets. Each member is tied to its bucket's first node
    only, so a bucket costs as many rows as it has members, and tied nodes form a neighbourhood.
-3. A neighbourhood is cut into blocks that fit in memory. A text travels once to each pair of
-   blocks (a tile) in which it has a bucket mate, however many bands they share.
-4. A tile verifies its pairs on their full n-gram sets as one matrix, and passes on only a link
+3. In a large neighbourhood, the texts close to its centre are its core. The triangle inequality
+   proves them all linked, so a flood of near copies is never compared pair by pair.
+4. A neighbourhood is cut into blocks that fit in memory. A text travels once to each pair of
+   blocks (a tile) in which it has a bucket mate left to verify, however many bands they share.
+5. A tile verifies its pairs on their full n-gram sets as one matrix, and passes on only a link
    count and a spanning edge per text. Connected components of those edges are the classes.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common.arrays import ODD, bounds_of, mix, nested, owners, ranges, runs
+from shelfcast.llm.common.arrays import bounds_of, runs
 from shelfcast.llm.common.batches import (
     MEGABYTE,
     Columns,
@@ -31,51 +31,18 @@ from shelfcast.llm.common.batches import (
 )
 from shelfcast.llm.common.components import components, least_members
 from shelfcast.llm.common.tables import shuffle_width, spare_names
-from shelfcast.llm.common.words import Words, gram_fingerprints
+from shelfcast.llm.gram_sets import Similarity, band_hashes, centre, near_centre, overlaps
 from shelfcast.session import materialize, splittable
 
-# A block holds about an even share of the candidate texts, within these bounds. No text weighs
-# less than a kilobyte, which bounds the rows of a block as well as its bytes.
-BLOCK_BYTES = (MEGABYTE // 8, 2 * MEGABYTE)
-LEAST_WEIGHT = 1024
-DENSE_COLUMNS = 1024
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are linked, and how surely a link must be found.
-
-    Words are runs of anything but ASCII white space, with A-Z folded. A text of fewer than `words`
-    words is a single n-gram, so all texts without words, null included, equal each other. A pair at
-    exactly `threshold` becomes a candidate with probability `recall`, and closer ones more surely.
-    """
-
-    words: int = 5
-    threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 192
-
-    def banding(self) -> tuple[int, int]:
-        """The bands, and the most rows per band, that reach the recall within `max_hashes`."""
-        for rows in range(self.max_hashes, 0, -1):
-            misses = 1 - self.threshold**rows
-            for bands in range(1, self.max_hashes // rows + 1):
-                if misses**bands <= 1 - self.recall:
-                    return bands, rows
-        raise ValueError(f"{self.max_hashes} hashes can't reach a recall of {self.recall}.")
-
-    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The fingerprints of all n-grams end to end, repeats included, and their count by text."""
-        words = Words.of(texts, lower=True)
-        firsts = words.bounds + self.words * np.arange(len(words.bounds))
-        apart = np.zeros(firsts[-1], np.uint64)
-        apart[ranges(firsts[:-1], words.counts)] = words.prints()
-        counts = np.maximum(words.counts - self.words + 1, 1)
-        return gram_fingerprints(apart, self.words)[ranges(firsts[:-1], counts)], counts
-
-
 NEAR_COPY = Similarity()
 
+# A block holds about an even share of the candidate texts, within these bounds. Every text has a
+# least weight, which bounds the rows of a block as well as its bytes.
+BLOCK_BYTES = (MEGABYTE // 4, 2 * MEGABYTE)
+LEAST_WEIGHT = 2048
+# The texts that vote on a centre. Any centre gives the same links; a good one saves work.
+VOTERS = 15
+
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
     """One row per document: `doc_id`, its `class_id` and its `n_links` to other documents.
@@ -111,17 +78,88 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFr
     A text goes by the least id of its copies. Unlike `similarity_classes`, this result grows with
     the square of the largest group of near copies.
     """
-    tiles = _tiles(docs, _distinct_texts(_signed(docs, similarity)))
+    candidates = _Candidates(docs, _distinct_texts(_signed(docs, similarity)))
+    tiles = candidates.tiles(candidates.in_blocks(candidates.texts.select("node").limit(0)))
     schema = "left_id long, right_id long, similarity double"
     return map_batches(tiles, partial(_list_links, similarity), schema)
 
 
+class _Candidates:
+    """The `members` of all shared buckets, and their `texts` with the neighbourhood as `root`."""
+
+    def __init__(self, docs: DataFrame, distinct: DataFrame):
+        entries = distinct.select("node", F.explode("bands").alias("bucket"))
+        buckets = entries.groupBy("bucket").agg(F.expr("min(node) root"), F.expr("count(*) n"))
+        shared = splittable(buckets.where("n > 1").drop("n"))
+        self.members = materialize(entries.join(shared, "bucket"))
+
+        nodes = distinct.drop("bands").join(components(self.members.drop("bucket")), "node")
+        bodies = docs.select("doc_id", _digest(), text_of()).toDF("id", "of", "text")
+        own = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of") == F.col("digest"))
+        self.texts = materialize(bodies.join(nodes, own).drop("id", "of").dropDuplicates(["node"]))
+        (weight,) = self.texts.agg(F.sum("weight")).first()
+        self._block_bytes = int(np.clip((weight or 0) // shuffle_width(docs), *BLOCK_BYTES))
+
+    def cores(self, similarity: Similarity) -> DataFrame:
+        """The nodes close to the centre of a neighbourhood that exceeds one block."""
+
+        def vote(voters: pa.Table) -> pa.Table:
+            middle = centre(similarity, voters["text"].combine_chunks())
+            return pa.table({"root": voters["root"][:1], "centre": [middle]})
+
+        weights = self.texts.groupBy("root").agg(F.sum("weight").alias("total"))
+        large = splittable(weights.where(F.col("total") > self._block_bytes))
+        crowds = materialize(self.texts.join(large, "root", "left_semi"))
+        voters = crowds.groupBy("root", F.pmod(F.hash("digest"), VOTERS).alias("seat"))
+        voters = voters.agg(F.min_by("text", "digest").alias("text"))
+        centres = voters.groupBy("root").applyInArrow(vote, "root long, centre binary")
+        is_near = per_text(partial(near_centre, similarity), "in_core boolean")("text", "centre")
+        judged = crowds.join(splittable(centres), "root").withColumns(is_near)
+        return judged.where("in_core").select("node")
+
+    def in_blocks(self, cores: DataFrame) -> DataFrame:
+        """Each node with its `block`. Those of a core count down from -1, the others up from 0."""
+        nodes = self.texts.drop("text").join(cores.withColumn("core", F.lit(1)), "node", "left")
+        nodes = materialize(nodes.withColumn("in_core", F.col("core").isNotNull()))
+        blocks = F.ceil(F.sum("weight") / self._block_bytes).alias("blocks")
+        sizes = splittable(nodes.groupBy("root", "in_core").agg(blocks))
+        number = F.pmod(F.xxhash64("digest"), F.col("blocks"))
+        block = F.when(F.col("in_core"), -1 - number).otherwise(number).alias("block")
+        placed = nodes.join(sizes, ["root", "in_core"])
+        return placed.select("node", "root", "copies", "in_core", block)
+
+    def tiles(self, placed: DataFrame) -> DataFrame:
+        """The texts, once for each `tile` that needs them, sorted by tile and `side`."""
+        # The blocks that a text meets are kept as bits, 64 to a row.
+        members = self.members.drop("root").join(placed.select("node", "in_core", "block"), "node")
+        present = members.groupBy(
+            "bucket", F.expr("in_core as of_core"), F.expr("shiftright(block, 6) as page")
+        ).agg(F.expr("bit_or(shiftleft(1L, int(block & 63))) as bits"))
+        meetings = (
+            members.withColumn("of_core", F.explode(F.lit([False, True])))
+            .where("not (in_core and of_core)")
+            .join(splittable(present), ["bucket", "of_core"])
+            .groupBy("node", "block", "page")
+            .agg(F.bit_or("bits").alias("bits"))
+        )
+        other = F.col("page") * 64 + F.col("bit")
+        tile = F.xxhash64("root", F.least("block", other), F.greatest("block", other))
+        return (
+            self.texts.join(meetings, "node")
+            .selectExpr("*", "explode(filter(sequence(0, 63), at -> getbit(bits, at) = 1)) as bit")
+            .withColumns({"tile": tile, "side": F.signum(F.col("block") - other).cast("int")})
+            .select("tile", "side", "node", "doc_id", "copies", "text")
+            .repartition(shuffle_width(placed), "tile")
+            .sortWithinPartitions("tile", "side")
+        )
+
+
 def _digest() -> Column:
     return F.unhex(F.md5(text_of()))
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    sign = partial(_band_hashes, similarity, *similarity.banding())
+    sign = partial(band_hashes, similarity, *similarity.banding())
     return materialize(
         docs.select(
             F.col("doc_id").cast("long"),
@@ -144,8 +182,11 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
 
 def _classified_texts(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
     texts = _distinct_texts(signed)
-    tiles, schema = _tiles(docs, texts), "node long, root long, links long"
-    verified = materialize(map_batches(tiles, partial(_sum_links, similarity), schema))
+    candidates = _Candidates(docs, texts)
+    placed = candidates.in_blocks(candidates.cores(similarity))
+    schema = "node long, root long, links long"
+    compared = map_batches(candidates.tiles(placed), partial(_sum_links, similarity), schema)
+    verified = materialize(compared.union(_core_links(placed)))
     linked = components(verified.drop("links")).join(
         verified.groupBy("node").agg(F.sum("links").alias("links")), "node"
     )
@@ -159,60 +200,12 @@ def _classified_texts(docs: DataFrame, signed: DataFrame, similarity: Similarity
     )
 
 
-def _tiles(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The candidate texts, once for each `tile` that needs them, sorted by tile and `side`."""
-    entries = texts.select("node", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("root"), F.count("*").alias("n"))
-    members = materialize(entries.join(splittable(buckets.where("n > 1").drop("n")), "bucket"))
-    placed = _in_blocks(texts.drop("bands").join(components(members.drop("bucket")), "node"))
-
-    # The blocks that a text meets are kept as bits, 64 to a row.
-    members = members.join(placed.select("node", "block"), "node")
-    present = members.groupBy("bucket", F.expr("block div 64").alias("page")).agg(
-        F.expr("bit_or(shiftleft(1L, int(block % 64)))").alias("bits")
-    )
-    meetings = members.join(splittable(present), "bucket").groupBy("node", "page")
-    meetings = meetings.agg(F.bit_or("bits").alias("bits"))
-
-    bodies = docs.select("doc_id", _digest(), text_of()).toDF("id", "of", "text")
-    own = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of") == F.col("digest"))
-    bit = F.explode(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda at: F.getbit("bits", at) == 1))
-    other = F.col("page") * 64 + F.col("bit")
-    tile = F.xxhash64("root", F.least("block", other), F.greatest("block", other))
-    return (
-        bodies.join(placed, own)
-        .select("node", "doc_id", "copies", "root", "block", "text")
-        .dropDuplicates(["node"])
-        .join(meetings, "node")
-        .withColumn("bit", bit)
-        .withColumns({"tile": tile, "side": F.signum(F.col("block") - other).cast("int")})
-        .select("tile", "side", "node", "doc_id", "copies", "text")
-        .repartition(shuffle_width(docs), "tile")
-        .sortWithinPartitions("tile", "side")
-    )
-
-
-def _in_blocks(candidates: DataFrame) -> DataFrame:
-    """The candidate texts with their `block` within the neighbourhood `root`."""
-    candidates = materialize(candidates)
-    (total,) = candidates.agg(F.sum("weight")).first()
-    block_bytes = int(np.clip((total or 0) // shuffle_width(candidates), *BLOCK_BYTES))
-    blocks = candidates.groupBy("root").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
-    placed = candidates.join(splittable(blocks), "root")
-    return materialize(placed.withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks"))))
-
-
-def _band_hashes(similarity: Similarity, bands: int, rows: int, texts: pa.Array) -> Columns:
-    grams, counts = similarity.grams(texts)
-    values, firsts = grams.astype(np.uint32) | 1, bounds_of(counts)[:-1]
-    # Multiplying by an odd number permutes the odd 32-bit numbers.
-    factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    permuted = np.empty_like(values)
-    hashes = np.repeat(np.arange(bands, dtype=np.uint64)[:, None], len(texts), axis=1)
-    for index, factor in enumerate(factors):
-        least = np.minimum.reduceat(np.multiply(values, factor, out=permuted), firsts)
-        hashes[index // rows] = hashes[index // rows] * ODD + least
-    return {"bands": nested(mix(hashes.T.ravel()).view(np.int64), np.full(len(texts), bands))}
+def _core_links(placed: DataFrame) -> DataFrame:
+    """For each text of a core, an edge to the core's first text and its links within the core."""
+    members = placed.where("in_core")
+    cores = members.groupBy("root").agg(F.min("node").alias("first"), F.sum("copies").alias("n"))
+    linked = members.join(splittable(cores), "root").where("n > copies")
+    return linked.selectExpr("node", "first as root", "n - copies as links")
 
 
 def _verify(
@@ -227,7 +220,7 @@ def _verify(
             end = start + rows
             # A block's own tile has side 0 and faces itself. Any other has the sides -1 and 1.
             lefts, rights = int((side[start:end] <= 0).sum()), int((side[start:end] >= 0).sum())
-            common, sizes = _overlaps(
+            common, sizes = overlaps(
                 grams[bounds[start] : bounds[end]], counts[start:end], lefts, rights
             )
             jaccard = common / (sizes[:lefts, None] + sizes[rows - rights :] - common)
@@ -236,40 +229,6 @@ def _verify(
         yield chunk, *map(np.concatenate, zip(*links))
 
 
-def _overlaps(
-    grams: np.ndarray, counts: np.ndarray, lefts: int, rights: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that each of the first `lefts` texts shares with each later one of the last
-    `rights`, and every text's number of distinct n-grams.
-
-    N-grams that many texts have are counted by matrix products, and the others pair by pair.
-    """
-    order = np.argsort(grams, kind="stable")
-    grams, text = grams[order], owners(counts)[order]
-    distinct, _ = runs(grams, text)
-    grams, text = grams[distinct], text[distinct]
-    texts, skipped = len(counts), len(counts) - rights
-    common = np.zeros((lefts, rights), np.int32)
-
-    firsts, holders = runs(grams)
-    few = max(2, math.isqrt(texts))
-    frequent = np.flatnonzero(holders > few)
-    for start in range(0, len(frequent), DENSE_COLUMNS):
-        some = frequent[start : start + DENSE_COLUMNS]
-        has = np.zeros((texts, len(some)), np.float32)
-        has[text[ranges(firsts[some], holders[some])], owners(holders[some])] = 1
-        common += (has[:lefts] @ has[skipped:].T).astype(np.int32)
-
-    later = np.repeat(np.where(holders > few, 0, firsts + holders), holders) - np.arange(len(text))
-    active, step = np.flatnonzero((later > 1) & (text < lefts)), 1
-    while len(active):
-        left, right = text[active], text[active + step] - skipped
-        np.add.at(common.ravel(), (left * rights + right)[right >= 0], np.int32(1))
-        step += 1
-        active = active[later[active] > step]
-    return common, np.bincount(text, minlength=texts).astype(np.int32)
-
-
 def _sum_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk, left, right, _ in _verify(similarity, batches):
         nodes, copies, rows = numbers(chunk["node"]), numbers(chunk["copies"]), len(chunk)

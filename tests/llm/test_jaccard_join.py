@@ -7,12 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jaccard_join, queries
-from shelfcast.llm.jaccard_join import (
-    Similarity,
-    keep_one_per_class,
-    similar_pairs,
-    similarity_classes,
-)
+from shelfcast.llm.gram_sets import Similarity
+from shelfcast.llm.jaccard_join import keep_one_per_class, similar_pairs, similarity_classes
 from tests.llm import brute_force
 from tests.llm.corpus import bag, documents, prose
 
@@ -44,7 +40,7 @@ def test_the_query(spark, sample_folder, sample_texts):
 
 
 def test_a_large_group_over_many_tiles_loses_no_link_and_counts_none_twice(scattered, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", (2048, 2048))
+    monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", (3000, 3000))
     chance, base = random.Random(4), prose(1, 120)
     texts = [edited(base, chance.randint(0, 3), chance) for _ in range(220)]
     chain = [prose(2, 120)]
@@ -55,6 +51,14 @@ def test_a_large_group_over_many_tiles_loses_no_link_and_counts_none_twice(scatt
     assert sorted(found) == expected_classes(texts)
 
 
+def test_a_flood_of_close_copies_is_linked_without_comparing_a_single_pair(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "overlaps", None)
+    base = prose(1, 100).split()
+    texts = [" ".join([*base[: n % 100], f"edit{n}", *base[n % 100 + 1 :]]) for n in range(6000)]
+    found = similarity_classes(documents(spark, texts + texts[:5]))
+    assert bag(found, "class_id", "n_links") == {(0, 6004): 6005}
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_below_are_not(spark):
     words = [prose(seed, 104).split() for seed in range(100)]
     texts = [" ".join(text[:size]) for text in words for size in (104, 84, 83)]
