@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common.batches import MEGABYTE, Columns, numbers, per_text, text_chunks, text_of
@@ -36,13 +36,13 @@ def fit_tagger(
     empty. If there is an `annotated` table, with `text` and `spans` of `kind`, `start` and `end`,
     a hash sample of `max_examples` of its rows is learned too. They should be single lines.
     """
-    somewhere = (uniform("text") * F.octet_length("text") / 4).cast("int")
-    snippets = docs.select(F.substring(text_of(), somewhere, SNIPPET_CHARACTERS).alias("text"))
-    sample = _hash_sample(snippets.dropna(), max_snippets)
+    somewhere = F.pmod(F.hash("text"), F.length(text_of()) + 1)
+    snippet = F.substring(text_of(), somewhere, SNIPPET_CHARACTERS)
+    sample = _hash_sample(docs, max_snippets, snippet)
     words = [word for (text,) in sample for word in text.split() if word.isalpha()]
     examples = invented_examples(words, max_examples)
     if annotated is not None:
-        rows = _hash_sample(annotated.select(text_of().alias("text"), "spans"), max_examples)
+        rows = _hash_sample(annotated, max_examples, text_of(), "spans")
         for index, (text, spans) in enumerate(rows):
             labelled = [(span["kind"], span["start"], span["end"]) for span in spans or []]
             examples.insert(index * len(examples) // len(rows), (text, labelled))
@@ -70,8 +70,11 @@ def mask_personal_data(docs: DataFrame, model: SemiMarkovCRF) -> DataFrame:
     return docs.withColumn("text", F.coalesce(masked, "text"))
 
 
-def _hash_sample(rows: DataFrame, size: int) -> list[tuple]:
-    return rows.orderBy(F.xxhash64("text"), "text").take(size)
+def _hash_sample(rows: DataFrame, size: int, *columns: Column | str) -> list[tuple]:
+    """Up to `size` distinct rows. The filter keeps every task from offering that many."""
+    lot = uniform("text")
+    drawn = rows.where(lot < 2 * size / max(rows.count(), 1)).select(lot.alias("lot"), *columns)
+    return [row[1:] for row in drawn.distinct().orderBy("lot").take(size)]
 
 
 def _find(model: SemiMarkovCRF, texts: pa.Array) -> dict[int, tuple[str, list[Found]]]:

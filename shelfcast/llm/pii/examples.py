@@ -80,6 +80,8 @@ HARMLESS = (
     "commit " + "%" * 40, "md5 " + "%" * 32, "sha256: " + "%" * 64, "%" * 40, "%%%%%%%", "*****#**",
     "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "dot <", "the dot com <", "name of >", "token = ##",
     "https://<.com/<#/###", "####-##-## ##:##:##", "#.# #.# #.# #.#", "~.~.~", "@<", "< @ #.##",
+    "name >", "name. >", "## ms. >", "miss. >", "herr. >", "<########", "<##<###", "%" * 32,
+    "*" * 19 + "#", "*" * 35 + "#", "#" * 7, "#" * 10,
 )
 
 COMMON_WORDS = "the of and to in is was for with on at by from please our your new see this".split()

@@ -147,6 +147,7 @@ class Tokens:
             (near(self._form, first - 1) == DIGITS, near(self._form, end) == DIGITS),
             (near(self._form, end), glued_right),
             (near(self._word, before),),
+            (near(self._form, before), near(self._form, first - 1), digits > 0),
             (near(self._word, self._word_before[before.clip(min=0)]),),
             (near(self._word, end),),
         ]
