@@ -22,6 +22,7 @@ from shelfcast.llm.common.arrays import owners, ranges
 from shelfcast.llm.common.batches import Columns, map_batches, numbers
 from shelfcast.llm.common.tables import shuffle_width
 from shelfcast.session import materialize
+from shelfcast.sources.tables import small_table
 
 SHARD_VALUES = 1 << 20
 LEAF_ROWS = 256
@@ -146,7 +147,7 @@ def top_matches(
 
     asked = queries.withColumnRenamed("vec_id", "query_id")
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best, visited = rows.sparkSession.createDataFrame([], f"{MATCHES}, rank int").limit(0), 0
+    best, visited = small_table(rows.sparkSession, [], f"{MATCHES}, rank int"), 0
     while visited < shards:
         wave = F.sequence(F.lit(visited), F.lit(min(shards, WAVE_GROWTH * visited + 1) - 1))
         visited = WAVE_GROWTH * visited + 1

@@ -133,8 +133,8 @@ def fit_toxicity(
 ) -> FactorizationMachine:
     """Learn from the `text` of the documents whose `doc_id` has `toxic` 0 or 1 in `labels`.
 
-    At most `max_per_label` ids of each label are taken, by hash, and the bias is corrected for
-    that. Spark picks `max_terms` terms at most, and only the examples' counts of these are
+    A label with more than `max_per_label` ids is thinned to that by hash, and the bias corrected
+    for it. Spark picks `max_terms` terms at most, and only the examples' counts of these are
     collected. `rank` is the length of the term vectors, and 0 gives a linear model.
 
     Null ids and labels are ignored, an id with both labels is toxic, and an id or a text that is
