@@ -17,6 +17,10 @@ from shelfcast.llm.pii.segments import FEATURE_BITS, Tokens
 LABELS = len(KINDS) + 1
 BATCH_TEXTS = 200
 LEARNING_RATE = 0.5
+# Transitions that learned as fast would become a toll on entities, which long ones could dodge.
+TRANSITION_RATE = 0.03
+# Whatever training never showed speaks against an entity, so unfamiliar text stays plain.
+UNSEEN_WEIGHT = -0.5
 IMPOSSIBLE = -1e30
 
 Example = tuple[str, list[Span]]
@@ -35,7 +39,7 @@ class SemiMarkovCRF:
 
         A span that is no candidate segment is learned as plain text.
         """
-        weights = np.zeros((1 << FEATURE_BITS, len(KINDS)), np.float32)
+        weights = np.full((1 << FEATURE_BITS, len(KINDS)), UNSEEN_WEIGHT, np.float32)
         model = cls(weights, np.zeros((LABELS, LABELS)))
         squares, transition_squares = np.ones_like(weights), np.ones((LABELS, LABELS))
         batches = [examples[at : at + BATCH_TEXTS] for at in range(0, len(examples), BATCH_TEXTS)]
@@ -46,7 +50,7 @@ class SemiMarkovCRF:
             squares[lattice.rows] += gradient**2
             weights[lattice.rows] += LEARNING_RATE * gradient / np.sqrt(squares[lattice.rows])
             transition_squares += moves**2
-            model.transitions[:] += LEARNING_RATE * moves / np.sqrt(transition_squares)
+            model.transitions[:] += TRANSITION_RATE * moves / np.sqrt(transition_squares)
             model.transitions[0, 0] = 0
         return model
 

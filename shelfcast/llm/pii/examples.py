@@ -1,7 +1,8 @@
 """Labelled training lines: invented personal data and harmless look-alikes among corpus words.
 
 Every value here is drawn at random from a template. In a template, # is a digit, ^ a capital,
-% a hexadecimal digit, * a letter or digit, ~ a number up to 255, < a word and > a capitalised word.
+& either, % a hexadecimal digit, * any letter or digit, ~ a number up to 255, < a word and > a
+capitalised word.
 """
 
 import random
@@ -61,7 +62,7 @@ PERSONAL = {
         + ["my name is ", "Name: "] * 3,
     ),
     "secret": (
-        ["%" * 32, "%" * 40, "%" * 64, "*" * 19 + "#", "*" * 35 + "#", "<_#" + "*" * 30],
+        [sign * size + "#" for sign in "%*" for size in (11, 19, 31, 39)] + ["<_#" + "*" * 30],
         [
             f"{name}{sign}"
             for name in ("token", "api_key", "secret", "password", "Bearer", "access_key")
@@ -71,6 +72,9 @@ PERSONAL = {
     "ssn": (["###-##-####"], ["", "SSN ", "SSN: ", "social security number "]),
 }
 
+# Access keys that are known by their prefix and need no word before them.
+PREFIXED_KEYS = ("AKIA" + "&" * 15 + "#", "ghp_#" + "*" * 35, "sk-#" + "*" * 31)
+
 HARMLESS = (
     "#", "##", "###", "####", "#####", "#.#", "#.##", "#,###", "#,###,###", "# ### ###", "$##.##",
     "####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "##-##", "(####)",
@@ -81,7 +85,8 @@ HARMLESS = (
     "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "dot <", "the dot com <", "name of >", "token = ##",
     "https://<.com/<#/###", "####-##-## ##:##:##", "#.# #.# #.# #.#", "~.~.~", "@<", "< @ #.##",
     "name >", "name. >", "## ms. >", "miss. >", "herr. >", "<########", "<##<###", "%" * 32,
-    "*" * 19 + "#", "*" * 35 + "#", "#" * 7, "#" * 10,
+    "*" * 19 + "#", "*" * 35 + "#", "#" * 7, "#" * 10, '< = "<-#"', "<='<-#'", "<=##", "<: <#",
+    "(####, #, ##, ##, ##)", "<.<(#).<", "<[#]", "0x%%#%", "<-#",
 )
 
 COMMON_WORDS = "the of and to in is was for with on at by from please our your new see this".split()
@@ -89,6 +94,7 @@ TRAILERS = ("",) * 10 + (*'..,,?;)"%&$', "!!", " |", "***", "###")
 ALPHABETS = {
     "#": string.digits,
     "^": string.ascii_uppercase,
+    "&": string.ascii_uppercase + string.digits,
     "%": string.hexdigits[:16],
     "*": string.ascii_letters + string.digits,
 }
@@ -105,12 +111,14 @@ def _line(words: list[str], chance: random.Random) -> Example:
     text, spans = "", []
     shouted = chance.random() < 0.08
     for _ in range(chance.randint(1, 3)):
-        text += _filler(words, chance.randint(bool(text), 3), chance)
+        text += _filler(words, chance.choice([0, 1, 1, 2, 2, 3]), chance)
         if chance.random() < 0.5:
             text += _fill(chance.choice(HARMLESS), words, chance)
         else:
             kind = chance.choice(list(PERSONAL))
             value, lead = (chance.choice(options) for options in PERSONAL[kind])
+            if kind == "secret" and chance.random() < 0.3:
+                value, lead = chance.choice(PREFIXED_KEYS), ""
             value = _fill(value, words, chance)
             if kind == "card" and chance.random() < 0.5:
                 digits = "".join(filter(str.isdigit, value[:-1]))

@@ -63,8 +63,10 @@ class Tokens:
         roughly = np.digitize(sizes, [5, 10, 16, 24])
         size_class = np.where(digits == sizes, sizes.clip(max=20), roughly)
         self._shape = self._form + 256 * size_class * (digits > 0)
-        word = fingerprints(data.lower(), starts, self.ends).view(np.int64)
-        self._word = np.where(digits > 0, self._shape, word)
+        # A number goes by its shape, and a mix of letters and digits by how it starts.
+        known_by = np.where(digits > 0, np.minimum(starts + 4, self.ends), self.ends)
+        word = fingerprints(data.lower(), starts, known_by).view(np.int64)
+        self._word = np.where(np.isin(self._form, [DIGITS, HEX]), self._shape, word)
 
         gap = np.append(np.where(starts > np.roll(self.ends, 1), SPACED, JOINED), NEW_LINE)
         gap[np.searchsorted(starts, np.flatnonzero(in_class(data, _LINE_END)))] = NEW_LINE
