@@ -17,6 +17,8 @@ from shelfcast.llm.common.batches import numbers
 from shelfcast.llm.common.words import byte_class, in_class, utf8
 
 FRAGMENTS_AT_ONCE = 20_000
+# A far longer run of white space overflows the stack of tiktoken's pattern matcher.
+LONGEST_FRAGMENT = 10_000
 
 # How byte-level BPE splits a text before it merges anything.
 BYTE_LEVEL_PATTERN = (
@@ -35,14 +37,13 @@ class Encoder:
     """Encodes batches of texts exactly as the tokenizer in `path` does without special tokens.
 
     Plain byte-level BPE never merges across a word's ends, so a batch is cut there and each
-    distinct fragment is encoded once. Any other tokenizer gets the texts whole.
+    distinct fragment is encoded once, the ordinary ones by the faster tiktoken with the same
+    vocabulary. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._added = {
-            token["content"]: token["id"] for token in json.loads(self._definition)["added_tokens"]
-        }
+        self._added = [token["content"] for token in json.loads(self._definition)["added_tokens"]]
         self._ranks = _byte_ranks(self._definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,12 +70,20 @@ class Encoder:
         return nested(np.concatenate(ids), np.array(sizes, np.int64))
 
     def _encode_strings(self, strings: list[str]) -> list[list[int]]:
-        if self._ranks is None:
-            return [self._general.encode(text, add_special_tokens=False).ids for text in strings]
+        if self._are_ordinary(strings):
+            return list(map(self._by_rank.encode_ordinary, strings))
+        return [
+            self._by_rank.encode_ordinary(text)
+            if self._are_ordinary([text])
+            else self._general.encode(text, add_special_tokens=False).ids
+            for text in strings
+        ]
+
+    def _are_ordinary(self, strings: list[str]) -> bool:
+        if self._ranks is None or max(map(len, strings)) > LONGEST_FRAGMENT:
+            return False
         together = " ".join(strings)
-        if any(token in together for token in self._added):
-            return [self._by_rank.encode(text, allowed_special="all") for text in strings]
-        return list(map(self._by_rank.encode_ordinary, strings))
+        return not any(token in together for token in self._added)
 
     @cached_property
     def _general(self) -> Tokenizer:
@@ -86,10 +95,7 @@ class Encoder:
     @cached_property
     def _by_rank(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "ranks",
-            pat_str=BYTE_LEVEL_PATTERN,
-            mergeable_ranks=self._ranks,
-            special_tokens=self._added,
+            "ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
 
 

@@ -52,6 +52,11 @@ def test_encoding_by_distinct_fragments_equals_the_tokenizer(encoder, ids_of, te
     assert encoded(encoder, texts) == [ids_of(text) for text in texts]
 
 
+def test_a_huge_run_of_white_space(encoder, ids_of):
+    texts = ["before", "\n" * 1_100_000 + "after"]
+    assert encoded(encoder, texts) == [ids_of(text) for text in texts]
+
+
 def test_any_other_tokenizer_gets_whole_texts():
     path, texts = tokenizer_file("word_bpe_49k.json"), ["Some words,  here.", ""]
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
