@@ -35,24 +35,30 @@ def numbered(
     the counts of the cells before it give its offset. A cell that one key floods is split further
     by the partition that its rows came from, which then takes precedence in the order.
     """
-    order, cell, origin, flooded, offset = spare_names("order", "cell", "origin", "hot", "offset")
-    width = shuffle_width(rows)
+    order, cell, origin, size, offset = spare_names("order", "cell", "origin", "size", "offset")
+    width, count = shuffle_width(rows), F.count("*").alias(size)
     marked = rows.withColumn(order, uniform(F.lit(name), *keys))
     marked = materialize(
         marked.withColumns({cell: F.floor(F.col(order) * width), origin: F.spark_partition_id()})
     )
-    share = max(marked.count() // width, 1000)
-    # Fewer than `width` cells can hold more than an even share each.
-    floods = marked.groupBy(group, cell).agg((F.count("*") > share).alias(flooded)).where(flooded)
-    marked = marked.join(F.broadcast(floods), [group, cell], "left")
-    marked = marked.withColumn(origin, F.when(F.col(flooded), F.col(origin)).otherwise(0))
-
-    earlier = Window.partitionBy(group).orderBy(cell, origin)
-    offsets = marked.groupBy(group, cell, origin).agg(F.count("*").alias(offset))
-    offsets = offsets.withColumn(offset, F.sum(offset).over(earlier) - F.col(offset))
+    cells = materialize(marked.groupBy(group, cell).agg(count))
+    (total,) = cells.agg(F.sum(size)).first()
+    # Fewer than `width` cells can hold more than an even share each, which bounds the broadcast.
+    is_flooded = F.col(size) > max((total or 0) // width, 1000)
+    floods = F.broadcast(cells.where(is_flooded))
+
+    parts = marked.join(floods, [group, cell], "left_semi").groupBy(group, cell, origin).agg(count)
+    parts = parts.unionByName(cells.where(~is_flooded).withColumn(origin, F.lit(0)))
+    earlier = F.sum(size).over(Window.partitionBy(group).orderBy(cell, origin)) - F.col(size)
+    offsets = parts.select(group, cell, origin, earlier.alias(offset))
     within = Window.partitionBy(group, cell, origin).orderBy(order, *keys)
-    result = marked.join(offsets.hint("merge"), [group, cell, origin]).select(
-        *(marked[f"`{column.replace('`', '``')}`"] for column in rows.drop(name).columns),
-        (F.col(offset) + F.row_number().over(within) - 1).alias(name),
+    result = (
+        marked.join(floods, [group, cell], "left")
+        .withColumn(origin, F.when(is_flooded, F.col(origin)).otherwise(0))
+        .join(offsets.hint("merge"), [group, cell, origin])
+        .select(
+            *(f"`{column.replace('`', '``')}`" for column in rows.drop(name).columns),
+            (F.col(offset) + F.row_number().over(within) - 1).alias(name),
+        )
     )
-    return result, marked.groupBy(group).agg(F.count("*").alias("size"))
+    return result, cells.groupBy(group).agg(F.sum(size).alias("size"))
