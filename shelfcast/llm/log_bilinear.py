@@ -84,7 +84,9 @@ class LogBilinear:
             total = np.zeros((len(touched), width), np.float32)
             cells_of[touched] = np.arange(total.size).reshape(total.shape)
             for rows, gradient in parts:
-                np.add.at(total.ravel(), cells_of.take(rows, axis=0).ravel(), gradient.ravel())
+                # Unpickled weights pass on a copy of their dtype, with which `add.at` crawls.
+                amounts = gradient.ravel().view(np.float32)
+                np.add.at(total.ravel(), cells_of.take(rows, axis=0).ravel(), amounts)
             squares[touched] += np.einsum("ij,ij->i", total, total) / width
             total *= (LEARNING_RATE / np.sqrt(squares[touched] + 0.1))[:, None]
             self.weights[touched] = self.weights.take(touched, axis=0) + total
