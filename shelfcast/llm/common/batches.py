@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,11 @@ from shelfcast.llm.common.arrays import bounds_of, runs
 
 MEGABYTE = 1 << 20
 
+# A batch lies in several buffers outside the heap on its way to Python, so the usual 64 MB would
+# cost each task hundreds. This applies unless the cluster or the caller sets another size.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * MEGABYTE
+
 Columns = dict[str, object]
 
 
@@ -45,6 +50,7 @@ def per_text(
         return pa.concat_batches(parts).to_struct_array()
 
     def apply(*columns: Column | str) -> dict[str, Column]:
+        _bound_batches(SparkSession.active())
         result = F.arrow_udf(over_batch, struct)(*columns)
         return {name: result[name] for name in struct.names}
 
@@ -61,7 +67,10 @@ def map_batches(
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(columns, schema=layout)
+        # The worker lives on to serve other operators, which have no use for this one's pool.
+        pa.default_memory_pool().release_unused()
 
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(over_partition, struct)
 
 
@@ -98,6 +107,11 @@ def numbers(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _chunk_bounds(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
     before = bounds_of(numbers(pc.binary_length(texts).fill_null(0)))[:-1]
     return pairwise([0, *runs(before // chunk_bytes)[0][1:].tolist(), len(texts)])

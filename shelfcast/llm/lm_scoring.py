@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.common.arrays import nested, ranges, runs, sums
 from shelfcast.llm.common.batches import (
+    BATCH_BYTES,
     MEGABYTE,
     Columns,
     map_batches,
@@ -161,7 +162,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in text_chunks(batches, 24 * MEGABYTE):
+    for batch in text_chunks(batches, BATCH_BYTES):
         tokens = np.concatenate([_tokens(chunk["text"])[0] for chunk in text_chunks([batch])])
         tokens.sort()
         firsts, sizes = runs(tokens)

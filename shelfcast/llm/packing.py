@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common.arrays import cut, owners, ranges
-from shelfcast.llm.common.batches import MEGABYTE, Columns, map_batches, text_chunks, text_of
+from shelfcast.llm.common.batches import BATCH_BYTES, Columns, map_batches, text_chunks, text_of
 from shelfcast.llm.common.tables import numbered, spare_names
 from shelfcast.llm.tokenizing import Encoder
 from shelfcast.sources.tables import small_table
 
 SEQUENCE_TOKENS = 1024
 ID_BYTES = 4
-# The larger a chunk, the more often its words repeat, and a repeat isn't encoded again.
-CHUNK_BYTES = 16 * MEGABYTE
 
 Pattern = tuple[int, ...]
 
@@ -39,7 +37,7 @@ def token_pieces(
     encoder = Encoder(tokenizer_path)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in text_chunks(batches, CHUNK_BYTES):
+        for chunk in text_chunks(batches, BATCH_BYTES):
             ids, bounds = encoder.encode(chunk["text"])
             ids = np.insert(ids, bounds[1:], end_id)
             bounds += np.arange(len(bounds))
