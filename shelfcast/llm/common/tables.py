@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.session import materialize
 
+SIEVE_WORDS = 1 << 20
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of shuffle partitions that the session is sized for."""
@@ -24,6 +26,21 @@ def uniform(*columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(1 << 52)
 
 
+def possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose long `key` occurs in `others`, null included, and a few more.
+
+    It spares an exact join most of its shuffle. The keys set bits in a sieve of `SIEVE_WORDS`
+    words at most, so the broadcast is bounded, and ever more keys just let more rows through.
+    """
+    word, bits = spare_names("word", "bits")
+    spot = f"xxhash64(bigint({key}))"
+    own_word, own_bit = f"pmod({spot}, {SIEVE_WORDS})", f"int(shiftrightunsigned({spot}, 58))"
+    sieve = others.groupBy(F.expr(f"{own_word} as {word}"))
+    sieve = sieve.agg(F.expr(f"bit_or(shiftleft(1L, {own_bit})) as {bits}"))
+    passes = F.expr(f"{own_word} = {word} and getbit({bits}, {own_bit}) = 1")
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def numbered(
     rows: DataFrame, group: str, keys: Sequence[str], name: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -30,7 +30,7 @@ from shelfcast.llm.common.batches import (
     text_of,
 )
 from shelfcast.llm.common.components import components, least_members
-from shelfcast.llm.common.tables import shuffle_width, spare_names
+from shelfcast.llm.common.tables import possibly_among, shuffle_width, spare_names
 from shelfcast.llm.gram_sets import Similarity, band_hashes, centre, near_centre, overlaps
 from shelfcast.session import materialize, splittable
 
@@ -94,7 +94,9 @@ class _Candidates:
         self.members = materialize(entries.join(shared, "bucket"))
 
         nodes = distinct.drop("bands").join(components(self.members.drop("bucket")), "node")
-        bodies = docs.select("doc_id", _digest(), text_of()).toDF("id", "of", "text")
+        nodes = materialize(nodes)
+        wanted = possibly_among(docs, nodes, "doc_id")
+        bodies = wanted.select("doc_id", _digest(), text_of()).toDF("id", "of", "text")
         own = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of") == F.col("digest"))
         self.texts = materialize(bodies.join(nodes, own).drop("id", "of").dropDuplicates(["node"]))
         (weight,) = self.texts.agg(F.sum("weight")).first()

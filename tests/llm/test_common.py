@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common.components import components
-from shelfcast.llm.common.tables import numbered
+from shelfcast.llm.common.tables import numbered, possibly_among
 from shelfcast.llm.common.words import Words, gram_fingerprints
 from shelfcast.sources.tables import small_table
 from tests.llm import brute_force
@@ -49,6 +49,13 @@ def test_numbers_are_gapless_and_a_flood_of_one_row_is_spread_over_tasks(scatter
     assert len({row.task for row in found if row.key == 0}) > 3
 
 
+def test_the_sieve_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) as key")
+    wanted = rows.where("key is null or key % 10 = 0")
+    passed = possibly_among(rows, wanted, "key")
+    assert wanted.exceptAll(passed).isEmpty() and passed.count() < 10_100
+
+
 def test_components_of_a_long_path_a_star_and_random_edges(scattered):
     chance = random.Random(1)
     path = chance.sample(range(300), 300)
