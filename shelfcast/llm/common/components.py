@@ -21,7 +21,7 @@ def components(edges: DataFrame) -> DataFrame:
     centre of a huge star is never gathered, and each pass is checkpointed.
     """
     while True:
-        stars = materialize(_stars(edges.repartition("node")))
+        stars = materialize(_stars(edges.where("node != root").distinct().repartition("node")))
         ends = stars.union(stars.select("root", "root"))
         roots = ends.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other"))
         if not roots.where(F.col("root") != F.col("other")).count():
