@@ -22,12 +22,14 @@ def components(edges: DataFrame) -> DataFrame:
     """
     while True:
         stars = materialize(_stars(edges.where("node != root").distinct().repartition("node")))
-        ends = stars.union(stars.select("root", "root"))
+        ends = stars.select(F.explode(F.array("node", "root")).alias("node"), "root")
         roots = ends.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other"))
-        if not roots.where(F.col("root") != F.col("other")).count():
+        roots = materialize(roots)
+        if roots.where(F.col("root") != F.col("other")).isEmpty():
             return roots.drop("other")
-        above = splittable(roots.select(F.col("node").alias("root"), F.col("root").alias("above")))
-        edges = _stars(stars.join(above, "root").select("node", F.col("above").alias("root")))
+        above = roots.select(F.col("node").alias("root"), F.col("root").alias("above"))
+        skipped = stars.join(splittable(above), "root").select("node", F.col("above").alias("root"))
+        edges = _stars(skipped)
 
 
 def least_members(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -128,7 +128,7 @@ class _Candidates:
         number = F.pmod(F.xxhash64("digest"), F.col("blocks"))
         block = F.when(F.col("in_core"), -1 - number).otherwise(number).alias("block")
         placed = nodes.join(sizes, ["root", "in_core"])
-        return placed.select("node", "root", "copies", "in_core", block)
+        return materialize(placed.select("node", "root", "copies", "in_core", block))
 
     def tiles(self, placed: DataFrame) -> DataFrame:
         """The texts, once for each `tile` that needs them, sorted by tile and `side`."""

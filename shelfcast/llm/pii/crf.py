@@ -107,8 +107,11 @@ class _Lattice:
 
     def __init__(self, examples: list[Example]):
         tokens = Tokens([text for text, _ in examples])
-        first, end, self.features = (np.hstack(parts) for parts in zip(*tokens.candidates()))
-        self.rows, self._slots = np.unique(self.features, return_inverse=True)
+        first, end, features = (np.hstack(parts) for parts in zip(*tokens.candidates()))
+        # All batches stay in memory, so each holds its features as small indexes into `rows`.
+        used = np.bincount(features.ravel()) > 0
+        self.rows = np.flatnonzero(used)
+        self._slots = (np.cumsum(used) - 1).astype(np.min_scalar_type(len(self.rows)))[features]
         text, start, stop = tokens.locate(first, end)
         gold = {
             (index, *span): KINDS.index(kind) + 1
@@ -116,15 +119,15 @@ class _Lattice:
             for kind, *span in spans
         }
         places = zip(text.tolist(), start.tolist(), stop.tolist())
-        self._gold = np.array([gold.get(place, 0) for place in places], np.int64)
+        self._gold = np.array([gold.get(place, 0) for place in places], np.int8)
 
         sizes = np.diff(tokens.bounds)
         self._text = owners(sizes + 1)
         self._origins = tokens.bounds[:-1] + np.arange(len(sizes))
         self._goals = self._origins + sizes
         plain = np.arange(tokens.bounds[-1]) + owners(sizes)
-        self._source = np.concatenate([first + text, plain])
-        self._target = np.concatenate([end + text, plain + 1])
+        self._source = np.concatenate([first + text, plain], dtype=np.int32)
+        self._target = np.concatenate([end + text, plain + 1], dtype=np.int32)
 
         ended, begun = np.zeros((2, len(self._text)), np.int64)
         entities = np.flatnonzero(self._gold)
@@ -135,7 +138,7 @@ class _Lattice:
         """Observed less expected counts, of the features in `rows` and of the transitions."""
         candidates, odds = len(self._gold), np.exp(model.transitions)
         scores = np.full((len(self._source), LABELS), IMPOSSIBLE)
-        scores[:candidates, 1:], scores[candidates:, 0] = model.scores(self.features), 0
+        scores[:candidates, 1:], scores[candidates:, 0] = model.scores(self.rows[self._slots]), 0
         ended = self._sweep(self._origins, self._source, self._target, scores, odds)
         begun = self._sweep(self._goals, self._target, self._source, scores, odds.T)
         opening, closing = _through(ended, odds), _through(begun, odds.T)
@@ -144,7 +147,7 @@ class _Lattice:
         inner = opening[self._source] + scores + closing[self._target]
         errors = (np.eye(LABELS)[self._gold] - np.exp(inner[:candidates]))[:, 1:]
         wrong, kind = np.nonzero(np.abs(errors) > 1e-4)
-        cells = self._slots[:, wrong] * len(KINDS) + kind
+        cells = self._slots[:, wrong].astype(np.intp) * len(KINDS) + kind
         amounts = np.broadcast_to(errors[wrong, kind], cells.shape)
         gradient = np.bincount(cells.ravel(), amounts.ravel(), len(self.rows) * len(KINDS))
 

@@ -45,6 +45,8 @@ class Encoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._added = [token["content"] for token in json.loads(self._definition)["added_tokens"]]
         self._ranks = _byte_ranks(self._definition)
+        # Parsing a vocabulary leaves a heap of small freed blocks, which this hands back.
+        pa.system_memory_pool().release_unused()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
