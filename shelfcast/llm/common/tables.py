@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from shelfcast.session import materialize
 
 SIEVE_WORDS = 1 << 20
+# Cells are dealt to tasks by hash, which evens out only if each task gets several.
+CELLS_PER_TASK = 8
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -55,9 +57,8 @@ def numbered(
     order, cell, origin, size, offset = spare_names("order", "cell", "origin", "size", "offset")
     width, count = shuffle_width(rows), F.count("*").alias(size)
     marked = rows.withColumn(order, uniform(F.lit(name), *keys))
-    marked = materialize(
-        marked.withColumns({cell: F.floor(F.col(order) * width), origin: F.spark_partition_id()})
-    )
+    marked = marked.withColumn(cell, F.floor(F.col(order) * (width * CELLS_PER_TASK)))
+    marked = materialize(marked.withColumn(origin, F.spark_partition_id()))
     cells = materialize(marked.groupBy(group, cell).agg(count))
     (total,) = cells.agg(F.sum(size)).first()
     # Fewer than `width` cells can hold more than an even share each, which bounds the broadcast.
