@@ -144,14 +144,18 @@ class _Candidates:
             .groupBy("node", "block", "page")
             .agg(F.bit_or("bits").alias("bits"))
         )
-        other = F.col("page") * 64 + F.col("bit")
-        tile = F.xxhash64("root", F.least("block", other), F.greatest("block", other))
+        other, tasks = F.col("page") * 64 + F.col("bit"), shuffle_width(placed)
+        low, high = F.least("block", other), F.greatest("block", other)
+        tile = F.xxhash64("root", low, high)
+        # A neighbourhood's tiles go to the tasks in turn. By hash, several would meet in one.
+        turn = F.hash("root") + F.shiftright(high * (high + 1), 1) + low
         return (
             self.texts.join(meetings, "node")
             .selectExpr("*", "explode(filter(sequence(0, 63), at -> getbit(bits, at) = 1)) as bit")
             .withColumns({"tile": tile, "side": F.signum(F.col("block") - other).cast("int")})
+            .withColumn("task", F.pmod(turn, tasks).cast("int"))
+            .repartitionById(tasks, "task")
             .select("tile", "side", "node", "doc_id", "copies", "text")
-            .repartition(shuffle_width(placed), "tile")
             .sortWithinPartitions("tile", "side")
         )
 
