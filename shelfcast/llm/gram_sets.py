@@ -72,15 +72,24 @@ def centre(similarity: Similarity, texts: pa.Array) -> bytes:
     return grams[2 * holders > len(texts)].tobytes()
 
 
-def near_centre(similarity: Similarity, texts: pa.Array, centres: pa.Array) -> Columns:
-    """Whether each text lies within half the allowed Jaccard distance of its centre."""
-    close = []
+def against_centre(similarity: Similarity, texts: pa.Array, centres: pa.Array) -> Columns:
+    """Whether each text is within half the allowed distance of its centre, and its other n-grams.
+
+    A prefix is one n-gram more than a linked text may lack, so under any one order of n-grams the
+    prefixes of linked texts overlap (Chaudhuri et al., 2006). If the centre comes last, `surplus`
+    of the `others` lie beyond the prefix. It is negative if the prefix reaches into the centre.
+    """
+    close, others, surplus = [], [], []
     for own, stored in zip(similarity.sets(texts), centres.to_pylist()):
         middle = np.frombuffer(stored, np.uint64)
-        common = len(np.intersect1d(own, middle, assume_unique=True))
-        distance = 1 - common / (len(own) + len(middle) - common)
+        outside = np.setdiff1d(own, middle, assume_unique=True)
+        distance = 1 - (len(own) - len(outside)) / (len(middle) + len(outside))
         close.append(2 * distance < 1 - similarity.threshold - 1e-9)
-    return {"in_core": close}
+        may_lack = math.floor((1 - similarity.threshold) * len(own) + 1e-6)
+        others.append(outside.view(np.int64))
+        surplus.append(len(outside) - may_lack - 1)
+    listed = nested(np.concatenate(others), np.array([len(grams) for grams in others]))
+    return {"in_core": close, "others": listed, "surplus": surplus}
 
 
 def overlaps(

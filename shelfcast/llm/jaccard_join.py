@@ -4,7 +4,8 @@
 2. A shuffle on the band hashes finds the buckets. Each member is tied to its bucket's first node
    only, so a bucket costs as many rows as it has members, and tied nodes form a neighbourhood.
 3. In a large neighbourhood, the texts close to its centre are its core. The triangle inequality
-   proves them all linked, so a flood of near copies is never compared pair by pair.
+   proves them all linked, so a flood of near copies is never compared pair by pair. Nor is a
+   flood of texts with the same boilerplate: an exact prefix filter splits its crowded buckets.
 4. A neighbourhood is cut into blocks that fit in memory. A text travels once to each pair of
    blocks (a tile) in which it has a bucket mate left to verify, however many bands they share.
 5. A tile verifies its pairs on their full n-gram sets as one matrix, and passes on only a link
@@ -31,7 +32,7 @@ from shelfcast.llm.common.batches import (
 )
 from shelfcast.llm.common.components import components, least_members
 from shelfcast.llm.common.tables import possibly_among, shuffle_width, spare_names
-from shelfcast.llm.gram_sets import Similarity, band_hashes, centre, near_centre, overlaps
+from shelfcast.llm.gram_sets import Similarity, against_centre, band_hashes, centre, overlaps
 from shelfcast.session import materialize, splittable
 
 NEAR_COPY = Similarity()
@@ -42,6 +43,8 @@ BLOCK_BYTES = (MEGABYTE // 4, 2 * MEGABYTE)
 LEAST_WEIGHT = 2048
 # The texts that vote on a centre. Any centre gives the same links; a good one saves work.
 VOTERS = 15
+# A bucket with more members is split by their rarest n-grams, which loses none of its links.
+CROWDED_BUCKET = 32
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
@@ -79,7 +82,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFr
     the square of the largest group of near copies.
     """
     candidates = _Candidates(docs, _distinct_texts(_signed(docs, similarity)))
-    tiles = candidates.tiles(candidates.in_blocks(candidates.texts.select("node").limit(0)))
+    crowds = candidates.crowds(similarity).withColumn("in_core", F.lit(False))
+    tiles = candidates.tiles(candidates.in_blocks(crowds), crowds)
     schema = "left_id long, right_id long, similarity double"
     return map_batches(tiles, partial(_list_links, similarity), schema)
 
@@ -90,11 +94,13 @@ class _Candidates:
     def __init__(self, docs: DataFrame, distinct: DataFrame):
         entries = distinct.select("node", F.explode("bands").alias("bucket"))
         buckets = entries.groupBy("bucket").agg(F.expr("min(node) root"), F.expr("count(*) n"))
-        shared = splittable(buckets.where("n > 1").drop("n"))
+        crowded = (F.col("n") > CROWDED_BUCKET).alias("crowded")
+        shared = splittable(buckets.where("n > 1").select("bucket", "root", crowded))
         self.members = materialize(entries.join(shared, "bucket"))
 
-        nodes = distinct.drop("bands").join(components(self.members.drop("bucket")), "node")
-        nodes = materialize(nodes)
+        nodes = self.members.groupBy("node").agg(F.max("crowded").alias("crowded"))
+        nodes = nodes.join(components(self.members.select("node", "root")), "node")
+        nodes = materialize(distinct.drop("bands").join(nodes, "node"))
         wanted = possibly_among(docs, nodes, "doc_id")
         bodies = wanted.select("doc_id", _digest(), text_of()).toDF("id", "of", "text")
         own = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of") == F.col("digest"))
@@ -102,8 +108,8 @@ class _Candidates:
         (weight,) = self.texts.agg(F.sum("weight")).first()
         self._block_bytes = int(np.clip((weight or 0) // shuffle_width(docs), *BLOCK_BYTES))
 
-    def cores(self, similarity: Similarity) -> DataFrame:
-        """The nodes close to the centre of a neighbourhood that exceeds one block."""
+    def crowds(self, similarity: Similarity) -> DataFrame:
+        """The nodes of each neighbourhood that exceeds one block, held against its centre."""
 
         def vote(voters: pa.Table) -> pa.Table:
             middle = centre(similarity, voters["text"].combine_chunks())
@@ -115,25 +121,32 @@ class _Candidates:
         voters = crowds.groupBy("root", F.pmod(F.hash("digest"), VOTERS).alias("seat"))
         voters = voters.agg(F.min_by("text", "digest").alias("text"))
         centres = voters.groupBy("root").applyInArrow(vote, "root long, centre binary")
-        is_near = per_text(partial(near_centre, similarity), "in_core boolean")("text", "centre")
-        judged = crowds.join(splittable(centres), "root").withColumns(is_near)
-        return judged.where("in_core").select("node")
+        schema = "in_core boolean, others array<long>, surplus int"
+        found = per_text(partial(against_centre, similarity), schema)("text", "centre")
+        found |= {name: F.when(F.col("crowded"), found[name]) for name in ("others", "surplus")}
+        judged = crowds.join(splittable(centres), "root").withColumns(found)
+        return materialize(judged.select("node", "root", *found))
 
-    def in_blocks(self, cores: DataFrame) -> DataFrame:
+    def in_blocks(self, crowds: DataFrame) -> DataFrame:
         """Each node with its `block`. Those of a core count down from -1, the others up from 0."""
-        nodes = self.texts.drop("text").join(cores.withColumn("core", F.lit(1)), "node", "left")
-        nodes = materialize(nodes.withColumn("in_core", F.col("core").isNotNull()))
+        flags = crowds.select("node", "in_core", F.lit(True).alias("in_crowd"))
+        nodes = materialize(self.texts.drop("text").join(flags, "node", "left").fillna(False))
         blocks = F.ceil(F.sum("weight") / self._block_bytes).alias("blocks")
         sizes = splittable(nodes.groupBy("root", "in_core").agg(blocks))
         number = F.pmod(F.xxhash64("digest"), F.col("blocks"))
         block = F.when(F.col("in_core"), -1 - number).otherwise(number).alias("block")
         placed = nodes.join(sizes, ["root", "in_core"])
-        return materialize(placed.select("node", "root", "copies", "in_core", block))
+        return materialize(placed.select("node", "root", "copies", "in_core", "in_crowd", block))
 
-    def tiles(self, placed: DataFrame) -> DataFrame:
+    def tiles(self, placed: DataFrame, crowds: DataFrame) -> DataFrame:
         """The texts, once for each `tile` that needs them, sorted by tile and `side`."""
+        members = (
+            self.members.drop("root")
+            .unionByName(_prefix_buckets(crowds).withColumn("crowded", F.lit(False)))
+            .join(placed.drop("root"), "node")
+            .where("not (crowded and in_crowd)")
+        )
         # The blocks that a text meets are kept as bits, 64 to a row.
-        members = self.members.drop("root").join(placed.select("node", "in_core", "block"), "node")
         present = members.groupBy(
             "bucket", F.expr("in_core as of_core"), F.expr("shiftright(block, 6) as page")
         ).agg(F.expr("bit_or(shiftleft(1L, int(block & 63))) as bits"))
@@ -186,12 +199,27 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     return materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _prefix_buckets(crowds: DataFrame) -> DataFrame:
+    """What replaces the crowded buckets: a `bucket` per shared n-gram of a prefix, rarest first.
+
+    All n-grams of a centre make one bucket, which only texts that are mostly centre get into.
+    """
+    grams = crowds.select("node", "root", "surplus", F.explode("others").alias("gram"))
+    grams = grams.select("node", "surplus", F.xxhash64("root", "gram").alias("bucket"))
+    shared = splittable(grams.groupBy("bucket").count().where("count > 1"))
+    commonest = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    ranked = grams.join(shared, "bucket").withColumn("rank", F.row_number().over(commonest))
+    central = crowds.where("surplus < 0").select("node", F.xxhash64("root"))
+    return ranked.where("rank > surplus").select("node", "bucket").union(central)
+
+
 def _classified_texts(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
     texts = _distinct_texts(signed)
     candidates = _Candidates(docs, texts)
-    placed = candidates.in_blocks(candidates.cores(similarity))
-    schema = "node long, root long, links long"
-    compared = map_batches(candidates.tiles(placed), partial(_sum_links, similarity), schema)
+    crowds = candidates.crowds(similarity)
+    placed = candidates.in_blocks(crowds)
+    tiles, schema = candidates.tiles(placed, crowds), "node long, root long, links long"
+    compared = map_batches(tiles, partial(_sum_links, similarity), schema)
     verified = materialize(compared.union(_core_links(placed)))
     linked = components(verified.drop("links")).join(
         verified.groupBy("node").agg(F.sum("links").alias("links")), "node"

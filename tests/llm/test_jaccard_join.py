@@ -3,12 +3,16 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jaccard_join, queries
-from shelfcast.llm.gram_sets import Similarity
+from shelfcast.llm.gram_sets import Similarity, against_centre, centre
 from shelfcast.llm.jaccard_join import keep_one_per_class, similar_pairs, similarity_classes
+from shelfcast.session import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import bag, documents, prose
 
@@ -59,6 +63,40 @@ def test_a_flood_of_close_copies_is_linked_without_comparing_a_single_pair(spark
     assert bag(found, "class_id", "n_links") == {(0, 6004): 6005}
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 8), st.integers(8, 34)), min_size=2, max_size=20))
+def test_linked_texts_share_a_prefix_key_whoever_votes_on_the_centre(stretches):
+    words = prose(1, 34).split()
+    texts = [" ".join(words[start:end]) for start, end in stretches]
+    for voters in (texts, texts[:1], texts[-5:], [prose(2, 30)]):
+        centres = pa.array([centre(Similarity(), pa.array(voters))] * len(texts))
+        found = against_centre(Similarity(), pa.array(texts), centres)
+        keys = [
+            set([*sorted(others), "centre"][: len(others) - surplus])
+            for others, surplus in zip(found["others"].to_pylist(), found["surplus"])
+        ]
+        assert all(keys[left] & keys[right] for left, right in brute_force.links(texts))
+
+
+def test_buckets_crowded_by_boilerplate_lose_no_link_and_multiply_no_text(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", (30_000, 30_000))
+    monkeypatch.setattr(jaccard_join, "CROWDED_BUCKET", 2)
+    tiles, shipped = jaccard_join._Candidates.tiles, []
+
+    def counted_tiles(*arguments):
+        shipped.append(materialize(tiles(*arguments)))
+        return shipped[0]
+
+    monkeypatch.setattr(jaccard_join._Candidates, "tiles", counted_tiles)
+    chance, boilerplate = random.Random(6), prose(1, 80)
+    texts = [f"{boilerplate} {prose(seed, 30)}" for seed in range(10, 610)]
+    texts += [edited(text, 2, chance) for text in texts[:40]]
+    texts += [f"{boilerplate} {prose(700 + size, size)}" for size in range(0, 24, 3)]
+    found = similarity_classes(documents(spark, texts)).collect()
+    assert sorted(found) == expected_classes(texts)
+    assert shipped[0].count() < 1.5 * len(texts)
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_below_are_not(spark):
     words = [prose(seed, 104).split() for seed in range(100)]
     texts = [" ".join(text[:size]) for text in words for size in (104, 84, 83)]
