@@ -51,6 +51,7 @@ def per_text(
 
     def apply(*columns: Column | str) -> dict[str, Column]:
         _bound_batches(SparkSession.active())
+        release_memory()
         result = F.arrow_udf(over_batch, struct)(*columns)
         return {name: result[name] for name in struct.names}
 
@@ -68,7 +69,7 @@ def map_batches(
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(columns, schema=layout)
         # The worker lives on to serve other operators, which have no use for this one's pool.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     _bound_batches(rows.sparkSession)
     return rows.mapInArrow(over_partition, struct)
@@ -107,6 +108,12 @@ def numbers(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def release_memory() -> None:
+    """Hand back the freed memory that Arrow and numpy keep after a fit or a partition."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _bound_batches(spark: SparkSession) -> None:
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)

@@ -13,7 +13,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from shelfcast.llm.common.arrays import bounds_of, cut, nested
-from shelfcast.llm.common.batches import numbers
+from shelfcast.llm.common.batches import numbers, release_memory
 from shelfcast.llm.common.words import byte_class, in_class, utf8
 
 FRAGMENTS_AT_ONCE = 20_000
@@ -46,7 +46,7 @@ class Encoder:
         self._added = [token["content"] for token in json.loads(self._definition)["added_tokens"]]
         self._ranks = _byte_ranks(self._definition)
         # Parsing a vocabulary leaves a heap of small freed blocks, which this hands back.
-        pa.system_memory_pool().release_unused()
+        release_memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
