@@ -102,3 +102,9 @@ def test_running_totals_continue_across_partitions_even_within_ties(spark):
         so_far += row.amount
         expected.append((row.id, row.amount, rank, so_far))
     assert sorted(totals.collect()) == sorted(expected)
+
+
+def test_the_codes_of_a_line_are_matched_once_and_not_for_each_cell(spark, odd_folder, capsys):
+    judged_cells(RetailData(spark, odd_folder).lines).explain()
+    (step,) = [step for step in capsys.readouterr().out.splitlines() if "HOBBIES" in step]
+    assert "Generate explode(array(" in step
