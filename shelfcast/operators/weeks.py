@@ -4,7 +4,7 @@ A line week has a series, a `week`, the `line` that it came from, and the seven
 with null where the line has no usable cell. Several may cover the same day; the last loaded counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.domain import LAST_DAY, LAST_WEEK, LOAD_ORDER, SERIES
@@ -13,6 +13,9 @@ from shelfcast.functions.codes import has_series, is_sound
 
 _LINE = (*LOAD_ORDER, "week_idx")
 
+# The lines of one series and week are dealt into this many shares, which are thinned side by side.
+SHARES = 256
+
 
 def weeks_of_lines(lines: DataFrame) -> DataFrame:
     """The sound wide lines as line weeks: usually one each, more if they bring other weeks' days.
@@ -57,14 +60,16 @@ def weeks_of_lines(lines: DataFrame) -> DataFrame:
 def thin(weeks: DataFrame) -> DataFrame:
     """Of the line weeks that fill the same days of a series, keep the last loaded.
 
-    No day changes its winner, and at most 127 rows per series and week remain. Copies are combined
-    before the shuffle. Thinned rows can be thinned again together with new ones.
+    No day changes its winner, and at most 127 rows per series and week remain, partitioned by
+    series. Thinned rows can be thinned again together with new ones.
+
+    Picking the last line takes a sort, and a split of a sales file unpacks to dozens of times its
+    size. So the scan only passes its rows on, and shuffle partitions are what gets sorted. A flood
+    of copies is thinned share by share first, so that it never reaches its series' task.
     """
-    filled = F.expr(" + ".join(_each_day("if(get(units, {i}) is null, 0, 1 << {i})")))
-    last = F.max(F.struct("line", "units")).alias("last")
-    # The aggregate sorts by its keys, and a leading hash spares it nearly all string comparisons.
-    lead = F.hash(*SERIES).cast("long") * (LAST_WEEK + 1) + F.col("week")
-    return weeks.groupBy(lead, "week", *SERIES, filled).agg(last).select(*SERIES, "week", "last.*")
+    shares = weeks.withColumn("_share", F.pmod(F.hash("line"), F.lit(SHARES)))
+    thinned = _last_loaded(shares.repartition(*SERIES, "week", "_share"), "_share")
+    return _last_loaded(thinned.repartition(*SERIES))
 
 
 def thinned_weeks(lines: DataFrame) -> DataFrame:
@@ -72,6 +77,15 @@ def thinned_weeks(lines: DataFrame) -> DataFrame:
     return thin(weeks_of_lines(lines))
 
 
+def _last_loaded(weeks: DataFrame, *within: str) -> DataFrame:
+    filled = F.expr(" + ".join(_each_day("if(get(units, {i}) is null, 0, 1 << {i})")))
+    # The window sorts by its keys, and a leading hash spares it nearly all string comparisons.
+    lead = F.hash(*SERIES).cast("long") * (LAST_WEEK + 1) + F.col("week")
+    rivals = Window.partitionBy(lead, "week", *SERIES, filled, *within)
+    rank = F.row_number().over(rivals.orderBy(F.desc("line"), F.desc("units")))
+    return weeks.withColumn("rank", rank).where("rank = 1").select(*SERIES, "week", "line", "units")
+
+
 def _layouts(spark: SparkSession) -> DataFrame:
     """Per observed `week`, the names of its days in `upper` case, `lower` case and `either`."""
     day = f"if(7 * id + {{i}} < {LAST_DAY}, 7 * id + {{i}} + 1, null)"

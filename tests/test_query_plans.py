@@ -119,3 +119,12 @@ def test_a_store_with_most_series_is_split_when_closures_cannot_be_broadcast(spa
     assert len(joined.collect()) == 9000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("query", ["baseline_zero", "causal_sales_spikes", "sales_daily"])
+def test_no_task_sorts_a_whole_split_of_the_sales(spark, odd_folder, capsys, query):
+    all_queries()[query](spark, odd_folder).explain()
+    above_scan = re.split(r"FileScan parquet .*cells#", capsys.readouterr().out)[0]
+    scan_stage = above_scan.rsplit("Exchange hashpartitioning", 1)[1]
+    assert "Generate posexplode" in scan_stage
+    assert "Sort" not in scan_stage
