@@ -9,7 +9,7 @@ from shelfcast import RetailData
 from shelfcast.domain import LAST_DAY, LAST_WEEK, LOAD_ORDER, SERIES
 from shelfcast.functions.days import day_number
 from shelfcast.operators.cells import judged_cells
-from shelfcast.operators.history import daily_rows, histories
+from shelfcast.operators.history import daily_rows, histories, traced_on
 from shelfcast.operators.ordering import with_running_totals
 from shelfcast.operators.weeks import thin, weeks_of_lines
 from shelfcast.quality.audits import rejected_cells
@@ -108,3 +108,21 @@ def test_the_codes_of_a_line_are_matched_once_and_not_for_each_cell(spark, odd_f
     judged_cells(RetailData(spark, odd_folder).lines).explain()
     (step,) = [step for step in capsys.readouterr().out.splitlines() if "HOBBIES" in step]
     assert "Generate explode(array(" in step
+
+
+def test_lineage_is_kept_by_week_unless_lines_share_a_week(spark, tmp_path):
+    lines = [
+        line(0, {"D_1": 1, "D_7": 1}),
+        line(5, {"D_15": 1}),
+        line(0, {"D_1": 1, "D_2": 1}, store="TX_1"),
+        line(1, {"D_2": 1, "D_8": 1}, store="TX_1"),
+    ]
+    data = RetailData(spark, made_up.write_folder(tmp_path, sales_raw=lines))
+    series = histories(data.weeks, "week_idx")
+    assert {row.store_id: len(row.week_idx) for row in series.collect()} == {"CA_1": 3, "TX_1": 14}
+    days = daily_rows(series, "week_idx", "trace_step")
+    found = days.select("store_id", "d_num", traced_on("week_idx", F.col("d_num"))).collect()
+    assert sorted(found) == [
+        *(("CA_1", 1, 0), ("CA_1", 7, 0), ("CA_1", 15, 5)),
+        *(("TX_1", 1, 0), ("TX_1", 2, 1), ("TX_1", 8, 1)),
+    ]

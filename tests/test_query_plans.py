@@ -49,6 +49,10 @@ def test_the_same_bytes_give_the_same_plan_as_a_file_and_as_a_folder(spark, tmp_
     assert plans[0] == plans[1] != []
 
 
+def test_the_checks_scan_the_long_sales_twice():
+    assert [table for table, _ in checks.passes(suites.STAGING)].count("sales_long") == 2
+
+
 def test_the_checks_scan_the_fact_twice_and_the_wide_join_once():
     assert [table for table, _ in checks.passes(suites.STAR)].count("fact_sales") == 2
     assert len(checks.passes(suites.WIDE)) == 1
