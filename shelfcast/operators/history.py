@@ -13,7 +13,7 @@ from shelfcast.functions.arrays import blank, dense
 from shelfcast.functions.binding import once
 from shelfcast.functions.codes import parent_codes
 from shelfcast.functions.days import day_of
-from shelfcast.session import splittable
+from shelfcast.session import splittable, spread
 
 
 def histories(weeks: DataFrame, *trace: str) -> DataFrame:
@@ -24,7 +24,7 @@ def histories(weeks: DataFrame, *trace: str) -> DataFrame:
     came from. It has one element per `trace_step` days: a week, unless lines share one.
     """
     series = (
-        weeks.repartition(*SERIES)
+        spread(weeks, *SERIES)
         .selectExpr(*SERIES, "struct(7 * week as offset, line, units as values) as piece")
         # Gathering sorts by these keys, and `thin` leaves its rows in the order of the same hash.
         .groupBy(F.hash(*SERIES).alias("lead"), *SERIES)

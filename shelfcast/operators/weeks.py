@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.domain import LAST_DAY, LAST_WEEK, LOAD_ORDER, SERIES
 from shelfcast.functions.binding import once
 from shelfcast.functions.codes import has_series, is_sound
+from shelfcast.session import spread
 
 _LINE = (*LOAD_ORDER, "week_idx")
 
@@ -64,12 +65,13 @@ def thin(weeks: DataFrame) -> DataFrame:
     series. Thinned rows can be thinned again together with new ones.
 
     Picking the last line takes a sort, and a split of a sales file unpacks to dozens of times its
-    size. So the scan only passes its rows on, and shuffle partitions are what gets sorted. A flood
-    of copies is thinned share by share first, so that it never reaches its series' task.
+    size. So the scan only passes its rows on, and shuffle partitions, whose number grows with the
+    files, are what gets sorted. A flood of copies is thinned share by share first, so that it never
+    reaches its series' task.
     """
     shares = weeks.withColumn("_share", F.pmod(F.hash("line"), F.lit(SHARES)))
-    thinned = _last_loaded(shares.repartition(*SERIES, "week", "_share"), "_share")
-    return _last_loaded(thinned.repartition(*SERIES))
+    thinned = _last_loaded(spread(shares, *SERIES, "week", "_share"), "_share")
+    return _last_loaded(spread(thinned, *SERIES))
 
 
 def thinned_weeks(lines: DataFrame) -> DataFrame:

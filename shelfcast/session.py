@@ -1,5 +1,6 @@
 """The Spark session, its shared folder, and helpers that depend on them."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 64 * 1024 * 1024
 CONCURRENT_JOBS = 8
 
+# What one shuffle partition takes of a table's files. Sales unpack to thirty times that in a sort.
+FILE_BYTES_PER_PARTITION = 4 * 1024 * 1024
+_UNKNOWN_SIZE = 2**63 - 1
+
 # These can only be set when the session starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -95,6 +100,28 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or more if the largest table behind `rows` needs more.
+
+    Adaptive execution merges the partitions of a sort but never splits them, so with a fixed number
+    each task's memory would grow with the data. Spark has listed the files already, so no job runs.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    sizes = [s.relation().sizeInBytes() for s in sources if s.nodeName() == "LogicalRelation"]
+    largest = max((size for size in sizes if size != _UNKNOWN_SIZE), default=0)
+    return max(math.ceil(largest / FILE_BYTES_PER_PARTITION), _usual_partitions(rows.sparkSession))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into `partitions_for` the rows. Successive steps share such a shuffle."""
+    count = partitions_for(rows)
+    if count > _usual_partitions(rows.sparkSession):
+        return rows.repartition(count, *keys)
+    # Without a number, adaptive execution may merge small partitions.
+    return rows.repartition(*keys)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -102,3 +129,8 @@ def concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [run.result() for run in runs]
+
+
+def _usual_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
