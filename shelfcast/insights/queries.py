@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.dataset import RetailData
 from shelfcast.insights import effects, profiles, totals
 from shelfcast.operators.calendar import fiscal_weeks
-from shelfcast.operators.history import daily_rows
+from shelfcast.operators.history import by_store, daily_rows
 
 
 def series_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +20,7 @@ def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_daily_units(spark: SparkSession, folder: str) -> DataFrame:
     """Units and reporting series per store and date."""
-    return totals.store_days(daily_rows(RetailData(spark, folder).histories))
+    return totals.store_days(daily_rows(by_store(RetailData(spark, folder).histories)))
 
 
 def hierarchy_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:

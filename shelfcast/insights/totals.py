@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.domain import LAST_WEEK, SERIES
 from shelfcast.functions.days import date_of
 from shelfcast.functions.numbers import ratio, sum_or_zero
-from shelfcast.operators.history import daily_rows, week_total
+from shelfcast.operators.history import by_store, daily_rows, week_total
 
 ALL = "ALL"
 LEVELS = {"state": "state_id", "store": "store_id", "category": "cat_id", "department": "dept_id"}
@@ -58,7 +58,7 @@ def yearly_growth(series: DataFrame, days: DataFrame) -> DataFrame:
     """Per store and for ALL, each year's mean daily units against the year before."""
     # One pass gives a row per store and date, and a row per series and year.
     parts = (
-        daily_rows(series)
+        daily_rows(by_store(series))
         .join(F.broadcast(days.select("d_num", "year")), "d_num")
         .groupingSets(
             [["store_id", "year", "d_num"], ["store_id", "year", "item_id"]],

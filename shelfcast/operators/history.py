@@ -13,7 +13,7 @@ from shelfcast.functions.arrays import blank, dense
 from shelfcast.functions.binding import once
 from shelfcast.functions.codes import parent_codes
 from shelfcast.functions.days import day_of
-from shelfcast.session import splittable, spread
+from shelfcast.session import partitions_for, splittable, spread
 
 
 def histories(weeks: DataFrame, *trace: str) -> DataFrame:
@@ -72,6 +72,15 @@ def with_open_units(series: DataFrame) -> DataFrame:
     return series.withColumn("open_units", once(blank("units", first_day, shut_days)))
 
 
+def by_store(series: DataFrame) -> DataFrame:
+    """The series with each store's side by side, and those of a large store in several tasks.
+
+    Totals per store and day then combine where the days unfold. Partitioned by series, every task
+    would hold and shuffle a total for each day of nearly every store.
+    """
+    return series.hint("rebalance", partitions_for(series), "store_id")
+
+
 def daily_rows(series: DataFrame, *keep: str, of: str = "units") -> DataFrame:
     """One row per known day of the day array `of`: the series, `keep`, `d_num` and `units`."""
     days = series.select(*SERIES, *keep, F.posexplode(of).alias("index", "value"))

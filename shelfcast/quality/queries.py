@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.dataset import RetailData
 from shelfcast.domain import SERIES
 from shelfcast.operators.cells import lines_with_days, usable_lines
-from shelfcast.operators.history import daily_rows
+from shelfcast.operators.history import by_store, daily_rows
 from shelfcast.quality import anomalies, audits, loads, reports, uncleaned
 from shelfcast.session import materialize
 
@@ -109,7 +109,8 @@ def chain_day_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def store_closure_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Store-days far below their 29-day median, and whether they are listed as closures."""
     data = RetailData(spark, folder)
-    return anomalies.closure_candidates(daily_rows(data.histories), data["store_closures"])
+    daily = daily_rows(by_store(data.histories))
+    return anomalies.closure_candidates(daily, data["store_closures"])
 
 
 def delivery_header_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfcast.functions.codes import ITEM_FORMAT, STORE_FORMAT, is_sound
 from shelfcast.functions.days import date_of, day_number, days_in_week, is_christmas, is_day_name
 from shelfcast.operators.cells import day_cells, is_day_cell, lines_with_days
 from shelfcast.operators.daily import priced_days
-from shelfcast.operators.history import daily_rows
+from shelfcast.operators.history import by_store, daily_rows
 from shelfcast.operators.prices import price_spans, with_outlier_flags
 from shelfcast.operators.spikes import is_spike, with_typical_sale
 from shelfcast.quality.anomalies import SHUT_FACTOR, WEAK_FACTOR, is_low, with_rolling_median
@@ -108,7 +108,7 @@ def precision(series: DataFrame, prices: DataFrame) -> DataFrame:
     """
     day, is_chain = F.col("d_num"), F.col("store_id").isNull()
     totals = (
-        daily_rows(series)
+        daily_rows(by_store(series))
         .groupBy("store_id", "d_num")
         .agg(F.sum("units").alias("units"))
         .groupingSets([["store_id", "d_num"], ["d_num"]], "store_id", "d_num")

@@ -60,6 +60,7 @@ def test_a_session_with_enough_partitions_keeps_its_own(narrow, bulky_folder, ca
     "query",
     [
         "baseline_zero",
+        "annual_growth",
     ],
 )
 def test_both_sorts_of_the_sales_are_sized_by_the_files_and_change_no_row(
@@ -69,3 +70,12 @@ def test_both_sorts_of_the_sales_are_sized_by_the_files_and_change_no_row(
     result.explain()
     assert capsys.readouterr().out.count(", 5), REPARTITION_BY_NUM") == 2
     assert_same(result, all_queries()[query](spark, bulky_folder))
+
+
+@pytest.mark.parametrize(
+    "query", ["annual_growth", "store_daily_units", "store_closure_candidates", "dq_precision"]
+)
+def test_totals_per_store_and_day_unfold_the_days_by_store(narrow, bulky_folder, capsys, query):
+    all_queries()[query](narrow, bulky_folder).explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert any("hashpartitioning(store_id#" in s and ", 5), REBALANCE" in s for s in steps)
