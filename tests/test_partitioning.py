@@ -62,6 +62,7 @@ def test_a_session_with_enough_partitions_keeps_its_own(narrow, bulky_folder, ca
         "baseline_zero",
         "annual_growth",
         "approx_active_series",
+        "baseline_croston_sba",
     ],
 )
 def test_both_sorts_of_the_sales_are_sized_by_the_files_and_change_no_row(
