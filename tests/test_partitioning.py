@@ -69,6 +69,7 @@ def test_a_session_with_enough_partitions_keeps_its_own(narrow, bulky_folder, ca
         "baseline_year_ago_growth",
         "causal_sales_spikes",
         "chain_day_anomalies",
+        "dq_completeness",
     ],
 )
 def test_both_sorts_of_the_sales_are_sized_by_the_files_and_change_no_row(
