@@ -71,6 +71,7 @@ def test_a_session_with_enough_partitions_keeps_its_own(narrow, bulky_folder, ca
         "chain_day_anomalies",
         "dq_completeness",
         "event_effect",
+        "history_coverage",
     ],
 )
 def test_both_sorts_of_the_sales_are_sized_by_the_files_and_change_no_row(
