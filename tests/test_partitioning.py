@@ -72,6 +72,7 @@ def test_a_session_with_enough_partitions_keeps_its_own(narrow, bulky_folder, ca
         "dq_completeness",
         "event_effect",
         "history_coverage",
+        "intermittency_class",
     ],
 )
 def test_both_sorts_of_the_sales_are_sized_by_the_files_and_change_no_row(
