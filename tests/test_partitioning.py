@@ -91,3 +91,11 @@ def test_totals_per_store_and_day_unfold_the_days_by_store(narrow, bulky_folder,
     all_queries()[query](narrow, bulky_folder).explain()
     steps = capsys.readouterr().out.splitlines()
     assert any("hashpartitioning(store_id#" in s and ", 5), REBALANCE" in s for s in steps)
+
+
+def test_joining_prices_and_closures_does_not_squeeze_the_series_together_again(
+    spark, narrow, bulky_folder
+):
+    series = RetailData(narrow, bulky_folder).series
+    assert series.rdd.getNumPartitions() == 5
+    assert sorted(series.collect()) == sorted(RetailData(spark, bulky_folder).series.collect())
