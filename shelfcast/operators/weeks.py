@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.domain import LAST_DAY, LAST_WEEK, LOAD_ORDER, SERIES
 from shelfcast.functions.binding import once
 from shelfcast.functions.codes import has_series, is_sound
-from shelfcast.session import spread
+from shelfcast.session import spread, spread_scanned
 
 _LINE = (*LOAD_ORDER, "week_idx")
 
@@ -70,7 +70,7 @@ def thin(weeks: DataFrame) -> DataFrame:
     reaches its series' task.
     """
     shares = weeks.withColumn("_share", F.pmod(F.hash("line"), F.lit(SHARES)))
-    thinned = _last_loaded(spread(shares, *SERIES, "week", "_share"), "_share")
+    thinned = _last_loaded(spread_scanned(shares, *SERIES, "week", "_share"), "_share")
     return _last_loaded(spread(thinned, *SERIES))
 
 

@@ -115,11 +115,22 @@ def partitions_for(rows: DataFrame) -> int:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` into `partitions_for` the rows. Successive steps share such a shuffle."""
-    count = partitions_for(rows)
-    if count > _usual_partitions(rows.sparkSession):
-        return rows.repartition(count, *keys)
-    # Without a number, adaptive execution may merge small partitions.
-    return rows.repartition(*keys)
+    return rows.repartition(*_if_more(rows.sparkSession, partitions_for(rows)), *keys)
+
+
+def spread_scanned(rows: DataFrame, *keys: str) -> DataFrame:
+    """`spread` for rows straight from files, of which one split unpacks to gigabytes.
+
+    A task writes its rows as they come only to a limited number of partitions, by default 200. For
+    more it buffers them all. So that number holds until a partition, which is both sorted and
+    buffered, would get more than half a split.
+    """
+    spark, count = rows.sparkSession, partitions_for(rows)
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    split_bytes = spark._jconf.filesMaxPartitionBytes()
+    if count * FILE_BYTES_PER_PARTITION <= unbuffered * split_bytes / 2:
+        count = min(count, unbuffered)
+    return rows.repartition(*_if_more(spark, count), *keys)
 
 
 def concurrently(
@@ -131,6 +142,11 @@ def concurrently(
         return [run.result() for run in runs]
 
 
+def _if_more(spark: SparkSession, partitions: int) -> list[int]:
+    # Without a number, adaptive execution may merge small partitions.
+    return [partitions] if partitions > _usual_partitions(spark) else []
+
+
 def _usual_partitions(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

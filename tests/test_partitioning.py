@@ -1,6 +1,7 @@
 """That a task's share of the sales stays small, however few partitions the session asks for."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -99,3 +100,35 @@ def test_joining_prices_and_closures_does_not_squeeze_the_series_together_again(
     series = RetailData(narrow, bulky_folder).series
     assert series.rdd.getNumPartitions() == 5
     assert sorted(series.collect()) == sorted(RetailData(spark, bulky_folder).series.collect())
+
+
+def magnified(session, factor):
+    """The session, in which all files now count as `factor` times their size."""
+    session.conf.set("spark.sql.sources.fileCompressionFactor", str(factor))
+    return session
+
+
+def scan_stages(rows, column, capsys):
+    """For each scan that reads `column`, the plan from its shuffle down to it."""
+    rows.explain()
+    *above, _ = re.split(rf"FileScan parquet .*{column}#", capsys.readouterr().out)
+    assert above
+    return [steps.rsplit("Exchange hashpartitioning", 1)[1] for steps in above]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "approx_active_series",
+    ],
+)
+def test_a_scan_of_large_sales_does_not_buffer_its_split(narrow, bulky_folder, capsys, query):
+    result = all_queries()[query](magnified(narrow, 80), bulky_folder)
+    (stage,) = scan_stages(result, "cells", capsys)
+    assert ", 200), REPARTITION_BY_NUM" in stage
+
+
+def test_sales_whose_partitions_would_outgrow_a_split_get_more(narrow, bulky_folder, capsys):
+    histories = RetailData(magnified(narrow, 1000), bulky_folder).histories
+    (stage,) = scan_stages(histories, "cells", capsys)
+    assert 4000 < int(re.search(r"(\d+)\), REPARTITION_BY_NUM", stage)[1]) <= 5000
