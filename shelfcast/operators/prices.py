@@ -8,15 +8,20 @@ from shelfcast.functions.arrays import collect_dense, median
 from shelfcast.functions.codes import has_series
 from shelfcast.functions.days import date_of, week_of
 from shelfcast.operators.calendar import fiscal_weeks
+from shelfcast.session import spread_scanned
 
 EXTREME_PRICE_FACTOR = 5
 
 
 def weekly_prices(sell_prices: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per series and calendar week that has a positive price, with the greatest one."""
+    """One row per series and calendar week that has a positive price, with the greatest one.
+
+    Nearly every row is a group of its own, so combining before the shuffle would only hold a whole
+    split in memory. The result is partitioned by series, which is how it is gathered next.
+    """
+    positive = sell_prices.where(has_series() & (F.col("sell_price") > 0))
     return (
-        sell_prices.where(has_series() & (F.col("sell_price") > 0))
-        .join(F.broadcast(fiscal_weeks(calendar)), "wm_yr_wk")
+        spread_scanned(positive.join(F.broadcast(fiscal_weeks(calendar)), "wm_yr_wk"), *SERIES)
         .groupBy(*SERIES, "week")
         .agg(F.max("wm_yr_wk").alias("wm_yr_wk"), F.max("sell_price").alias("sell_price"))
     )

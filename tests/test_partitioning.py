@@ -120,6 +120,7 @@ def scan_stages(rows, column, capsys):
     "query",
     [
         "approx_active_series",
+        "dq_completeness",
     ],
 )
 def test_a_scan_of_large_sales_does_not_buffer_its_split(narrow, bulky_folder, capsys, query):
@@ -132,3 +133,21 @@ def test_sales_whose_partitions_would_outgrow_a_split_get_more(narrow, bulky_fol
     histories = RetailData(magnified(narrow, 1000), bulky_folder).histories
     (stage,) = scan_stages(histories, "cells", capsys)
     assert 4000 < int(re.search(r"(\d+)\), REPARTITION_BY_NUM", stage)[1]) <= 5000
+
+
+def test_weekly_prices_are_combined_only_in_partitions_sized_by_their_files(
+    narrow, tmp_path, capsys
+):
+    # The batch ids are made-up noise, which makes the prices far larger than the calendar.
+    chance, rows = random.Random(0), []
+    for store in STORES:
+        rows += made_up.prices(range(9), "1.00", store=store)
+        rows += made_up.prices(range(9), "2.00", store=store)
+    rows = [row | {"_batch_id": chance.randbytes(1200).hex()} for row in rows]
+    folder = made_up.write_folder(tmp_path, sell_prices=rows)
+    prices = RetailData(magnified(narrow, 10), folder).prices
+    (stage,) = scan_stages(prices, "sell_price", capsys)
+    assert ", 3), REPARTITION_BY_NUM" in stage
+    assert "Aggregate" not in stage
+    expected = sorted((store, week, 2) for store in STORES for week in range(9))
+    assert sorted(prices.select("store_id", "week", "sell_price").collect()) == expected
