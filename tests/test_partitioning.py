@@ -128,6 +128,7 @@ def scan_stages(rows, column, capsys):
         "causal_sales_spikes",
         "chain_day_anomalies",
         "dq_completeness",
+        "event_effect",
     ],
 )
 def test_a_scan_of_large_sales_does_not_buffer_its_split(narrow, bulky_folder, capsys, query):
