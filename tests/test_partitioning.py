@@ -129,6 +129,7 @@ def scan_stages(rows, column, capsys):
         "chain_day_anomalies",
         "dq_completeness",
         "event_effect",
+        "history_coverage",
     ],
 )
 def test_a_scan_of_large_sales_does_not_buffer_its_split(narrow, bulky_folder, capsys, query):
