@@ -18,6 +18,7 @@ from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators.calendar import is_snap
 from shelfcast.operators.history import daily_rows
 from shelfcast.operators.prices import price_on
+from shelfcast.session import spread, spread_scanned
 from shelfcast.sources.tables import FORECAST_COLUMNS
 
 # Submitted forecasts are exact to a thousandth of a unit, and so are their sums and errors.
@@ -68,16 +69,21 @@ def submitted_windows(
     in_reach = F.col("first_day").between(2 - WINDOW_DAYS, HORIZON_START)
     usable = submitted.where(F.col("model").isNotNull() & has_series() & in_reach)
     values = f"max_by(array({', '.join(FORECAST_COLUMNS)}), submission_id)"
-    latest = usable.groupBy(*SERIES, "first_day", "model").agg(
-        F.expr(f"cast({values} as array<{EXACT_UNITS}>) as forecast")
+    window = [*SERIES, "first_day"]
+    latest = (
+        spread_scanned(usable, *window)
+        .groupBy(*window, "model")
+        .agg(F.expr(f"cast({values} as array<{EXACT_UNITS}>) as forecast"))
     )
-    origins = usable.groupBy(*SERIES).agg(
-        F.expr("sort_array(collect_set(int(first_day))) as origins")
+    origins = (
+        spread_scanned(usable, *SERIES)
+        .groupBy(*SERIES)
+        .agg(F.expr("sort_array(collect_set(int(first_day))) as origins"))
     )
     forecast_series = series.join(origins.hint("merge"), list(SERIES))
     windows = cut_windows(forecast_series, *keep, actual=window_days(), **features)
     windows = windows.withColumn("first_day", F.col("first_day").cast("long"))
-    return latest.join(windows.hint("merge"), [*SERIES, "first_day"])
+    return latest.join(spread(windows, *window).hint("merge"), window)
 
 
 def pairs(windows: DataFrame, *also: str) -> DataFrame:

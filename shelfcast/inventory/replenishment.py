@@ -15,7 +15,7 @@ from shelfcast.forecasting.accuracy import block_skill
 from shelfcast.forecasting.windows import with_blocks
 from shelfcast.inventory import safety_stock
 from shelfcast.inventory.safety_stock import in_window, per_target, sorted_errors
-from shelfcast.session import materialize, splittable
+from shelfcast.session import materialize, splittable, spread
 
 # With fewer blocks that had a sale, a series' own errors say too little about their upper tail.
 MIN_SELLING_BLOCKS = 10
@@ -47,7 +47,7 @@ def pooled_reorder_points(
     pool = [*method, "lead_days", "dept_id", "demand_class"]
     selling = "filter(actuals, (units, block) -> units > 0 and errors[block] is not null)"
     history = materialize(
-        with_blocks(windows.fillna("none", ["demand_class"]), leads)
+        spread(with_blocks(windows.fillna("none", ["demand_class"]), leads), *SERIES)
         .groupBy(*pool, *SERIES, *keep)
         .agg(
             sorted_errors(F.lit(True)).alias("errors"),

@@ -16,7 +16,7 @@ from shelfcast.functions.binding import once, using
 from shelfcast.functions.numbers import percentile_rank, ratio, sum_or_zero
 from shelfcast.operators.ordering import with_running_totals
 from shelfcast.operators.prices import price_on
-from shelfcast.session import materialize, splittable
+from shelfcast.session import materialize, splittable, spread
 
 LEAD_DAYS = (3, 7, 14)
 BASE_LEAD_DAYS = 7
@@ -91,7 +91,8 @@ def pooled_percentiles(
         .groupBy(*group, "error")
         .agg(F.expr("count(*) as n"), F.expr("count_if(index = 0) as new_series"))
     )
-    ranked = with_running_totals(materialize(histogram), [*group, "error"], so_far=F.col("n"))
+    histogram = materialize(spread(histogram, *group, "error"))
+    ranked = with_running_totals(histogram, [*group, "error"], so_far=F.col("n"))
     groups = ranked.groupBy(*group).agg(
         F.expr("min(so_far - n) as start"),
         F.expr("sum(new_series) as n_series"),

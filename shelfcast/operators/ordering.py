@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import sum_or_zero
-from shelfcast.session import materialize
+from shelfcast.session import materialize, spread, spread_in_order
 from shelfcast.sources.tables import small_table
 
 
@@ -20,7 +20,7 @@ def with_running_totals(
     them twice: materialize them first if they are expensive.
     """
     # The range bounds are sampled, so a recomputation after a lost executor could move rows.
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = spread_in_order(rows, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged)
 
     # One row per partition, which bounds both what is collected and what is broadcast.
@@ -33,4 +33,5 @@ def with_running_totals(
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.col(name) + F.sum(value).over(so_far) for name, value in measures.items()}
-    return ranged.join(F.broadcast(offsets), "_range").withColumns(totals).drop("_range")
+    started = spread(ranged, "_range").join(F.broadcast(offsets), "_range")
+    return started.withColumns(totals).drop("_range")

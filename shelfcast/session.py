@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -105,12 +105,15 @@ def partitions_for(rows: DataFrame) -> int:
 
     Adaptive execution merges the partitions of a sort but never splits them, so with a fixed number
     each task's memory would grow with the data. Spark has listed the files already, so no job runs.
+    Materialized rows need as many partitions as they were computed in.
     """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sources = map(leaves.apply, range(leaves.size()))
+    sources = list(map(leaves.apply, range(leaves.size())))
     sizes = [s.relation().sizeInBytes() for s in sources if s.nodeName() == "LogicalRelation"]
     largest = max((size for size in sizes if size != _UNKNOWN_SIZE), default=0)
-    return max(math.ceil(largest / FILE_BYTES_PER_PARTITION), _usual_partitions(rows.sparkSession))
+    needed = math.ceil(largest / FILE_BYTES_PER_PARTITION)
+    kept = [s.rdd().getNumPartitions() for s in sources if s.nodeName() == "LogicalRDD"]
+    return max(needed, *kept, _usual_partitions(rows.sparkSession))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -133,6 +136,11 @@ def spread_scanned(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(*_if_more(spark, count), *keys)
 
 
+def spread_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """`spread` into ranges of `order`."""
+    return rows.repartitionByRange(*_if_more(rows.sparkSession, partitions_for(rows)), *order)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

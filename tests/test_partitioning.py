@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from shelfcast import RetailData
 from shelfcast.catalog import all_queries
 from shelfcast.domain import LAST_DAY
+from shelfcast.forecasting.windows import submitted_windows
+from shelfcast.operators.ordering import with_running_totals
+from shelfcast.session import materialize
 from tests import made_up
 from tests.compare import assert_same
 from tests.test_query_plans import BY_SERIES, BY_SERIES_WEEK, shuffles
@@ -161,3 +164,23 @@ def test_weekly_prices_are_combined_only_in_partitions_sized_by_their_files(
     assert "Aggregate" not in stage
     expected = sorted((store, week, 2) for store in STORES for week in range(9))
     assert sorted(prices.select("store_id", "week", "sell_price").collect()) == expected
+
+
+def test_submitted_forecasts_are_sorted_only_in_partitions_sized_by_the_files(
+    narrow, odd_folder, capsys
+):
+    data = RetailData(magnified(narrow, 1000), odd_folder)
+    series = data.histories.withColumnRenamed("units", "open_units")
+    windows = submitted_windows(data.submissions, series)
+    for stage in scan_stages(windows, "first_day", capsys):
+        assert "REPARTITION_BY_NUM" in stage
+        assert "Aggregate" not in stage
+    windows.explain()
+    assert ", 1), ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+
+
+def test_running_totals_of_materialized_rows_stay_spread_over_as_many_tasks(narrow):
+    rows = materialize(narrow.range(0, 100, numPartitions=6))
+    totals = with_running_totals(rows, ["id"], so_far=F.col("id"))
+    assert totals.rdd.getNumPartitions() == 6
+    assert sorted(totals.collect()) == [(n, n * (n + 1) // 2) for n in range(100)]
